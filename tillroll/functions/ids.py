@@ -38,7 +38,10 @@ def range_buckets(df: DataFrame, key: str, buckets: int | None = None,
         probs = [i / buckets for i in range(1, buckets)]
         bounds = source.select(F.col(key).cast("double").alias(_KEY)).approxQuantile(
             _KEY, probs, 1.0 / (4 * buckets))
-    splits = [float("-inf")] + sorted({b for b in bounds if b == b}) + [float("inf")]
+    inner = sorted({b for b in bounds if b == b})
+    if not inner:
+        return df.withColumn(_BUCKET, F.lit(0))
+    splits = [float("-inf")] + inner + [float("inf")]
     bucketizer = Bucketizer(splits=splits, inputCol=_KEY, outputCol=_BUCKET, handleInvalid="keep")
     out = bucketizer.transform(df.withColumn(_KEY, F.col(key).cast("double")))
     return out.withColumn(_BUCKET, F.col(_BUCKET).cast("int")).drop(_KEY)

@@ -352,3 +352,32 @@ def approx_quantity_quartiles(spark, folder):
 def approx_top_products(spark, folder):
     from tillroll.operators import approx
     return approx.approx_top_products(_raw(spark, folder))
+
+
+# Workbooks and CSV files ------------------------------------------------------
+
+def _workbooks(spark, folder):
+    from tillroll.sources import workbooks
+    root = run_dir(spark, "lake")
+    return workbooks.ingest_workbooks(lake.sheet_rows(spark, folder), f"{root}/raw/workbook_lines",
+                                      f"{root}/quarantine/workbook_rows")
+
+
+def ingest_workbooks(spark, folder):
+    lines, _ = _workbooks(spark, folder)
+    return lines
+
+
+def workbook_quarantine(spark, folder):
+    _, bad = _workbooks(spark, folder)
+    return bad
+
+
+def export_clean_csv(spark, folder):
+    """Write cleaned lines as CSV (twice, so the second run must replace the first) and read them back."""
+    from tillroll.sources import csv_files
+    target = f"{run_dir(spark, 'export')}/clean_csv"
+    clean = _clean(spark, folder)
+    csv_files.write_clean_csv(clean, target)
+    csv_files.write_clean_csv(clean, target)
+    return csv_files.read_clean_csv(spark, target)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import audits, checks, cleaning, dimensions, facts, profiling, reports
 from tillroll.plans import lake as lake_plan
 from tillroll.plans import layout, staging, warehouse
+from tillroll.functions.joins import materialize
 from tillroll.session import run_dir
 from tillroll.sources import lake
 
@@ -24,6 +25,16 @@ def _clean(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.clean_transactions(_raw(spark, folder))
 
 
+def _narrow(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """Cleaned lines with only the named workbook columns (plus id, quantity, price, amount)."""
+    return cleaning.clean_transactions(_raw(spark, folder), columns=columns)
+
+
+def _bronze(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned lines checkpointed once, for jobs that read them several times."""
+    return materialize(_clean(spark, folder))
+
+
 # Cleaning -------------------------------------------------------------------
 
 def filter_known_customer(spark, folder):
@@ -53,23 +64,23 @@ def validate_raw_lines(spark, folder):
 # Dimensions, ids and the fact ----------------------------------------------
 
 def dim_country(spark, folder):
-    return dimensions.dim_country(_clean(spark, folder))
+    return dimensions.dim_country(_narrow(spark, folder, "country"))
 
 
 def dim_customer(spark, folder):
-    return dimensions.dim_customer(_clean(spark, folder))
+    return dimensions.dim_customer(_narrow(spark, folder, "customer_id", "country", "invoice_datetime"))
 
 
 def dim_product(spark, folder):
-    return dimensions.dim_product(_clean(spark, folder))
+    return dimensions.dim_product(_narrow(spark, folder, "stock_code", "description"))
 
 
 def product_key_map(spark, folder):
-    return dimensions.product_key_map(dimensions.dim_product(_clean(spark, folder)))
+    return dimensions.product_key_map(dimensions.dim_product(_narrow(spark, folder, "stock_code", "description")))
 
 
 def customer_first_country(spark, folder):
-    return dimensions.customer_first_country(_clean(spark, folder))
+    return dimensions.customer_first_country(_narrow(spark, folder, "customer_id", "country"))
 
 
 def surrogate_keys(spark, folder):
@@ -77,33 +88,35 @@ def surrogate_keys(spark, folder):
 
 
 def fact_line_ids(spark, folder):
-    return facts.fact_line_ids(_clean(spark, folder))
+    return facts.fact_line_ids(_bronze(spark, folder))
 
 
 def fact_orders(spark, folder):
-    return facts.fact_orders(_clean(spark, folder))
+    return facts.fact_orders(_bronze(spark, folder))
 
 
 def lookup_product(spark, folder):
-    clean = _clean(spark, folder)
+    clean = _narrow(spark, folder, "stock_code", "description")
     key_map = dimensions.product_key_map(dimensions.dim_product(clean))
     return facts.lookup_product(clean.select("line_id", "stock_code"), key_map).select("line_id", "product_id")
 
 
 def lookup_country(spark, folder):
-    clean = _clean(spark, folder)
+    clean = _narrow(spark, folder, "country")
     countries = dimensions.dim_country(clean)
     return facts.lookup_country(clean.select("line_id", "country"), countries).select("line_id", "country_id")
 
 
 def join_product(spark, folder):
-    clean = _clean(spark, folder)
+    clean = _narrow(spark, folder, "stock_code", "description")
     products = dimensions.dim_product(clean)
     return facts.join_product(clean.select("line_id", "stock_code"), products).select("line_id", "product_id")
 
 
 def _warehouse(spark, folder) -> dict[str, DataFrame]:
-    return warehouse.build_warehouse(_clean(spark, folder))
+    """The five tables, checkpointed: the checks scan each several times."""
+    built = warehouse.build_warehouse(_bronze(spark, folder))
+    return {name: materialize(df) for name, df in built.items()}
 
 
 def star_join(spark, folder):
@@ -268,7 +281,7 @@ def late_lines_report(spark, folder):
 
 
 def loader_fanout_audit(spark, folder):
-    clean = _clean(spark, folder)
+    clean = _narrow(spark, folder, "stock_code", "description", "country")
     return staging.loader_fanout_audit(clean, dimensions.dim_product(clean), dimensions.dim_country(clean))
 
 
@@ -297,7 +310,7 @@ def load_fact_from_staging(spark, folder):
 
 def reconcile_revenue(spark, folder):
     """Revenue totals of cleaning, fact, dimensions and the staging loader, side by side."""
-    clean = _clean(spark, folder)
+    clean = _bronze(spark, folder)
     products = dimensions.dim_product(clean)
     countries = dimensions.dim_country(clean)
     staged = staging.staged_fact_rows(staging.to_staging(clean), products, countries)
@@ -315,7 +328,7 @@ def reconcile_revenue(spark, folder):
 
 
 def fact_layout(spark, folder):
-    laid = layout.write_fact_layout(facts.fact_orders(_clean(spark, folder)),
+    laid = layout.write_fact_layout(facts.fact_orders(_bronze(spark, folder)),
                                     f"{run_dir(spark, 'warehouse')}/fact_orders")
     return layout.partition_counts(laid)
 

@@ -80,14 +80,20 @@ def derive_line_amount(raw: DataFrame) -> DataFrame:
         "line_id", line_amount(F.col("quantity"), price_decimal(lines)).alias("total_amount"))
 
 
-def clean_transactions(raw: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+def clean_transactions(raw: DataFrame, extra: Sequence[str] = (),
+                       columns: Sequence[str] | None = None) -> DataFrame:
     """Cleaned lines: the workbook columns, price as DECIMAL(18,4), exact total_amount.
 
     Accepts raw lines or already cleaned lines (cleaning is idempotent).
-    ``extra`` keeps further raw columns, e.g. ``source_file``.
+    ``columns`` narrows the workbook columns kept (line_id, quantity and
+    unit_price always stay): a distinct cannot be pruned after the fact, so
+    narrowing here is what keeps the de-duplication shuffle small. ``extra``
+    keeps further raw columns, e.g. ``source_file``.
     """
     kept = raw.where(is_clean(raw))
-    cols = [c for c in WORKBOOK_COLUMNS] + [c for c in extra if c not in WORKBOOK_COLUMNS]
+    wanted = WORKBOOK_COLUMNS if columns is None else [
+        c for c in WORKBOOK_COLUMNS if c in set(columns) | {"line_id", "quantity", "unit_price"}]
+    cols = list(wanted) + [c for c in extra if c not in wanted]
     lines = distinct_lines(kept, cols)
     price = price_decimal(lines).alias("unit_price")
     out = [price if c == "unit_price" else F.col(c) for c in cols]

@@ -1,6 +1,8 @@
 """Every job with reference SQL returns exactly what the SQL returns, on the
 regular lake and on the lake with nulls, repeated rows and repeated keys."""
 
+import os
+
 import pytest
 
 from tests.compare import canonical, duckdb_rows, spark_rows
@@ -11,7 +13,10 @@ from tillroll.sql import reference_sql
 CASES = sorted(reference_sql().items())
 
 
-@pytest.mark.parametrize("lake", ["sf0.001", "odd"])
+LAKES = os.environ.get("TEST_LAKES", "sf0.001,odd").split(",")
+
+
+@pytest.mark.parametrize("lake", LAKES)
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_reference_sql(spark, lake, name, sql):
     folder = f"{data_dir()}/{lake}"

@@ -1,7 +1,7 @@
 """Reference SQL for queries whose answer SQL can state exactly.
 
 Each ``.sql`` file sits beside the code it describes (``operators/sql``,
-``plans/sql``), is named for what it computes, and runs on DuckDB over views
+``plans/sql``, ``sources/sql``), is named for what it computes, and runs on DuckDB over views
 named after the lake tables. Tests compare every such query with its job.
 """
 
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-_PACKAGES = ["tillroll.operators", "tillroll.plans"]
+_PACKAGES = ["tillroll.operators", "tillroll.plans", "tillroll.sources"]
 
 
 def reference_sql() -> dict[str, str]:

@@ -60,3 +60,19 @@ def test_full_refresh_writes_only_when_clean(spark, scratch_dir):
         (1, "1", "A", "a", 1, "2012-01-02 10:00:00", 1.0, 1, "France")]))
     report, counts = warehouse.full_refresh(late, f"{scratch_dir}/wh2", stamp)
     assert counts == {} and report.where("check = 'foreign_key'").count() == 1
+
+
+def test_reset_leaves_empty_tables_with_full_schemas(spark, scratch_dir):
+    root = f"{scratch_dir}/wh"
+    warehouse.reset_warehouse(spark, root)
+    tables = warehouse.read_warehouse(spark, root)
+    assert all(df.count() == 0 for df in tables.values())
+    assert tables["fact_orders"].columns[-1] == "created_at"
+
+
+def test_written_fact_reads_back_unchanged(spark, scratch_dir):
+    clean = cleaning.clean_transactions(golden_lines(spark))
+    built = warehouse.build_warehouse(clean)
+    warehouse.write_warehouse(built, f"{scratch_dir}/wh", dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc))
+    back = warehouse.read_warehouse(spark, f"{scratch_dir}/wh")["fact_orders"].drop("created_at")
+    assert sorted(back.collect()) == sorted(built["fact_orders"].collect())

@@ -7,18 +7,34 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from tillroll.functions.joins import materialize
 from tillroll.operators.checks import data_quality_report
 from tillroll.operators.dimensions import (dim_country, dim_customer, dim_date, dim_product,
                                            product_key_map)
 from tillroll.operators.facts import fact_orders
-from tillroll.schemas import CALENDAR_END, CALENDAR_START
+from tillroll.plans.layout import write_fact_layout
+from tillroll.schemas import (CALENDAR_END, CALENDAR_START, DIM_COUNTRY, DIM_CUSTOMER, DIM_DATE,
+                              DIM_PRODUCT, FACT_ORDERS)
 
 log = logging.getLogger(__name__)
 
 DIMENSIONS = ["dim_country", "dim_customer", "dim_product", "dim_date"]
 TABLES = DIMENSIONS + ["fact_orders"]
+SCHEMAS = {"dim_country": DIM_COUNTRY, "dim_customer": DIM_CUSTOMER, "dim_product": DIM_PRODUCT,
+           "dim_date": DIM_DATE, "fact_orders": FACT_ORDERS}
+
+
+def reset_warehouse(spark: SparkSession, root: str) -> None:
+    """Replace the five tables below ``root`` with empty ones of the declared schemas, fact first.
+
+    Each table also carries ``created_at``. After a reset every reader sees the
+    full schema with no rows.
+    """
+    for name in reversed(TABLES):
+        schema = StructType(SCHEMAS[name].fields + [StructField("created_at", TimestampType(), True)])
+        spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{root.rstrip('/')}/{name}")
 
 
 def build_warehouse(clean: DataFrame, start: str = CALENDAR_START,
@@ -42,13 +58,22 @@ def build_warehouse(clean: DataFrame, start: str = CALENDAR_START,
 
 def write_warehouse(tables: dict[str, DataFrame], root: str,
                     load_ts: dt.datetime | None = None) -> dict[str, int]:
-    """Replace the five tables below ``root``, dimensions first, one created_at per run."""
-    stamp = F.lit(load_ts).cast("timestamp") if load_ts else F.current_timestamp()
+    """Reset and refill the five tables below ``root``, dimensions first, one created_at per run.
+
+    The fact is written partitioned by invoice year-month (see ``plans.layout``).
+    """
+    spark = tables["fact_orders"].sparkSession
+    stamp = F.lit(load_ts or dt.datetime.now(dt.timezone.utc)).cast("timestamp")
+    reset_warehouse(spark, root)
     counts = {}
     for name in TABLES:
         path = f"{root.rstrip('/')}/{name}"
-        tables[name].withColumn("created_at", stamp).write.mode("overwrite").parquet(path)
-        counts[name] = tables[name].sparkSession.read.parquet(path).count()
+        stamped = tables[name].withColumn("created_at", stamp)
+        if name == "fact_orders":
+            write_fact_layout(stamped, path)
+        else:
+            stamped.write.mode("overwrite").parquet(path)
+        counts[name] = spark.read.parquet(path).count()
     log.info("warehouse rows written: %s", counts)
     return counts
 
@@ -71,4 +96,6 @@ def full_refresh(clean: DataFrame, root: str, load_ts: dt.datetime | None = None
 
 
 def read_warehouse(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    return {name: spark.read.parquet(f"{root.rstrip('/')}/{name}") for name in TABLES}
+    """The five tables as written, in their declared column order plus created_at."""
+    return {name: spark.read.parquet(f"{root.rstrip('/')}/{name}").select(
+        *SCHEMAS[name].fieldNames(), "created_at") for name in TABLES}

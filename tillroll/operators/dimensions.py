@@ -34,13 +34,23 @@ def first_known(value: str, order: str = "line_id"):
 
 def dim_customer(clean: DataFrame) -> DataFrame:
     """Per customer: first country in file order, first and last purchase dates,
-    cleaned line count and revenue rounded once."""
-    return (clean.groupBy("customer_id")
+    cleaned line count and revenue rounded once.
+
+    Aggregated in two steps so that both are hash aggregates over lines: first
+    per (customer, country), which collapses lines to a few rows per customer,
+    then per customer, where the first country is picked from those few rows.
+    A text-valued ``min_by`` directly over lines would sort every line.
+    """
+    day = F.to_date("invoice_datetime")
+    pairs = clean.groupBy("customer_id", "country").agg(
+        F.min("line_id").alias("line_id"), F.min(day).alias("_first"), F.max(day).alias("_last"),
+        F.count(F.lit(1)).alias("_lines"), F.sum("total_amount").alias("_amount"))
+    return (pairs.groupBy("customer_id")
             .agg(first_known("country").alias("country_name"),
-                 F.min(F.to_date("invoice_datetime")).alias("first_purchase_date"),
-                 F.max(F.to_date("invoice_datetime")).alias("last_purchase_date"),
-                 F.count(F.lit(1)).alias("total_orders"),
-                 to_money(F.sum("total_amount")).alias("total_revenue")))
+                 F.min("_first").alias("first_purchase_date"),
+                 F.max("_last").alias("last_purchase_date"),
+                 F.sum("_lines").cast("long").alias("total_orders"),
+                 to_money(F.sum("_amount")).alias("total_revenue")))
 
 
 def dim_product(clean: DataFrame) -> DataFrame:
@@ -75,4 +85,5 @@ def surrogate_keys(raw: DataFrame) -> DataFrame:
 
 def customer_first_country(clean: DataFrame) -> DataFrame:
     """Each customer's country on their first line (by line_id) that names one."""
-    return clean.groupBy("customer_id").agg(first_known("country").alias("country_name"))
+    pairs = clean.groupBy("customer_id", "country").agg(F.min("line_id").alias("line_id"))
+    return pairs.groupBy("customer_id").agg(first_known("country").alias("country_name"))

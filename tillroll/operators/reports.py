@@ -80,10 +80,14 @@ def kpi_top_country(raw: DataFrame) -> DataFrame:
 def top_products(raw: DataFrame, n: int = 10, by: str = "units") -> DataFrame:
     """The ``n`` best-selling stock codes by ``units`` or ``revenue``; ties by code."""
     lines = clean_lines(raw, ["stock_code", "description", "quantity", "amount"])
-    per_code = lines.groupBy("stock_code").agg(
+    # Per (code, description) first: a hash aggregate over lines. The text max then
+    # runs over a few rows per code instead of sorting every line.
+    pairs = lines.groupBy("stock_code", "description").agg(
+        F.sum("quantity").cast("long").alias("units"), _revenue().alias("revenue"))
+    per_code = pairs.groupBy("stock_code").agg(
         F.max("description").alias("description"),
-        F.sum("quantity").cast("long").alias("units"),
-        _revenue().alias("revenue"))
+        F.sum("units").cast("long").alias("units"),
+        F.sum("revenue").cast(REVENUE).alias("revenue"))
     ordering = [F.desc(by), F.asc_nulls_first("stock_code")]
     top = per_code.orderBy(*ordering).limit(n)
     return top.select(F.row_number().over(Window.orderBy(*ordering)).cast("int").alias("rank"),

@@ -114,14 +114,17 @@ def join_product(spark, folder):
 
 
 def _warehouse(spark, folder) -> dict[str, DataFrame]:
-    """The five tables, checkpointed: the checks scan each several times."""
+    """The five tables for the checks, which scan the fact and customers several times:
+    those two are checkpointed (country and product dimensions already are)."""
     built = warehouse.build_warehouse(_bronze(spark, folder))
-    return {name: materialize(df) for name, df in built.items()}
+    for name in ("fact_orders", "dim_customer"):
+        built[name] = materialize(built[name])
+    return built
 
 
 def star_join(spark, folder):
     from tillroll.operators.star import star_view
-    return star_view(_warehouse(spark, folder))
+    return star_view(warehouse.build_warehouse(_bronze(spark, folder)))
 
 
 # Checks ---------------------------------------------------------------------

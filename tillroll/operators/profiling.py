@@ -6,6 +6,8 @@ distributed cumulative-count method of ``tillroll.functions.quantiles``.
 
 from __future__ import annotations
 
+import math
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -74,12 +76,14 @@ def profile_timestamps(raw: DataFrame, column: str = "invoice_datetime") -> Data
     spark = raw.sparkSession
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     micros = F.timestamp_diff("MICROSECOND", epoch, F.col(column))
-    stats = raw.agg(F.count(column).alias("count"), F.avg(micros).alias("mean"),
+    # Summed as exact decimals: a double sum of epoch microseconds drifts by seconds.
+    stats = raw.agg(F.count(column).alias("count"),
+                    F.avg(micros.cast("decimal(38,0)")).alias("mean"),
                     F.min(column).alias("min"), F.max(column).alias("max")).first()
     q = exact_percentiles(raw.select(micros.alias("v")), "v", QUARTILES)
 
     def seconds(x):
-        return None if x is None else int(x // 1_000_000)
+        return None if x is None else math.floor(Decimal(x) / 1_000_000)
 
     row = (column, stats["count"], seconds(stats["mean"]), stats["min"],
            seconds(q[0]), seconds(q[1]), seconds(q[2]), stats["max"])

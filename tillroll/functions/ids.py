@@ -47,6 +47,19 @@ def range_buckets(df: DataFrame, key: str, buckets: int | None = None,
     return out.withColumn(_BUCKET, F.col(_BUCKET).cast("int")).drop(_KEY)
 
 
+def _one_range_per_task(bucketed: DataFrame) -> DataFrame:
+    """Spread ranges over tasks by a range exchange on the range number.
+
+    Hashing a handful of small integers collides often and leaves some tasks
+    with two ranges and others idle; range partitioning keeps every range
+    whole (so the per-range window needs no further exchange) and gives each
+    task about one range.
+    """
+    spark = bucketed.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return bucketed.repartitionByRange(tasks, _BUCKET)
+
+
 def _range_offsets(counted: DataFrame, weight: str) -> DataFrame:
     """Per range: the total weight of all earlier ranges (one row per range)."""
     w = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
@@ -65,7 +78,7 @@ def dense_ids(df: DataFrame, order_cols: Sequence[str], id_col: str, start: int
     counts = bucketed.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("_rows"))
     offsets = _range_offsets(counts, "_rows")
     w = Window.partitionBy(_BUCKET).orderBy(*order_cols)
-    numbered = bucketed.withColumn("_rn", F.row_number().over(w))
+    numbered = _one_range_per_task(bucketed).withColumn("_rn", F.row_number().over(w))
     return (numbered.join(F.broadcast(offsets), _BUCKET)
             .withColumn(id_col, (F.col("_offset") + F.col("_rn") + F.lit(start - 1)).cast("long"))
             .drop(_BUCKET, "_offset", "_rn"))
@@ -80,7 +93,7 @@ def running_totals(df: DataFrame, order_col: str, weight: str, out_col: str,
     offsets = _range_offsets(totals, "_w")
     w = (Window.partitionBy(_BUCKET).orderBy(order_col)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    running = bucketed.withColumn("_run", F.sum(weight).over(w))
+    running = _one_range_per_task(bucketed).withColumn("_run", F.sum(weight).over(w))
     return (running.join(F.broadcast(offsets), _BUCKET)
             .withColumn(out_col, (F.col("_offset") + F.col("_run")).cast("long"))
             .drop(_BUCKET, "_offset", "_run"))

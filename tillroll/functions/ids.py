@@ -47,7 +47,7 @@ def range_buckets(df: DataFrame, key: str, buckets: int | None = None,
     return out.withColumn(_BUCKET, F.col(_BUCKET).cast("int")).drop(_KEY)
 
 
-def _one_range_per_task(bucketed: DataFrame) -> DataFrame:
+def _one_range_per_task(bucketed: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Spread ranges over tasks by a range exchange on the range number.
 
     Hashing a handful of small integers collides often and leaves some tasks
@@ -57,14 +57,14 @@ def _one_range_per_task(bucketed: DataFrame) -> DataFrame:
     """
     spark = bucketed.sparkSession
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return bucketed.repartitionByRange(tasks, _BUCKET)
+    return bucketed.repartitionByRange(tasks, *within, _BUCKET)
 
 
-def _range_offsets(counted: DataFrame, weight: str) -> DataFrame:
+def _range_offsets(counted: DataFrame, weight: str, within: Sequence[str] = ()) -> DataFrame:
     """Per range: the total weight of all earlier ranges (one row per range)."""
-    w = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    w = Window.partitionBy(*within).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     return counted.select(
-        _BUCKET, F.coalesce(F.sum(weight).over(w), F.lit(0)).cast("long").alias("_offset"))
+        *within, _BUCKET, F.coalesce(F.sum(weight).over(w), F.lit(0)).cast("long").alias("_offset"))
 
 
 def dense_ids(df: DataFrame, order_cols: Sequence[str], id_col: str, start: int = 1,
@@ -85,16 +85,18 @@ def dense_ids(df: DataFrame, order_cols: Sequence[str], id_col: str, start: int
 
 
 def running_totals(df: DataFrame, order_col: str, weight: str, out_col: str,
-                   buckets: int | None = None) -> DataFrame:
+                   buckets: int | None = None, within: Sequence[str] = ()) -> DataFrame:
     """Add ``out_col``: the sum of ``weight`` over all rows up to and including this one
-    in ascending, unique order of numeric ``order_col``; distributed like ``dense_ids``."""
+    in ascending, unique order of numeric ``order_col``, separately for each group of
+    ``within`` columns; distributed like ``dense_ids``."""
     bucketed = range_buckets(df, order_col, buckets)
-    totals = bucketed.groupBy(_BUCKET).agg(F.sum(weight).alias("_w"))
-    offsets = _range_offsets(totals, "_w")
-    w = (Window.partitionBy(_BUCKET).orderBy(order_col)
+    keys = [*within, _BUCKET]
+    totals = bucketed.groupBy(*keys).agg(F.sum(weight).alias("_w"))
+    offsets = _range_offsets(totals, "_w", within)
+    w = (Window.partitionBy(*keys).orderBy(order_col)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    running = _one_range_per_task(bucketed).withColumn("_run", F.sum(weight).over(w))
-    return (running.join(F.broadcast(offsets), _BUCKET)
+    running = _one_range_per_task(bucketed, within).withColumn("_run", F.sum(weight).over(w))
+    return (running.join(F.broadcast(offsets), keys)
             .withColumn(out_col, (F.col("_offset") + F.col("_run")).cast("long"))
             .drop(_BUCKET, "_offset", "_run"))
 

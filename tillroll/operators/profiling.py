@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, FloatType
 
 from tillroll.functions.money import line_amount, price_decimal
-from tillroll.functions.quantiles import exact_percentiles
+from tillroll.functions.quantiles import exact_percentiles, grouped_percentiles
 from tillroll.operators.cleaning import distinct_lines, is_clean
 
 NUMERIC_COLUMNS = ["quantity", "unit_price", "customer_id"]
@@ -56,10 +56,13 @@ def profile_numeric(raw: DataFrame, columns=NUMERIC_COLUMNS) -> DataFrame:
                  F.stddev_samp(v).alias(f"{c}__stddev"), F.min(v).alias(f"{c}__min"),
                  F.max(v).alias(f"{c}__max")]
     stats = raw.agg(*aggs).first()
+    stacked = raw.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"),
+                 F.when(_present(raw, c), F.col(c).cast("double")).alias("v")) for c in columns])).alias("s"))
+    quartiles = grouped_percentiles(stacked.select("s.column_name", "s.v"), "column_name", "v", QUARTILES)
     rows = []
     for c in columns:
-        values = raw.select(F.when(_present(raw, c), F.col(c).cast("double")).alias("v"))
-        q = exact_percentiles(values, "v", QUARTILES)
+        q = quartiles.get(c, [None, None, None])
         rows.append((c, stats[f"{c}__count"], stats[f"{c}__mean"], stats[f"{c}__stddev"],
                      stats[f"{c}__min"], q[0], q[1], q[2], stats[f"{c}__max"]))
     schema = ("column_name string, count bigint, mean double, stddev double, min double, "

@@ -39,20 +39,21 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Every job that materialises intermediate tables writes below it, so that
-    work survives the loss of an executor. On a cluster the setting must be a
-    shared file system; only a local-mode session without the setting gets a
-    fresh folder of its own.
+    work survives the loss of an executor. On a cluster the setting must name
+    shared storage; only a local-mode session without it gets a fresh folder
+    of its own, registered as the context's checkpoint folder.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    folder = (spark.conf.get("spark.checkpoint.dir", None)
+              or sc.getConf().get("spark.checkpoint.dir", None)
+              or sc.getCheckpointDir())
     if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
-        folder = tempfile.mkdtemp(prefix="tillroll-")
-        spark.conf.set("spark.checkpoint.dir", folder)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tillroll-"))
+        folder = sc.getCheckpointDir()
+    elif sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(folder)
     return folder
 
 
@@ -60,6 +61,8 @@ def run_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder below the shared folder for one run of a job."""
     base = shared_dir(spark)
     path = f"{base.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
+    if path.startswith("file:"):
+        path = path[len("file:"):]
+    if "://" not in path:
+        os.makedirs(path, exist_ok=True)
     return path

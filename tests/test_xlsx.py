@@ -1,0 +1,63 @@
+"""Workbook files read into cell rows and parsed, using a small .xlsx written by the test."""
+
+import datetime as dt
+import os
+import zipfile
+from decimal import Decimal as D
+
+from tillroll.sources import workbooks, xlsx
+
+_MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+_RELS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+_PKG = "http://schemas.openxmlformats.org/package/2006/relationships"
+
+
+def _write_workbook(path):
+    """A two-sheet workbook made up for the test: shared and inline strings, a serial
+    date, a skipped cell and a header in a different field order on the second sheet."""
+    shared = ["Invoice", "StockCode", "Description", "Quantity", "InvoiceDate", "Price",
+              "Customer ID", "Country", 'MUG, "RED" ', "France"]
+    sst = "".join(f"<si><t xml:space=\"preserve\">{s.replace('&', '&amp;').replace('\"', '&quot;')}</t></si>"
+                  for s in shared)
+    header = "".join(f'<c r="{c}1" t="s"><v>{i}</v></c>' for i, c in enumerate("ABCDEFGH"))
+    sheet1 = (f'<worksheet xmlns="{_MAIN}"><sheetData>'
+              f'<row r="1">{header}</row>'
+              '<row r="2"><c r="A2" t="inlineStr"><is><t>9001</t></is></c><c r="B2" t="str"><v>123a</v></c>'
+              '<c r="C2" t="s"><v>8</v></c><c r="D2"><v>6</v></c><c r="E2"><v>40238.5</v></c>'
+              '<c r="F2"><v>1.375</v></c><c r="G2"><v>12345</v></c><c r="H2" t="s"><v>9</v></c></row>'
+              '<row r="3"><c r="A3" t="inlineStr"><is><t>9002</t></is></c><c r="B3" t="str"><v>X</v></c>'
+              '<c r="D3"><v>2</v></c><c r="E3" t="str"><v>2010-03-01 10:00:00</v></c>'
+              '<c r="F3"><v>2</v></c><c r="G3"><v>7</v></c><c r="H3" t="s"><v>9</v></c></row>'
+              '</sheetData></worksheet>')
+    sheet2 = (f'<worksheet xmlns="{_MAIN}"><sheetData><row r="1"><c r="A1" t="s"><v>0</v></c></row>'
+              '</sheetData></worksheet>')
+    workbook = (f'<workbook xmlns="{_MAIN}" xmlns:r="{_RELS}"><sheets>'
+                '<sheet name="Sales" sheetId="1" r:id="rId1"/><sheet name="Archive" sheetId="2" r:id="rId2"/>'
+                '</sheets></workbook>')
+    rels = (f'<Relationships xmlns="{_PKG}">'
+            '<Relationship Id="rId1" Target="worksheets/sheet1.xml"/>'
+            '<Relationship Id="rId2" Target="worksheets/sheet2.xml"/></Relationships>')
+    with zipfile.ZipFile(path, "w") as book:
+        book.writestr("xl/workbook.xml", workbook)
+        book.writestr("xl/_rels/workbook.xml.rels", rels)
+        book.writestr("xl/sharedStrings.xml", f'<sst xmlns="{_MAIN}">{sst}</sst>')
+        book.writestr("xl/worksheets/sheet1.xml", sheet1)
+        book.writestr("xl/worksheets/sheet2.xml", sheet2)
+
+
+def test_xlsx_files_parse_into_invoice_lines(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "uploads")
+    os.makedirs(folder)
+    _write_workbook(os.path.join(folder, "sales_2010.xlsx"))
+    rows = xlsx.read_workbooks(spark, folder)
+    assert rows.select("sheet_index").distinct().collect()[0][0] == 0
+    cells = {r.row_no: r.cells for r in rows.collect()}
+    assert cells[3][2] == "" and len(cells[3]) == 8
+    lines = {r.row_no: r for r in workbooks.parsed_lines(workbooks.parse_sheet_rows(rows)).collect()}
+    first = lines[2]
+    assert (first.invoice_no, first.stock_code, first.description, first.quantity) == ("9001", "123a", 'MUG, "RED" ', 6)
+    assert first.invoice_datetime == dt.datetime(2010, 3, 1, 12, 0)
+    assert (first.unit_price, first.customer_id, first.country) == (D("1.3750"), 12345, "France")
+    assert lines[3].description is None and lines[3].invoice_datetime == dt.datetime(2010, 3, 1, 10, 0)
+    all_sheets = xlsx.read_workbooks(spark, folder, sheets=None)
+    assert sorted(r.sheet_name for r in all_sheets.select("sheet_name").distinct().collect()) == ["Archive", "Sales"]

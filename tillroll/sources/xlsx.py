@@ -1,0 +1,127 @@
+"""Workbook files (.xlsx) to raw cell rows, parsed on the executors.
+
+Spark has no spreadsheet source, so workbooks are read whole with the
+``binaryFile`` source and each one is unpacked inside a task by
+``mapInArrow``: an .xlsx file is a zip of XML parts, from which the sheet
+list, the shared-string table and each sheet's cells are read. The output has
+the shape of ``sheet_rows`` (file, sheet index and name, row number, cell
+texts), so ``sources.workbooks`` parses it with the same strict rules. Each
+workbook is one unit of work and must fit in an executor's memory.
+"""
+
+from __future__ import annotations
+
+import io
+import posixpath
+import re
+import zipfile
+from collections.abc import Iterator, Sequence
+from xml.etree import ElementTree
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+from tillroll.schemas import SHEET_ROWS
+
+_NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
+_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
+_PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}Relationship"
+_CELL_REF = re.compile(r"([A-Z]+)([0-9]+)")
+
+_ARROW_SCHEMA = pa.schema([
+    ("source_file", pa.string()), ("sheet_index", pa.int32()), ("sheet_name", pa.string()),
+    ("row_no", pa.int32()), ("cells", pa.list_(pa.string())),
+])
+
+
+def _column_number(letters: str) -> int:
+    number = 0
+    for ch in letters:
+        number = number * 26 + (ord(ch) - 64)
+    return number
+
+
+def _text(node) -> str:
+    """All text of a string item, joining rich-text runs."""
+    return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
+
+
+def _shared_strings(book: zipfile.ZipFile) -> list[str]:
+    if "xl/sharedStrings.xml" not in book.namelist():
+        return []
+    root = ElementTree.fromstring(book.read("xl/sharedStrings.xml"))
+    return [_text(si) for si in root.findall("m:si", _NS)]
+
+
+def _sheets(book: zipfile.ZipFile) -> list[tuple[str, str]]:
+    """(sheet name, part path) in workbook order."""
+    workbook = ElementTree.fromstring(book.read("xl/workbook.xml"))
+    rels = ElementTree.fromstring(book.read("xl/_rels/workbook.xml.rels"))
+    targets = {r.get("Id"): r.get("Target") for r in rels.iter(_PKG_REL)}
+    out = []
+    for sheet in workbook.find("m:sheets", _NS).findall("m:sheet", _NS):
+        target = targets[sheet.get(_REL)]
+        path = target.lstrip("/") if target.startswith("/") else posixpath.normpath(f"xl/{target}")
+        out.append((sheet.get("name"), path))
+    return out
+
+
+def _cell_text(cell, shared: list[str]) -> str:
+    kind = cell.get("t")
+    if kind == "inlineStr":
+        node = cell.find("m:is", _NS)
+        return _text(node) if node is not None else ""
+    value = cell.find("m:v", _NS)
+    raw = value.text if value is not None and value.text is not None else ""
+    if kind == "s" and raw:
+        return shared[int(raw)]
+    return raw
+
+
+def workbook_rows(name: str, content: bytes, sheets: Sequence[int] | None = None) -> Iterator[tuple]:
+    """(source_file, sheet_index, sheet_name, row_no, cells) for each row of the chosen sheets.
+
+    Cells skipped in the file become "" and every row of a sheet is padded to
+    the sheet's widest row, as a spreadsheet shows it.
+    """
+    with zipfile.ZipFile(io.BytesIO(content)) as book:
+        shared = _shared_strings(book)
+        for index, (sheet_name, path) in enumerate(_sheets(book)):
+            if sheets is not None and index not in sheets:
+                continue
+            root = ElementTree.fromstring(book.read(path))
+            rows = []
+            width = 0
+            for row in root.iter(f"{{{_NS['m']}}}row"):
+                values = {}
+                for position, cell in enumerate(row.findall("m:c", _NS), start=1):
+                    ref = _CELL_REF.match(cell.get("r") or "")
+                    column = _column_number(ref.group(1)) if ref else position
+                    values[column] = _cell_text(cell, shared)
+                width = max(width, max(values, default=0))
+                rows.append((int(row.get("r")), values))
+            for row_no, values in rows:
+                yield (name, index, sheet_name, row_no, [values.get(c, "") for c in range(1, width + 1)])
+
+
+def _explode(batches: Iterator[pa.RecordBatch], sheets) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        paths = batch.column("path").to_pylist()
+        contents = batch.column("content").to_pylist()
+        for path, content in zip(paths, contents):
+            rows = list(workbook_rows(posixpath.basename(path), content, sheets))
+            if rows:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([r[i] for r in rows], type=f.type) for i, f in enumerate(_ARROW_SCHEMA)],
+                    schema=_ARROW_SCHEMA)
+
+
+def read_workbooks(spark: SparkSession, path: str, sheets: Sequence[int] | None = (0,)) -> DataFrame:
+    """Cell rows of the workbooks at ``path`` (a folder or glob of .xlsx files).
+
+    Reads the first sheet by default, as the exports are laid out; pass other
+    sheet positions, or None for all sheets.
+    """
+    wanted = None if sheets is None else set(sheets)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path)
+    return files.select("path", "content").mapInArrow(lambda it: _explode(it, wanted), SHEET_ROWS)

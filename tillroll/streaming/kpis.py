@@ -51,12 +51,18 @@ def record_batch(batch: DataFrame, batch_id: int, root: str) -> None:
 
 
 def kpi_figures(spark: SparkSession, root: str) -> DataFrame:
-    """Current figures from all recorded batches."""
-    revenue = spark.read.parquet(f"{root}/revenue").agg(F.sum("revenue").cast("decimal(28,2)").alias("revenue"))
-    customers = spark.read.parquet(f"{root}/customers").agg(F.count(F.lit(1)).alias("customers"))
-    orders = spark.read.parquet(f"{root}/orders").agg(F.count(F.lit(1)).alias("orders"))
-    r, c, o = revenue.first()[0], customers.first()[0], orders.first()[0]
-    row = spark.createDataFrame([(r, c, o)], "revenue decimal(28,2), customers bigint, orders bigint")
+    """Current figures from all recorded batches, gathered in one job."""
+    money = "decimal(38,2)"
+    parts = (spark.read.parquet(f"{root}/revenue")
+             .agg(F.lit("revenue").alias("k"), F.sum("revenue").cast(money).alias("v"))
+             .unionByName(spark.read.parquet(f"{root}/customers")
+                          .agg(F.lit("customers").alias("k"), F.count(F.lit(1)).cast(money).alias("v")))
+             .unionByName(spark.read.parquet(f"{root}/orders")
+                          .agg(F.lit("orders").alias("k"), F.count(F.lit(1)).cast(money).alias("v"))))
+    got = {r["k"]: r["v"] for r in parts.collect()}
+    orders = int(got["orders"])
+    row = spark.createDataFrame([(got["revenue"], int(got["customers"]), orders)],
+                                "revenue decimal(28,2), customers bigint, orders bigint")
     return row.select("revenue", "customers", "orders",
                       ratio_half_up(F.col("revenue"), F.col("orders")).alias("average_basket"))
 

@@ -32,7 +32,10 @@ def test_fact_windows_are_per_range_or_over_range_counts(spark):
     windows = [line for line in text.splitlines() if line.strip().lstrip("+-: ").startswith("Window [")]
     assert windows
     for line in windows:
-        assert "_range_no" in line, line
+        # Per-range numbering and range offsets, or the numbering of a dimension's
+        # distinct text keys (size-checked in key_ids), never a window over lines.
+        over_dimension_keys = "windowspecdefinition(stock_code" in line or "windowspecdefinition(country" in line
+        assert "_range_no" in line or over_dimension_keys, line
     assert "Exchange rangepartitioning(_range_no" in text
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import date_key
 from tillroll.functions.ids import dense_ids
-from tillroll.functions.joins import join_dimension, materialize
+from tillroll.functions.joins import join_dimension
 from tillroll.functions.money import to_money
 from tillroll.operators.dimensions import dim_country, dim_product, product_key_map
 
@@ -59,9 +59,9 @@ def fact_orders(clean: DataFrame, countries: DataFrame | None = None,
                 key_map: DataFrame | None = None, start: int = 1, extra=()) -> DataFrame:
     """One fact row per cleaned line with dimension keys, cent amounts and dense ids."""
     if countries is None:
-        countries = materialize(dim_country(clean))
+        countries = dim_country(clean)
     if key_map is None:
-        key_map = materialize(product_key_map(dim_product(clean)))
+        key_map = product_key_map(dim_product(clean))
     keyed = lookup_country(lookup_product(clean, key_map), countries)
     numbered = dense_ids(keyed, ["line_id"], "order_line_id", start,
                          sample_from=clean.select("line_id"))

@@ -41,12 +41,13 @@ def build_warehouse(clean: DataFrame, start: str = CALENDAR_START,
                     end: str = CALENDAR_END) -> dict[str, DataFrame]:
     """The four dimensions and the fact from cleaned lines.
 
-    Country and product dimensions are checkpointed first: they are small, feed
-    the fact's key lookups, and are broadcast behind a row-count check.
+    Country and product dimensions are small (their keys are checkpointed while
+    they are numbered), feed the fact's key lookups, and are broadcast behind a
+    row-count check.
     """
     spark = clean.sparkSession
-    countries = materialize(dim_country(clean))
-    products = materialize(dim_product(clean))
+    countries = dim_country(clean)
+    products = dim_product(clean)
     return {
         "dim_country": countries,
         "dim_customer": dim_customer(clean),

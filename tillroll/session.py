@@ -10,12 +10,15 @@ from pyspark.sql import SparkSession
 
 
 def build_session(app: str = "tillroll", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  checkpoint_dir: str | None = None) -> SparkSession:
     """A session with adaptive execution on and a UTC clock.
 
     On a cluster, leave ``master`` unset and size ``shuffle_partitions`` so that
     a shuffle partition holds roughly 128-256 MB; adaptive execution then
     coalesces small partitions and splits skewed join partitions at runtime.
+    ``checkpoint_dir`` (shared storage) becomes ``spark.checkpoint.dir``, a
+    setting that can only be given when the session starts.
     """
     builder = SparkSession.builder.appName(app)
     if master:
@@ -32,6 +35,8 @@ def build_session(app: str = "tillroll", master: str | None = None,
                        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     return builder.getOrCreate()
 
 

@@ -95,6 +95,6 @@ INT32_COLUMNS = [
     ("dim_product", "total_quantity_sold"),
 ]
 
-# The reference calendar: the two trading years the warehouse was built for.
+# The default calendar: the two trading years the warehouse covers.
 CALENDAR_START = "2009-12-01"
 CALENDAR_END = "2011-12-31"

@@ -119,3 +119,53 @@ def test_no_rows(spark):
     row = reports.kpi_summary(empty).first()
     assert tuple(row) == (None, 0, 0, None)
     assert facts.fact_orders(cleaning.clean_transactions(empty)).count() == 0
+
+
+def test_sales_calendar_keeps_days_without_sales(raw):
+    days = reports.sales_calendar(raw).orderBy("full_date").collect()
+    assert days[0].full_date == dt.date(2009, 12, 1) and days[-1].full_date == dt.date(2010, 3, 31)
+    assert len(days) == 121
+    assert sum(d.revenue for d in days) == D("52.03") and sum(d.lines for d in days) == 8
+    quiet = [d for d in days if d.full_date == dt.date(2009, 12, 2)][0]
+    assert (quiet.lines, quiet.revenue) == (0, D("0.00"))
+
+
+def test_customer_segments_match_nearest_rank_quintiles(raw):
+    import math
+    rows = reports.customer_segments(raw).collect()
+    rfm = {r.customer_id: r for r in reports.customer_rfm(raw).collect()}
+
+    def cuts(values):
+        ordered = sorted(values)
+        return [ordered[math.ceil(p * len(ordered)) - 1] for p in (0.2, 0.4, 0.6, 0.8)]
+
+    r_cuts = cuts([r.recency_days for r in rfm.values()])
+    f_cuts = cuts([r.frequency for r in rfm.values()])
+    m_cuts = cuts([r.monetary for r in rfm.values()])
+    for row in rows:
+        base = rfm[row.customer_id]
+        assert row.r_score == 1 + sum(base.recency_days < c for c in r_cuts)
+        assert row.f_score == 1 + sum(base.frequency > c for c in f_cuts)
+        assert row.m_score == 1 + sum(base.monetary > c for c in m_cuts)
+        assert row.rfm_cell == f"{row.r_score}{row.f_score}{row.m_score}"
+
+
+def test_customer_segments_on_the_lake_match_brute_force(spark):
+    import math
+
+    from tests.conftest import data_dir
+    from tillroll import jobs
+    folder = f"{data_dir()}/sf0.001"
+    rfm = {r.customer_id: r for r in jobs.customer_rfm(spark, folder).collect()}
+
+    def cuts(values):
+        ordered = sorted(values)
+        return [ordered[math.ceil(p * len(ordered)) - 1] for p in (0.2, 0.4, 0.6, 0.8)]
+
+    r_cuts = cuts([r.recency_days for r in rfm.values()])
+    m_cuts = cuts([r.monetary for r in rfm.values()])
+    rows = jobs.customer_segments(spark, folder).collect()
+    assert len(rows) == len(rfm)
+    for row in rows:
+        assert row.r_score == 1 + sum(rfm[row.customer_id].recency_days < c for c in r_cuts)
+        assert row.m_score == 1 + sum(rfm[row.customer_id].monetary > c for c in m_cuts)

@@ -397,3 +397,11 @@ def export_clean_csv(spark, folder):
     csv_files.write_clean_csv(clean, target)
     csv_files.write_clean_csv(clean, target)
     return csv_files.read_clean_csv(spark, target)
+
+
+def sales_calendar(spark, folder):
+    return reports.sales_calendar(_raw(spark, folder))
+
+
+def customer_segments(spark, folder):
+    return reports.customer_segments(_raw(spark, folder))

@@ -186,3 +186,60 @@ def customer_cohorts(raw: DataFrame) -> DataFrame:
     offset = F.months_between("active_month", "cohort_month").cast("int")
     return (with_cohort.groupBy("cohort_month", offset.alias("month_offset"))
             .agg(F.count(F.lit(1)).alias("customers")))
+
+
+def sales_calendar(raw: DataFrame) -> DataFrame:
+    """Daily revenue and lines on the calendar from the first to the last day with sales.
+
+    Days without sales keep their row with zero lines and zero revenue, so the
+    series can be charted or differenced directly. The calendar spine is built
+    from the two end dates and joined to the daily totals (both one row per day).
+    """
+    from tillroll.functions.dates import calendar
+    lines = clean_lines(raw, ["invoice_datetime", "amount"])
+    daily = (lines.where(F.col("invoice_datetime").isNotNull())
+             .groupBy(F.to_date("invoice_datetime").alias("full_date"))
+             .agg(F.count(F.lit(1)).alias("lines"), _revenue().alias("revenue")))
+    bounds = daily.agg(F.min("full_date").alias("first"), F.max("full_date").alias("last")).first()
+    spark = raw.sparkSession
+    if bounds["first"] is None:
+        return spark.createDataFrame([], "full_date date, date_id int, year int, month int, day_name string, "
+                                         "is_weekend boolean, lines bigint, revenue decimal(28,2)")
+    days = calendar(spark, bounds["first"].isoformat(), bounds["last"].isoformat())
+    return (days.join(daily, "full_date", "left")
+            .select("full_date", "date_id", "year", "month", "day_name", "is_weekend",
+                    F.coalesce(F.col("lines"), F.lit(0)).cast("long").alias("lines"),
+                    F.coalesce(F.col("revenue"), F.lit(0)).cast(REVENUE).alias("revenue")))
+
+
+# Quintile cut points of the RFM scores.
+SEGMENT_CUTS = [0.2, 0.4, 0.6, 0.8]
+
+
+def customer_segments(raw: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """RFM scores 1-5 per customer: recency (recent is high), frequency and monetary value.
+
+    Cut points are the 20/40/60/80% quantiles of each measure, taken with
+    ``percentile_approx`` in one aggregate (a mergeable sketch, rank error at
+    most 1/accuracy), so no window ranks all customers in one task. A score is
+    1 plus the number of cut points the value exceeds (for recency, falls below).
+    """
+    rfm = customer_rfm(raw)
+    cuts = rfm.agg(*[F.percentile_approx(c, SEGMENT_CUTS, accuracy).alias(c)
+                     for c in ("recency_days", "frequency", "monetary")]).first()
+
+    def score(column: str, points, higher_is_better: bool = True):
+        if points is None:
+            return F.lit(None).cast("int")
+        if higher_is_better:
+            passed = [F.when(F.col(column) > F.lit(p), 1).otherwise(0) for p in points]
+        else:
+            passed = [F.when(F.col(column) < F.lit(p), 1).otherwise(0) for p in points]
+        return F.when(F.col(column).isNotNull(), F.lit(1) + sum(passed[1:], passed[0])).cast("int")
+
+    return rfm.select(
+        "customer_id", "recency_days", "frequency", "monetary",
+        score("recency_days", cuts["recency_days"], higher_is_better=False).alias("r_score"),
+        score("frequency", cuts["frequency"]).alias("f_score"),
+        score("monetary", cuts["monetary"]).alias("m_score"),
+    ).withColumn("rfm_cell", F.concat_ws("", "r_score", "f_score", "m_score"))

@@ -53,3 +53,21 @@ def test_laid_out_fact_prunes_months(spark, scratch_dir):
     text = plan_text(one_month)
     assert "PartitionFilters: [isnotnull(year_month" in text
     assert one_month.count() == fact.where(F.year("invoice_datetime") * 100 + F.month("invoice_datetime") == 201012).count()
+
+
+REPORTS_OVER_LINES = ["kpi_summary", "sales_by_country", "monthly_sales", "monthly_sales_by_country",
+                      "sales_by_weekday", "top_products", "customer_rfm", "dataset_overview",
+                      "customer_cohorts", "sales_calendar"]
+
+
+def test_reports_over_bronze_equal_reports_over_raw_without_the_dedup_shuffle(spark):
+    from tillroll.operators import cleaning, reports
+    from tillroll.sources import lake
+    raw = lake.invoice_lines(spark, f"{data_dir()}/odd")
+    bronze = spark.createDataFrame(cleaning.clean_transactions(raw).collect(),
+                                   cleaning.clean_transactions(raw).schema)
+    for name in REPORTS_OVER_LINES:
+        fn = getattr(reports, name)
+        assert sorted(fn(bronze).collect()) == sorted(fn(raw).collect()), name
+    text = plan_text(reports.sales_by_country(bronze))
+    assert text.count("Exchange hashpartitioning") == 1

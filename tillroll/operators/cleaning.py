@@ -101,14 +101,29 @@ def clean_transactions(raw: DataFrame, extra: Sequence[str] = (),
         "total_amount", line_amount(F.col("quantity"), F.col("unit_price")))
 
 
+def is_cleaned(df: DataFrame) -> bool:
+    """Whether ``df`` already holds cleaned lines (bronze, or ``clean_transactions`` output).
+
+    Cleaned lines carry the exact ``total_amount`` and hold one row per line,
+    so readers can skip the filter and the de-duplication shuffle.
+    """
+    return "total_amount" in df.columns
+
+
 def clean_lines(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Cleaned lines restricted to ``columns``, plus ``amount`` when asked for.
 
     The narrow form used by reports: only the needed columns are scanned and
-    shuffled. ``line_id`` is always carried for de-duplication.
+    shuffled. ``line_id`` is always carried for de-duplication. Given cleaned
+    lines (e.g. the bronze table), it only projects: no filter, no shuffle.
     """
     want = list(columns)
     base = [c for c in want if c not in ("amount",)]
+    if is_cleaned(raw):
+        cols = [F.col("line_id")] + [F.col(c) for c in base if c != "line_id"]
+        if "amount" in want:
+            cols.append(F.col("total_amount").alias("amount"))
+        return raw.select(*cols)
     need = set(base) | {"quantity", "unit_price"} if "amount" in want else set(base)
     order = [c for c in WORKBOOK_COLUMNS if c in need or c == "line_id"]
     order += [c for c in base if c not in order]

@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.golden import golden_lines
 from tillroll.operators import cleaning, dimensions, facts, profiling, reports
@@ -169,3 +170,14 @@ def test_customer_segments_on_the_lake_match_brute_force(spark):
     for row in rows:
         assert row.r_score == 1 + sum(rfm[row.customer_id].recency_days < c for c in r_cuts)
         assert row.m_score == 1 + sum(rfm[row.customer_id].monetary > c for c in m_cuts)
+
+
+def test_customer_merge_equals_full_rebuild(spark, raw, clean):
+    from tillroll.plans import increments
+    early = raw.where(F.col("line_id") <= 6)
+    late = raw.where(F.col("line_id") > 6)
+    state = dimensions.customer_state(cleaning.clean_transactions(early))
+    existing = dimensions.dim_from_customer_state(state)
+    merged, new_state = increments.upsert_dim_customer(existing, state, late)
+    assert sorted(merged.collect()) == sorted(dimensions.dim_customer(clean).collect())
+    assert sorted(dimensions.dim_from_customer_state(new_state).collect()) == sorted(merged.collect())

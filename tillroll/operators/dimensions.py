@@ -15,6 +15,9 @@ from tillroll.functions.ids import key_ids
 from tillroll.functions.money import ratio_half_up, to_money
 from tillroll.schemas import CALENDAR_END, CALENDAR_START, MONEY
 
+# Unrounded revenue kept in the customer state.
+EXACT_REVENUE = "decimal(38,4)"
+
 
 def dim_country(clean: DataFrame) -> DataFrame:
     """Per delivery country: cleaned line count and revenue, ids in name order."""
@@ -32,25 +35,52 @@ def first_known(value: str, order: str = "line_id"):
     return F.min_by(F.col(value), F.when(F.col(value).isNotNull(), F.col(order)))
 
 
-def dim_customer(clean: DataFrame) -> DataFrame:
-    """Per customer: first country in file order, first and last purchase dates,
-    cleaned line count and revenue rounded once.
+def customer_state(clean: DataFrame) -> DataFrame:
+    """Exact per-customer totals: the dimension is derived from them and increments merge into them.
 
-    Aggregated in two steps so that both are hash aggregates over lines: first
-    per (customer, country), which collapses lines to a few rows per customer,
-    then per customer, where the first country is picked from those few rows.
-    A text-valued ``min_by`` directly over lines would sort every line.
+    Holds the first line with a country (its id and country), first and last
+    purchase dates, the line count and the unrounded revenue. Aggregated in two
+    steps so that both are hash aggregates over lines: first per (customer,
+    country), which collapses lines to a few rows per customer, then per
+    customer, where the first country is picked from those few rows.
     """
     day = F.to_date("invoice_datetime")
     pairs = clean.groupBy("customer_id", "country").agg(
         F.min("line_id").alias("line_id"), F.min(day).alias("_first"), F.max(day).alias("_last"),
         F.count(F.lit(1)).alias("_lines"), F.sum("total_amount").alias("_amount"))
     return (pairs.groupBy("customer_id")
-            .agg(first_known("country").alias("country_name"),
+            .agg(first_known("country").alias("first_country"),
+                 F.min(F.when(F.col("country").isNotNull(), F.col("line_id"))).alias("first_line_id"),
                  F.min("_first").alias("first_purchase_date"),
                  F.max("_last").alias("last_purchase_date"),
                  F.sum("_lines").cast("long").alias("total_orders"),
-                 to_money(F.sum("_amount")).alias("total_revenue")))
+                 F.sum("_amount").cast(EXACT_REVENUE).alias("revenue_exact")))
+
+
+def merge_customer_state(state: DataFrame, more: DataFrame) -> DataFrame:
+    """Combine two customer states over disjoint sets of lines."""
+    both = state.unionByName(more)
+    known = F.col("first_country").isNotNull()
+    return (both.groupBy("customer_id")
+            .agg(F.min_by("first_country", F.when(known, F.col("first_line_id"))).alias("first_country"),
+                 F.min(F.when(known, F.col("first_line_id"))).alias("first_line_id"),
+                 F.min("first_purchase_date").alias("first_purchase_date"),
+                 F.max("last_purchase_date").alias("last_purchase_date"),
+                 F.sum("total_orders").cast("long").alias("total_orders"),
+                 F.sum("revenue_exact").cast(EXACT_REVENUE).alias("revenue_exact")))
+
+
+def dim_from_customer_state(state: DataFrame) -> DataFrame:
+    """The customer dimension's columns, revenue rounded once from the exact total."""
+    return state.select("customer_id", F.col("first_country").alias("country_name"),
+                        "first_purchase_date", "last_purchase_date", "total_orders",
+                        to_money(F.col("revenue_exact")).alias("total_revenue"))
+
+
+def dim_customer(clean: DataFrame) -> DataFrame:
+    """Per customer: first country in file order, first and last purchase dates,
+    cleaned line count and revenue rounded once."""
+    return dim_from_customer_state(customer_state(clean))
 
 
 def dim_product(clean: DataFrame) -> DataFrame:

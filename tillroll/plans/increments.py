@@ -3,7 +3,8 @@
 Both are safe to re-run. The fact keeps each row's ``line_id`` so that a line
 already loaded is never appended again, and a log of loaded files records
 what each run covered; a run stopped midway is repaired by simply running it
-again.
+again. The customer dimension keeps an exact state beside it so increments
+merge without rereading earlier lines.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.joins import join_dimension
 from tillroll.operators.cleaning import clean_transactions
-from tillroll.operators.dimensions import dim_customer
+from tillroll.operators.dimensions import customer_state, dim_from_customer_state, merge_customer_state
 from tillroll.operators.facts import fact_orders
 
 log = logging.getLogger(__name__)
@@ -58,15 +59,22 @@ def append_fact_increment(raw: DataFrame, fact_path: str, log_path: str,
             .select("line_id", "order_line_id"))
 
 
-def upsert_dim_customer(existing: DataFrame, all_lines: DataFrame, new_lines: DataFrame) -> DataFrame:
-    """Merge customers of ``new_lines`` into ``existing``; equal to a full rebuild.
+def upsert_dim_customer(existing: DataFrame, state: DataFrame,
+                        new_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Merge customers of ``new_lines`` into the dimension ``existing`` and its exact ``state``.
 
-    Revenue is rounded once from exact amounts and the first country depends on
-    every line, so an affected customer is rebuilt from all of their lines
-    (re-sent copies once); other customers keep their rows unchanged.
+    Copies of a line agree in every column, load time included, so newly landed
+    files never repeat lines already merged. Only customers present in the
+    increment are touched: their state rows are combined with the increment's
+    totals (unrounded revenue, first line with a country) and their dimension
+    rows are derived again; every other customer keeps its rows. The work
+    grows with the increment and the number of affected customers, not with
+    the lines already loaded. Returns the new dimension and the new state.
     """
-    affected = clean_transactions(new_lines).select("customer_id").distinct()
-    their_lines = join_dimension(clean_transactions(all_lines), affected, "customer_id", "left_semi")
-    rebuilt = dim_customer(their_lines)
+    increment = customer_state(clean_transactions(new_lines))
+    affected = increment.select("customer_id")
+    merged = merge_customer_state(join_dimension(state, affected, "customer_id", "left_semi"), increment)
+    new_state = state.join(affected, "customer_id", "left_anti").unionByName(merged)
+    updated = dim_from_customer_state(merged)
     kept = existing.join(affected, "customer_id", "left_anti")
-    return kept.unionByName(rebuilt.select(*existing.columns))
+    return kept.unionByName(updated.select(*existing.columns)), new_state

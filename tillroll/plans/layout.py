@@ -2,9 +2,10 @@
 
 The fact is written partitioned by invoice year-month, so a filter on
 ``year_month`` prunes whole folders. Rows are range-partitioned on
-(year_month, date_id, customer_id) first: a busy month is split across many
-tasks instead of landing in one, and each file is sorted so that Parquet
-min/max statistics skip row groups on date and customer. Bloom filters on
+(year_month, date_id, customer_id, order_line_id) first: a busy month, or
+the busiest customer's day, is split across many tasks instead of landing in
+one, and each file is sorted so that Parquet min/max statistics skip row
+groups on date and customer. Bloom filters on
 customer and product ids let point lookups skip row groups too.
 """
 
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import year_month
 
 LAYOUT_ORDER = ["year_month", "date_id", "customer_id"]
+# The fact id breaks ties, so one customer's busy day can still span several tasks.
+RANGE_KEYS = LAYOUT_ORDER + ["order_line_id"]
 
 
 def write_fact_layout(fact: DataFrame, path: str, partitions: int | None = None,
@@ -25,7 +28,7 @@ def write_fact_layout(fact: DataFrame, path: str, partitions: int | None = None,
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     laid = (fact.withColumn("year_month", year_month(F.col("invoice_datetime")))
-            .repartitionByRange(partitions, *LAYOUT_ORDER)
+            .repartitionByRange(partitions, *RANGE_KEYS)
             .sortWithinPartitions(*LAYOUT_ORDER))
     (laid.write.mode("overwrite")
      .option("maxRecordsPerFile", max_records_per_file)

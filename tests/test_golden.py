@@ -181,3 +181,18 @@ def test_customer_merge_equals_full_rebuild(spark, raw, clean):
     merged, new_state = increments.upsert_dim_customer(existing, state, late)
     assert sorted(merged.collect()) == sorted(dimensions.dim_customer(clean).collect())
     assert sorted(dimensions.dim_from_customer_state(new_state).collect()) == sorted(merged.collect())
+
+
+def test_fact_increment_recovers_from_a_lost_log_write(spark, raw, clean, scratch_dir):
+    from tillroll.plans import increments
+    countries = dimensions.dim_country(clean)
+    key_map = dimensions.product_key_map(dimensions.dim_product(clean))
+    fact_path = f"{scratch_dir}/fact"
+    first = increments.append_fact_increment(raw, fact_path, f"{scratch_dir}/log", countries, key_map)
+    assert sorted(r.order_line_id for r in first.collect()) == list(range(1, 9))
+    again = increments.append_fact_increment(raw, fact_path, f"{scratch_dir}/log", countries, key_map)
+    assert again.count() == 0
+    # A run whose log write was lost: the fact holds the rows, the (new) log knows nothing.
+    lost = increments.append_fact_increment(raw, fact_path, f"{scratch_dir}/other_log", countries, key_map)
+    assert lost.count() == 0
+    assert spark.read.parquet(fact_path).count() == 8

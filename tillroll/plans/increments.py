@@ -33,30 +33,39 @@ def append_fact_increment(raw: DataFrame, fact_path: str, log_path: str,
                           countries: DataFrame, key_map: DataFrame) -> DataFrame:
     """Append cleaned lines of files not yet in the load log to the fact at ``fact_path``.
 
-    Lines whose line_id is already in the fact are skipped; new lines are
-    numbered after the fact's largest order_line_id in ascending line_id order.
-    The fact is appended first and the log second, so a stop between the two
-    only makes the next run re-check files that add nothing. Returns the
+    New lines are numbered after the fact's largest order_line_id in ascending
+    line_id order. The fact is appended first and the log second, recording the
+    files and the largest id written. Copies of a line agree in every column,
+    source file included, so a logged file never needs checking again; only
+    fact rows above the last logged id can belong to a run stopped before its
+    log write, and only those are read (older files are skipped by their
+    Parquet statistics) to keep such lines from loading twice. Returns the
     (line_id, order_line_id) pairs appended by this run.
     """
     spark = raw.sparkSession
-    loaded_files = _read_or_none(spark, log_path)
-    pending = raw if loaded_files is None else raw.join(
-        F.broadcast(loaded_files.select("source_file").distinct()), "source_file", "left_anti")
+    log_table = _read_or_none(spark, log_path)
+    pending = raw
+    logged_max = 0
+    if log_table is not None:
+        pending = raw.join(F.broadcast(log_table.select("source_file").distinct()), "source_file", "left_anti")
+        logged_max = int(log_table.agg(F.max("max_order_line_id")).first()[0] or 0)
     files = [r["source_file"] for r in pending.select("source_file").distinct().collect()]
-    fact = _read_or_none(spark, fact_path)
     candidates = clean_transactions(pending)
-    start = 1
+    start = logged_max + 1
+    fact = _read_or_none(spark, fact_path)
     if fact is not None:
-        candidates = candidates.join(fact.select("line_id"), "line_id", "left_anti")
-        start = int(fact.agg(F.max("order_line_id")).first()[0] or 0) + 1
+        unlogged = fact.where(F.col("order_line_id") > logged_max).select("line_id", "order_line_id")
+        candidates = candidates.join(unlogged.select("line_id"), "line_id", "left_anti")
+        start = max(start, int(unlogged.agg(F.max("order_line_id")).first()[0] or 0) + 1)
     rows = fact_orders(candidates, countries, key_map, start, extra=("line_id",))
     rows.write.mode("append").parquet(fact_path)
+    written = spark.read.parquet(fact_path).where(F.col("order_line_id") >= start)
+    top = int(written.agg(F.max("order_line_id")).first()[0] or (start - 1))
     if files:
-        spark.createDataFrame([(f,) for f in files], "source_file string").write.mode("append").parquet(log_path)
-    log.info("appended files %s", files)
-    return (spark.read.parquet(fact_path).where(F.col("order_line_id") >= start)
-            .select("line_id", "order_line_id"))
+        (spark.createDataFrame([(f, top) for f in files], "source_file string, max_order_line_id long")
+         .write.mode("append").parquet(log_path))
+    log.info("appended files %s up to id %d", files, top)
+    return written.select("line_id", "order_line_id")
 
 
 def upsert_dim_customer(existing: DataFrame, state: DataFrame,

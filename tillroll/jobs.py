@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.joins import materialize
 from tillroll.operators import audits, checks, cleaning, dimensions, facts, profiling, reports
 from tillroll.plans import lake as lake_plan
 from tillroll.plans import layout, staging, warehouse
-from tillroll.functions.joins import materialize
 from tillroll.session import run_dir
 from tillroll.sources import lake
 
@@ -312,22 +312,31 @@ def load_fact_from_staging(spark, folder):
 
 
 def reconcile_revenue(spark, folder):
-    """Revenue totals of cleaning, fact, dimensions and the staging loader, side by side."""
+    """Revenue totals of cleaning, fact, dimensions and the staging loader, side by side.
+
+    One plan: each total is a one-row aggregate, the five are stacked and then
+    spread into one row, so no total passes through the driver.
+    """
     clean = _bronze(spark, folder)
     products = dimensions.dim_product(clean)
     countries = dimensions.dim_country(clean)
     staged = staging.staged_fact_rows(staging.to_staging(clean), products, countries)
-    parts = {
-        "cleaned_revenue": clean.agg(F.sum("total_amount").cast("decimal(38,4)")),
-        "fact_revenue": facts.fact_orders(clean).agg(F.sum("total_amount")),
-        "country_revenue": countries.agg(F.sum("total_revenue")),
-        "customer_revenue": dimensions.dim_customer(clean).agg(F.sum("total_revenue")),
-        "staging_revenue": staged.agg(F.sum("total_amount")),
+    exact = "decimal(38,4)"
+    totals = {
+        "cleaned_revenue": clean.agg(F.sum("total_amount").cast(exact).alias("v")),
+        "fact_revenue": facts.fact_orders(clean, countries).agg(F.sum("total_amount").cast(exact).alias("v")),
+        "country_revenue": countries.agg(F.sum("total_revenue").cast(exact).alias("v")),
+        "customer_revenue": dimensions.dim_customer(clean).agg(F.sum("total_revenue").cast(exact).alias("v")),
+        "staging_revenue": staged.agg(F.sum("total_amount").cast(exact).alias("v")),
     }
-    values = {k: v.first()[0] for k, v in parts.items()}
-    schema = ("cleaned_revenue decimal(38,4), fact_revenue decimal(28,2), country_revenue decimal(28,2), "
-              "customer_revenue decimal(28,2), staging_revenue decimal(28,2)")
-    return spark.createDataFrame([tuple(values[k] for k in parts)], schema)
+    stacked = None
+    for name, frame in totals.items():
+        part = frame.select(F.lit(name).alias("k"), "v")
+        stacked = part if stacked is None else stacked.unionByName(part)
+    types = {"cleaned_revenue": exact}
+    return stacked.agg(*[
+        F.max(F.when(F.col("k") == name, F.col("v"))).cast(types.get(name, "decimal(28,2)")).alias(name)
+        for name in totals])
 
 
 def fact_layout(spark, folder):

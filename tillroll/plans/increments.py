@@ -14,7 +14,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.joins import join_dimension
 from tillroll.operators.cleaning import clean_transactions
 from tillroll.operators.dimensions import customer_state, dim_from_customer_state, merge_customer_state
 from tillroll.operators.facts import fact_orders
@@ -82,7 +81,7 @@ def upsert_dim_customer(existing: DataFrame, state: DataFrame,
     """
     increment = customer_state(clean_transactions(new_lines))
     affected = increment.select("customer_id")
-    merged = merge_customer_state(join_dimension(state, affected, "customer_id", "left_semi"), increment)
+    merged = merge_customer_state(state.join(affected, "customer_id", "left_semi"), increment)
     new_state = state.join(affected, "customer_id", "left_anti").unionByName(merged)
     updated = dim_from_customer_state(merged)
     kept = existing.join(affected, "customer_id", "left_anti")

@@ -76,3 +76,11 @@ def test_key_ids_distributed_path_matches_the_window(spark):
     large = key_ids(df, ["code", "variant"], "id", max_window_rows=0)
     assert sorted(small.collect()) == sorted(large.select(*small.columns).collect())
     assert sorted(r.id for r in large.collect()) == list(range(1, df.count() + 1))
+
+
+def test_dense_ids_put_null_keys_first_like_spark_ordering(spark):
+    rows = [(None, 1), (None, 2)] + [(i, 0) for i in range(0, 400, 7)]
+    df = spark.createDataFrame(rows, "k long, sub int")
+    got = dense_ids(df, ["k", "sub"], "id", buckets=5)
+    want = df.withColumn("id", F.row_number().over(Window.orderBy("k", "sub")).cast("long"))
+    assert sorted(got.collect(), key=repr) == sorted(want.select("k", "sub", "id").collect(), key=repr)

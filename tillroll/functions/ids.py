@@ -4,7 +4,8 @@ A plain ``row_number().over(Window.orderBy(...))`` moves every row into one
 task, and ``monotonically_increasing_id`` leaves gaps. Here rows are split
 into equi-depth ranges of a numeric leading key (boundaries from
 ``approxQuantile``), numbered with ``row_number`` inside each range, and
-shifted by the number of rows in all earlier ranges. Only the per-range
+shifted by the number of rows in all earlier ranges. A range exchange on
+the range number gives each task about one range. Only the per-range
 counts, one row per range, pass through an unpartitioned window; they are
 broadcast back, and their size is bounded by the number of ranges.
 """
@@ -26,7 +27,8 @@ def range_buckets(df: DataFrame, key: str, buckets: int | None = None,
     """Add ``_range_no``: the index of the equi-depth range of numeric ``key``.
 
     The index never decreases as ``key`` grows, so ordering by (range, key) is
-    ordering by key. Boundaries come from ``approxQuantile`` over ``sample_from``
+    ordering by key; null keys get range -1, first, as in Spark's ascending
+    order. Boundaries come from ``approxQuantile`` over ``sample_from``
     (default ``df``), which may be any cheaper frame with the same key spread.
     """
     spark = df.sparkSession
@@ -44,7 +46,8 @@ def range_buckets(df: DataFrame, key: str, buckets: int | None = None,
     splits = [float("-inf")] + inner + [float("inf")]
     bucketizer = Bucketizer(splits=splits, inputCol=_KEY, outputCol=_BUCKET, handleInvalid="keep")
     out = bucketizer.transform(df.withColumn(_KEY, F.col(key).cast("double")))
-    return out.withColumn(_BUCKET, F.col(_BUCKET).cast("int")).drop(_KEY)
+    bucket = F.when(F.col(key).isNull(), F.lit(-1)).otherwise(F.col(_BUCKET).cast("int"))
+    return out.withColumn(_BUCKET, bucket).drop(_KEY)
 
 
 def _one_range_per_task(bucketed: DataFrame, within: Sequence[str] = ()) -> DataFrame:

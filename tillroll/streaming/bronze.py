@@ -13,13 +13,15 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators.cleaning import CLEAN_COLUMNS
-from tillroll.streaming.sources import landed_lines, new_clean_lines
+from tillroll.streaming.sources import landed_lines, new_clean_lines, stream_session
 
 
 def start_clean_to_bronze(spark: SparkSession, landing: str, bronze: str, checkpoint: str,
-                          files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+                          files_per_batch: int = 1, available_now: bool = True,
+                          state_partitions: int | None = None) -> StreamingQuery:
     """Start the bronze stream; with ``available_now`` it stops after the files present."""
-    lines = new_clean_lines(landed_lines(spark, landing, files_per_batch)).select(*CLEAN_COLUMNS)
+    session = stream_session(spark, state_partitions)
+    lines = new_clean_lines(landed_lines(session, landing, files_per_batch)).select(*CLEAN_COLUMNS)
     writer = (lines.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.money import ratio_half_up, to_money
-from tillroll.streaming.sources import landed_lines, new_clean_lines
+from tillroll.streaming.sources import landed_lines, new_clean_lines, stream_session
 
 
 def _earlier(spark: SparkSession, path: str, batch_id: int, column: str) -> DataFrame | None:
@@ -68,7 +68,8 @@ def kpi_figures(spark: SparkSession, root: str) -> DataFrame:
 
 
 def start_kpi_totals(spark: SparkSession, landing: str, root: str, checkpoint: str,
-                     files_per_batch: int = 1) -> StreamingQuery:
-    lines = new_clean_lines(landed_lines(spark, landing, files_per_batch))
+                     files_per_batch: int = 1, state_partitions: int | None = None) -> StreamingQuery:
+    session = stream_session(spark, state_partitions)
+    lines = new_clean_lines(landed_lines(session, landing, files_per_batch))
     return (lines.writeStream.foreachBatch(lambda df, batch_id: record_batch(df, batch_id, root))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

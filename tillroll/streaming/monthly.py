@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.money import to_money
 from tillroll.operators.audits import is_late
-from tillroll.streaming.sources import landed_lines, new_clean_lines
+from tillroll.streaming.sources import landed_lines, new_clean_lines, stream_session
 
 
 def monthly_state(lines: DataFrame, grace_days: int = 7) -> DataFrame:
@@ -30,8 +30,10 @@ def monthly_state(lines: DataFrame, grace_days: int = 7) -> DataFrame:
 
 
 def start_monthly_revenue(spark: SparkSession, landing: str, result: str, checkpoint: str,
-                          files_per_batch: int = 1, grace_days: int = 7) -> StreamingQuery:
-    state = monthly_state(new_clean_lines(landed_lines(spark, landing, files_per_batch)), grace_days)
+                          files_per_batch: int = 1, grace_days: int = 7,
+                          state_partitions: int | None = None) -> StreamingQuery:
+    session = stream_session(spark, state_partitions)
+    state = monthly_state(new_clean_lines(landed_lines(session, landing, files_per_batch)), grace_days)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(result)

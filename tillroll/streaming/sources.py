@@ -10,6 +10,21 @@ from tillroll.operators.cleaning import WORKBOOK_COLUMNS, is_clean
 from tillroll.schemas import RAW_LINES
 
 
+def stream_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
+    """The session to start a stream in.
+
+    A stream's state is split into ``spark.sql.shuffle.partitions`` parts when
+    its checkpoint is first created and keeps that split for life; adaptive
+    execution does not coalesce it. Given ``state_partitions``, the stream runs
+    in a sibling session (same context, its own SQL settings) with that value.
+    """
+    if state_partitions is None:
+        return spark
+    sibling = spark.newSession()
+    sibling.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    return sibling
+
+
 def landed_lines(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
     """A stream of raw lines from Parquet files in ``landing``, oldest file first."""
     return (spark.readStream.schema(RAW_LINES)

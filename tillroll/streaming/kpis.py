@@ -3,9 +3,9 @@
 Distinct counts cannot be kept by a streaming aggregate, so each batch of
 new lines (line_ids de-duplicated in the state store) records the customers
 and invoices it sees for the first time, checked against those recorded by
-earlier batches. Every record is written to a folder keyed by batch id and
-overwritten on replay, so a restart never double counts. The figures are
-the sums over all recorded batches.
+earlier batches, together with its revenue. Every record is written to a
+folder keyed by batch id and overwritten on replay, so a restart never double
+counts. The figures are the sums over all recorded batches.
 """
 
 from __future__ import annotations
@@ -18,50 +18,45 @@ from tillroll.functions.money import ratio_half_up, to_money
 from tillroll.streaming.sources import landed_lines, new_clean_lines, stream_session
 
 
-def _earlier(spark: SparkSession, path: str, batch_id: int, column: str) -> DataFrame | None:
+def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     try:
         history = spark.read.parquet(path)
     except Exception:
         return None
-    return history.where(F.col("batch_id") < batch_id).select(column)
-
-
-def _first_seen(batch: DataFrame, root: str, name: str, column: str, batch_id: int) -> None:
-    spark = batch.sparkSession
-    path = f"{root}/{name}"
-    seen = batch.where(F.col(column).isNotNull()).select(column).distinct()
-    earlier = _earlier(spark, path, batch_id, column)
-    if earlier is not None:
-        seen = seen.join(earlier, column, "left_anti")
-    seen.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    return history.where(F.col("batch_id") < batch_id).select("kind", "key")
 
 
 def record_batch(batch: DataFrame, batch_id: int, root: str) -> None:
-    """Record one batch of new lines below ``root``; safe to repeat for the same id."""
+    """Record one batch of new lines below ``root``; safe to repeat for the same id.
+
+    One table per batch holds the customers and invoices seen for the first
+    time (checked against earlier batches) and the batch's revenue; it is
+    written in one job and overwritten on replay.
+    """
     spark = batch.sparkSession
     lines = batch.select("customer_id", "invoice_no",
                          to_money(F.col("total_amount")).alias("amount")).persist()
-    _first_seen(lines, root, "customers", "customer_id", batch_id)
-    _first_seen(lines, root, "orders", "invoice_no", batch_id)
-    (lines.agg(F.sum("amount").cast("decimal(28,2)").alias("revenue"),
-               F.count(F.lit(1)).alias("lines"))
-     .write.mode("overwrite").parquet(f"{root}/revenue/batch_id={batch_id}"))
+    keys = (lines.select(F.lit("customer").alias("kind"), F.col("customer_id").cast("string").alias("key"))
+            .unionByName(lines.select(F.lit("order").alias("kind"), F.col("invoice_no").alias("key")))
+            .where(F.col("key").isNotNull()).distinct())
+    earlier = _earlier(spark, f"{root}/seen", batch_id)
+    if earlier is not None:
+        keys = keys.join(earlier, ["kind", "key"], "left_anti")
+    revenue = lines.agg(F.lit("revenue").alias("kind"), F.lit(None).cast("string").alias("key"),
+                        F.sum("amount").cast("decimal(28,2)").alias("amount"))
+    record = keys.withColumn("amount", F.lit(None).cast("decimal(28,2)")).unionByName(revenue)
+    record.write.mode("overwrite").parquet(f"{root}/seen/batch_id={batch_id}")
     lines.unpersist()
     kpi_figures(spark, root).write.mode("overwrite").parquet(f"{root}/figures")
 
 
 def kpi_figures(spark: SparkSession, root: str) -> DataFrame:
     """Current figures from all recorded batches, gathered in one job."""
-    money = "decimal(38,2)"
-    parts = (spark.read.parquet(f"{root}/revenue")
-             .agg(F.lit("revenue").alias("k"), F.sum("revenue").cast(money).alias("v"))
-             .unionByName(spark.read.parquet(f"{root}/customers")
-                          .agg(F.lit("customers").alias("k"), F.count(F.lit(1)).cast(money).alias("v")))
-             .unionByName(spark.read.parquet(f"{root}/orders")
-                          .agg(F.lit("orders").alias("k"), F.count(F.lit(1)).cast(money).alias("v"))))
-    got = {r["k"]: r["v"] for r in parts.collect()}
-    orders = int(got["orders"])
-    row = spark.createDataFrame([(got["revenue"], int(got["customers"]), orders)],
+    seen = spark.read.parquet(f"{root}/seen")
+    got = seen.agg(F.sum("amount").cast("decimal(28,2)").alias("revenue"),
+                   F.count_if(F.col("kind") == "customer").alias("customers"),
+                   F.count_if(F.col("kind") == "order").alias("orders")).first()
+    row = spark.createDataFrame([(got["revenue"], got["customers"], got["orders"])],
                                 "revenue decimal(28,2), customers bigint, orders bigint")
     return row.select("revenue", "customers", "orders",
                       ratio_half_up(F.col("revenue"), F.col("orders")).alias("average_basket"))

@@ -177,14 +177,20 @@ def customer_rfm(raw: DataFrame) -> DataFrame:
 
 
 def customer_cohorts(raw: DataFrame) -> DataFrame:
-    """Active customers per first-purchase month cohort and months since."""
+    """Active customers per first-purchase month cohort and months since.
+
+    Each customer's active months are gathered as a set (at most one entry per
+    month of the sales period, built map-side, so a busy customer costs no
+    more than a quiet one); the smallest is the cohort. Two shuffles: by
+    customer, then by (cohort, offset).
+    """
     month = F.trunc(F.to_date("invoice_datetime"), "MM")
-    active = (raw.where(is_clean(raw) & F.col("invoice_datetime").isNotNull())
-              .select("customer_id", month.alias("active_month")).distinct())
-    cohort = F.min("active_month").over(Window.partitionBy("customer_id"))
-    with_cohort = active.withColumn("cohort_month", cohort)
+    per_customer = (raw.where(is_clean(raw) & F.col("invoice_datetime").isNotNull())
+                    .groupBy("customer_id").agg(F.collect_set(month).alias("months")))
+    active = per_customer.select(F.array_min("months").alias("cohort_month"),
+                                 F.explode("months").alias("active_month"))
     offset = F.months_between("active_month", "cohort_month").cast("int")
-    return (with_cohort.groupBy("cohort_month", offset.alias("month_offset"))
+    return (active.groupBy("cohort_month", offset.alias("month_offset"))
             .agg(F.count(F.lit(1)).alias("customers")))
 
 

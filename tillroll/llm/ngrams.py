@@ -17,7 +17,6 @@ A null text is empty and consists of the end token. Rows that repeat an id are s
 from __future__ import annotations
 
 import math
-import os
 import tempfile
 from collections.abc import Iterator
 
@@ -82,16 +81,14 @@ def _mapped(parts: list[bytes], kind: str) -> np.ndarray:
         return np.memmap(file, kind, "r") if file.tell() else np.empty(0, kind)
 
 
-def _rows(name: str) -> list[dict]:
-    folder = SparkFiles.get(name)
-    files = [os.path.join(folder, f) for f in sorted(os.listdir(folder)) if f.endswith(".parquet")]
-    return sorted((r for f in files for r in pq.ParquetFile(f).read().to_pylist()), key=lambda r: r["part"])
+def _rows(files: tuple[str, ...]) -> list[dict]:
+    return sorted((r for f in files for r in pq.ParquetFile(SparkFiles.get(f)).read().to_pylist()), key=lambda r: r["part"])
 
 
-_loaded: dict[str, object] = {}
+_loaded: dict[tuple[str, ...], object] = {}
 
 
-def _once(name: str, load):
+def _once(name: tuple[str, ...], load):
     """``load(name)``, kept for the worker's next task."""
     if name not in _loaded:
         while len(_loaded) > 1:
@@ -103,8 +100,8 @@ def _once(name: str, load):
 class Words:
     """First level: hash, count and probability code of each stored word; a word's id is its place."""
 
-    def __init__(self, name: str):
-        rows = _rows(name)
+    def __init__(self, files: tuple[str, ...]):
+        rows = _rows(files)
         self.hashes, self.counts, self.codes = (_mapped([r[k] for r in rows], t) for k, t in (
             ("words", "<u8"), ("counts", "<u4"), ("codes", "<u2")))
 
@@ -120,9 +117,9 @@ class Words:
 class Pairs:
     """Second level, in parts by ranges of contexts."""
 
-    def __init__(self, name: str):
+    def __init__(self, files: tuple[str, ...]):
         self.parts = [(r["first"], Monotone(_mapped([r["low"]], "u1"), _mapped([r["high"]], "<u8")),
-                       *[_mapped([r[k]], t) for k, t in (("next", "<u4"), ("codes", "<u2"), ("rest", "<u2"))]) for r in _rows(name)]
+                       *[_mapped([r[k]], t) for k, t in (("next", "<u4"), ("codes", "<u2"), ("rest", "<u2"))]) for r in _rows(files)]
 
     def find(self, context: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """log10 probability of each word after its context, nan if not stored, and of the context's rest."""
@@ -232,14 +229,15 @@ def _count_words(docs: DataFrame, bits: int, kind: str) -> DataFrame:
         count, f"part int, sums array<struct<doc: {kind}, {fields}>>, words binary, counts binary, stats array<bigint>"), "lm-words")
 
 
-def _shipped(df: DataFrame, label: str) -> str:
-    """Write a table and have its files sent to all executors; returns the folder's name there."""
-    path = saved(df, label).inputFiles()[0].rpartition("/")[0]
-    df.sparkSession.sparkContext.addFile(path, recursive=True)
-    return path.rpartition("/")[2]
+def _shipped(df: DataFrame, label: str) -> tuple[str, ...]:
+    """Write a table and have its files sent to all executors; returns their names there."""
+    files = saved(df, label).inputFiles()
+    for file in files:
+        df.sparkSession.sparkContext.addFile(file)
+    return tuple(file.rpartition("/")[2] for file in files)
 
 
-def _count_pairs(docs: DataFrame, words: str, parts: int) -> DataFrame:
+def _count_pairs(docs: DataFrame, words: tuple[str, ...], parts: int) -> DataFrame:
     """Second level: the followers of each word that occur after it twice or more."""
     def send(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _once(words, Words)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.text import ascii_lower, read, saved
 
 ORDER = 4
-SAMPLE = 20_000
+SAMPLE = 4_000
 SMOOTHING = 2.0
 CHARACTERS = 256
 

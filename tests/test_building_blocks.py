@@ -66,14 +66,15 @@ def test_ratio_half_up_is_exact(spark):
         assert row.r == want, (row.n, row.d, row.r, want)
 
 
-def test_key_ids_distributed_path_matches_the_window(spark):
+def test_key_ids_match_one_ordered_window(spark):
     from tillroll.functions.ids import key_ids
     rng = random.Random(5)
     words = {"".join(rng.choice("abcAB xyzé") for _ in range(rng.randint(0, 6))) for _ in range(3000)}
     rows = [(w, rng.choice(["p", "q", None])) for w in words]
     df = spark.createDataFrame(rows, "code string, variant string").distinct().repartition(6)
-    small = key_ids(df, ["code", "variant"], "id")
-    large = key_ids(df, ["code", "variant"], "id", max_window_rows=0)
+    order = Window.orderBy(F.col("code").asc_nulls_first(), F.col("variant").asc_nulls_first())
+    small = df.withColumn("id", F.row_number().over(order).cast("long"))
+    large = key_ids(df, ["code", "variant"], "id")
     assert sorted(small.collect()) == sorted(large.select(*small.columns).collect())
     assert sorted(r.id for r in large.collect()) == list(range(1, df.count() + 1))
 

@@ -192,7 +192,8 @@ def test_fact_increment_recovers_from_a_lost_log_write(spark, raw, clean, scratc
     assert sorted(r.order_line_id for r in first.collect()) == list(range(1, 9))
     again = increments.append_fact_increment(raw, fact_path, f"{scratch_dir}/log", countries, key_map)
     assert again.count() == 0
-    # A run whose log write was lost: the fact holds the rows, the (new) log knows nothing.
+    # A run whose log write was lost gives the same lines the same ids again.
     lost = increments.append_fact_increment(raw, fact_path, f"{scratch_dir}/other_log", countries, key_map)
-    assert lost.count() == 0
-    assert spark.read.parquet(fact_path).count() == 8
+    assert sorted(lost.collect()) == sorted(first.collect())
+    assert increments.read_fact(spark, fact_path, f"{scratch_dir}/log").count() == 8
+    assert increments.read_fact(spark, fact_path, f"{scratch_dir}/other_log").count() == 8

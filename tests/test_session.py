@@ -1,7 +1,5 @@
 """The shared working folder comes from the session's setting; each run gets its own folder."""
 
-import os
-
 from tillroll.session import run_dir, shared_dir
 
 
@@ -14,5 +12,6 @@ def test_shared_folder_is_read_from_the_session(spark):
 def test_each_run_gets_a_new_folder(spark):
     first, second = run_dir(spark, "job"), run_dir(spark, "job")
     assert first != second
-    assert os.path.isdir(first) and os.path.isdir(second)
-    assert first.startswith(shared_dir(spark).replace("file:", "", 1).rstrip("/"))
+    assert first.startswith(shared_dir(spark).rstrip("/")) and second.startswith(shared_dir(spark).rstrip("/"))
+    spark.range(3).write.parquet(first)
+    assert spark.read.parquet(first).count() == 3

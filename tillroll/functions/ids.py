@@ -104,36 +104,18 @@ def running_totals(df: DataFrame, order_col: str, weight: str, out_col: str,
             .drop(_BUCKET, "_offset", "_run"))
 
 
-# Distinct keys above which text-keyed numbering switches to the distributed method.
-KEY_WINDOW_MAX_ROWS = 5_000_000
-
-
-def key_ids(keys: DataFrame, order_cols: Sequence[str], id_col: str,
-            max_window_rows: int = KEY_WINDOW_MAX_ROWS) -> DataFrame:
+def key_ids(keys: DataFrame, order_cols: Sequence[str], id_col: str) -> DataFrame:
     """Number the distinct rows of a dimension 1..N in ascending binary order of text keys.
 
-    Dimensions keyed by text (countries, stock codes, product descriptions)
-    follow the catalogue, not the sales volume, and are numbered with one
-    ordered window when they have at most ``max_window_rows`` rows. Larger ones
-    are range-partitioned and sorted on the keys and checkpointed again, which fixes
-    every row's partition and position; a row's id is its position in its
-    partition plus the sizes of all earlier partitions.
+    Rows are split into ranges of the keys and saved with their range number. A row's id is its
+    position in its range plus the sizes of all earlier ranges.
     """
     from tillroll.functions.joins import materialize
     ordering = [F.col(c).asc_nulls_first() for c in order_cols]
-    # The keys are an aggregate over the lines: checkpoint them once, then size and number them.
-    keys = materialize(keys)
-    if keys.limit(max_window_rows + 1).count() <= max_window_rows:
-        return keys.withColumn(id_col, F.row_number().over(Window.orderBy(*ordering)).cast("long"))
-    spark = keys.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    placed = materialize(keys.repartitionByRange(tasks, *ordering).sortWithinPartitions(*ordering))
-    indexed = placed.select("*", F.spark_partition_id().alias("_part"),
-                            F.monotonically_increasing_id().alias("_mid"))
-    local = F.col("_mid") - F.shiftleft(F.col("_part").cast("long"), 33)
-    sizes = indexed.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
-    w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", F.coalesce(F.sum("_rows").over(w), F.lit(0)).alias("_offset"))
-    return (indexed.join(F.broadcast(offsets), "_part")
-            .withColumn(id_col, (F.col("_offset") + local + 1).cast("long"))
-            .drop("_part", "_mid", "_offset"))
+    tasks = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = materialize(keys.repartitionByRange(tasks, *ordering).withColumn(_BUCKET, F.spark_partition_id()))
+    offsets = _range_offsets(placed.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("_rows")), "_rows")
+    place = F.row_number().over(Window.partitionBy(_BUCKET).orderBy(*ordering))
+    return (placed.withColumn("_rn", place).join(F.broadcast(offsets), _BUCKET)
+            .withColumn(id_col, (F.col("_offset") + F.col("_rn")).cast("long"))
+            .drop(_BUCKET, "_offset", "_rn"))

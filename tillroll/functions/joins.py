@@ -1,33 +1,26 @@
-"""Joins to dimension-sized tables, broadcast only behind a size check."""
+"""Joins to dimension tables, and tables kept between steps."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Rows above which a dimension is joined by shuffle instead of broadcast.
-BROADCAST_MAX_ROWS = 2_000_000
+from tillroll.session import run_dir
 
 
-def join_dimension(facts: DataFrame, dim: DataFrame, on, how: str = "left",
-                   max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join ``facts`` to ``dim``, broadcasting ``dim`` only if it has at most ``max_rows`` rows.
+def join_dimension(facts: DataFrame, dim: DataFrame, on, how: str = "left") -> DataFrame:
+    """Join ``facts`` to ``dim``, saved first so that Spark picks the join by its size in bytes.
 
-    Counting runs a job over ``dim``; callers pass a materialised dimension so
-    that this is cheap. Beyond the limit the join is left to Spark's shuffle
-    join, where adaptive execution splits skewed partitions of ``facts``.
+    Reading a saved table also lets adaptive execution split the partition of a busy key.
     """
-    rows = dim.limit(max_rows + 1).count()
-    side = F.broadcast(dim) if rows <= max_rows else dim
-    return facts.join(side, on, how)
+    return facts.join(materialize(dim), on, how)
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage of a small intermediate table with a reliable checkpoint.
+    """Save a table that several steps read, and read it back.
 
-    The checkpoint lives in the shared folder named by ``spark.checkpoint.dir``
-    and survives the loss of an executor.
+    It lies in the shared folder named by ``spark.checkpoint.dir``, so it survives the loss of an
+    executor, and later steps read only the columns and rows they need.
     """
-    from tillroll.session import shared_dir
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = run_dir(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

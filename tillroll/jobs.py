@@ -31,7 +31,7 @@ def _narrow(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
 
 
 def _bronze(spark: SparkSession, folder: str) -> DataFrame:
-    """Cleaned lines checkpointed once, for jobs that read them several times."""
+    """Cleaned lines saved once, for jobs that read them several times."""
     return materialize(_clean(spark, folder))
 
 
@@ -354,7 +354,26 @@ def load_warehouse_full_refresh(spark, folder):
 
 def monthly_sales_forecast(spark, folder):
     from tillroll.operators.forecast import monthly_sales_forecast as forecast
-    return forecast(reports.monthly_sales(_raw(spark, folder)))
+    return forecast(reports.monthly_sales(_raw(spark, folder)), 6, *_sales_days(spark, folder))
+
+
+def _sales_days(spark, folder):
+    """First and last calendar day with a cleaned line; both None without any."""
+    day = F.to_date("invoice_datetime")
+    return _raw(spark, folder).where(cleaning.is_clean(_raw(spark, folder))).agg(F.min(day), F.max(day)).first()
+
+
+def dim_date(spark, folder):
+    """Calendar of all days from the first to the last with sales."""
+    first, last = _sales_days(spark, folder)
+    return dimensions.dim_date(spark, str(first), str(last)) if first else dimensions.dim_date(spark).limit(0)
+
+
+def warehouse_reset(spark, folder):
+    """Fill a warehouse, then drop its tables and create them again, empty."""
+    root = run_dir(spark, "warehouse")
+    warehouse.write_warehouse(warehouse.build_warehouse(_bronze(spark, folder)), root)
+    return warehouse.reset_report(spark, root)
 
 
 # Approximate answers ----------------------------------------------------------

@@ -3,33 +3,48 @@
 The model is fitted with Spark aggregates over the monthly revenue series:
 a least-squares line over the month index (``regr_slope``/``regr_intercept``)
 and, per calendar month, the mean ratio of actual revenue to that line.
-Months at either end of the series that look incomplete (under half the
-median month) are left out of the fit. The forecast covers the ``horizon``
+Every month counts; the first and the last are scaled up by the days they
+cover, where those are given. The forecast covers the ``horizon``
 months after the last month with sales.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.joins import materialize
+
+
+def _whole_month(first_day: dt.date | None, last_day: dt.date | None) -> Column:
+    """Factor that scales a month's revenue from the days between the two dates to all its days."""
+    month = F.make_date("year", "month", F.lit(1))
+    end = F.last_day(month)
+    start = F.greatest(month, F.lit(first_day).cast("date"))
+    days = F.date_diff(F.least(end, F.lit(last_day).cast("date")), start) + 1
+    return F.dayofmonth(end) / F.greatest(days, F.lit(1))
+
+
+def monthly_sales_forecast(monthly: DataFrame, horizon: int = 6, first_day: dt.date | None = None,
+                           last_day: dt.date | None = None) -> DataFrame:
+    """Forecast revenue for the ``horizon`` months after ``monthly`` (year, month, revenue).
 
-def monthly_sales_forecast(monthly: DataFrame, horizon: int = 6) -> DataFrame:
-    """Forecast revenue for the ``horizon`` months after ``monthly`` (year, month, revenue)."""
+    ``first_day`` and ``last_day`` bound the days whose sales ``monthly`` holds.
+    """
     spark = monthly.sparkSession
-    series = monthly.select(
+    full = materialize(monthly.select(
         (F.col("year") * 12 + F.col("month") - 1).alias("t"), "month",
-        F.col("revenue").cast("double").alias("revenue"))
-    bounds = series.agg(F.min("t").alias("first"), F.max("t").alias("last"),
-                        F.median("revenue").alias("median")).first()
+        (F.col("revenue").cast("double") * _whole_month(first_day, last_day)).alias("revenue")))
+    bounds = full.agg(F.max("t").alias("last"), F.avg("revenue").alias("mean")).first()
     if bounds["last"] is None:
         return spark.createDataFrame([], "year int, month int, forecast_revenue decimal(28,2), "
                                          "trend double, seasonal_factor double")
-    full = series.where(F.col("revenue") >= F.lit(bounds["median"]) * 0.5)
     fit = full.agg(F.regr_slope("revenue", "t").alias("slope"),
                    F.regr_intercept("revenue", "t").alias("intercept")).first()
     slope = fit["slope"] or 0.0
-    intercept = fit["intercept"] if fit["intercept"] is not None else bounds["median"]
+    intercept = fit["intercept"] if fit["intercept"] is not None else bounds["mean"]
     trend = F.lit(intercept) + F.lit(slope) * F.col("t")
     seasonal = (full.withColumn("ratio", F.col("revenue") / trend)
                 .groupBy("month").agg(F.avg("ratio").alias("seasonal_factor")))

@@ -111,13 +111,10 @@ def profile_anomalies(raw: DataFrame) -> DataFrame:
 def preview_head(raw: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` lines in file order (smallest line_id); a re-sent line once.
 
-    The first ``4n`` rows by line_id hold the ``n`` smallest lines unless copies
-    crowd them out; only then is the whole table de-duplicated.
+    The ``n`` smallest ids are found first; only their rows are read in full.
     """
-    candidates = distinct_lines(raw.orderBy("line_id").limit(n * 4))
-    if candidates.count() >= n:
-        return candidates.orderBy("line_id").limit(n)
-    return distinct_lines(raw).orderBy("line_id").limit(n)
+    ids = raw.select("line_id").distinct().orderBy("line_id").limit(n)
+    return distinct_lines(raw.join(F.broadcast(ids), "line_id", "left_semi")).orderBy("line_id")
 
 
 def cleaning_summary(raw: DataFrame) -> DataFrame:

@@ -11,11 +11,8 @@ from tillroll.functions.joins import join_dimension
 def star_view(tables: dict[str, DataFrame]) -> DataFrame:
     """Inner-join the fact to its four dimensions; rows missing any key are left out.
 
-    The calendar, country and product dimensions follow the catalogue and are
-    broadcast behind a row-count check. The customer dimension grows with the
-    sales: counting it first would compute it twice, so its join is left to
-    adaptive execution, which broadcasts it only if its shuffled size turns out
-    small and otherwise splits the skewed partitions of busy customers.
+    Each dimension is saved first. Spark then broadcasts the small ones, and adaptive execution
+    splits the partition of a busy customer.
     """
     fact = tables["fact_orders"]
     dates = tables["dim_date"].select("date_id", "full_date")
@@ -25,6 +22,6 @@ def star_view(tables: dict[str, DataFrame]) -> DataFrame:
     joined = join_dimension(fact, dates, "date_id", "inner")
     joined = join_dimension(joined, products, "product_id", "inner")
     joined = join_dimension(joined, countries, "country_id", "inner")
-    joined = joined.join(customers, "customer_id", "inner")
+    joined = join_dimension(joined, customers, "customer_id", "inner")
     return joined.select("order_line_id", "invoice_no", "full_date", "customer_id", "customer_country",
                          "stock_code", "description", "country_name", "quantity", "total_amount")

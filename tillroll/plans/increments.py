@@ -10,6 +10,7 @@ merge without rereading earlier lines.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,53 +18,42 @@ from pyspark.sql import functions as F
 from tillroll.operators.cleaning import clean_transactions
 from tillroll.operators.dimensions import customer_state, dim_from_customer_state, merge_customer_state
 from tillroll.operators.facts import fact_orders
+from tillroll.session import read_if_there
 
 log = logging.getLogger(__name__)
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
+def read_fact(spark: SparkSession, fact_path: str, log_path: str) -> DataFrame:
+    """The fact rows of all finished loads; what a stopped load left behind is not read."""
+    loads = spark.read.parquet(log_path).select("load").distinct()
+    return spark.read.parquet(fact_path).join(loads, "load", "left_semi").drop("load")
 
 
 def append_fact_increment(raw: DataFrame, fact_path: str, log_path: str,
                           countries: DataFrame, key_map: DataFrame) -> DataFrame:
     """Append cleaned lines of files not yet in the load log to the fact at ``fact_path``.
 
-    New lines are numbered after the fact's largest order_line_id in ascending
-    line_id order. The fact is appended first and the log second, recording the
-    files and the largest id written. Copies of a line agree in every column,
-    source file included, so a logged file never needs checking again; only
-    fact rows above the last logged id can belong to a run stopped before its
-    log write, and only those are read (older files are skipped by their
-    Parquet statistics) to keep such lines from loading twice. Returns the
-    (line_id, order_line_id) pairs appended by this run.
+    Each load writes a folder of its own, numbered from the largest order_line_id in the log, and
+    counts once the log names it. If a run stops before that, the next one loads the same lines
+    under the same ids into a new folder. Copies of a line agree in every column, source file
+    included, so a logged file never needs checking again. Returns the (line_id, order_line_id)
+    pairs appended by this run.
     """
     spark = raw.sparkSession
-    log_table = _read_or_none(spark, log_path)
-    pending = raw
-    logged_max = 0
-    if log_table is not None:
-        pending = raw.join(F.broadcast(log_table.select("source_file").distinct()), "source_file", "left_anti")
-        logged_max = int(log_table.agg(F.max("max_order_line_id")).first()[0] or 0)
-    files = [r["source_file"] for r in pending.select("source_file").distinct().collect()]
-    candidates = clean_transactions(pending)
-    start = logged_max + 1
-    fact = _read_or_none(spark, fact_path)
-    if fact is not None:
-        unlogged = fact.where(F.col("order_line_id") > logged_max).select("line_id", "order_line_id")
-        candidates = candidates.join(unlogged.select("line_id"), "line_id", "left_anti")
-        start = max(start, int(unlogged.agg(F.max("order_line_id")).first()[0] or 0) + 1)
-    rows = fact_orders(candidates, countries, key_map, start, extra=("line_id",))
-    rows.write.mode("append").parquet(fact_path)
-    written = spark.read.parquet(fact_path).where(F.col("order_line_id") >= start)
+    logged = read_if_there(spark, log_path)
+    pending, start = raw, 1
+    if logged is not None:
+        pending = raw.join(logged.select("source_file").distinct(), "source_file", "left_anti")
+        start += int(logged.agg(F.max("max_order_line_id")).first()[0] or 0)
+    load = f"load-{uuid.uuid4().hex}"
+    folder = f"{fact_path}/load={load}"
+    fact_orders(clean_transactions(pending), countries, key_map, start, extra=("line_id",)).write.parquet(folder)
+    written = spark.read.parquet(folder)
     top = int(written.agg(F.max("order_line_id")).first()[0] or (start - 1))
-    if files:
-        (spark.createDataFrame([(f, top) for f in files], "source_file string, max_order_line_id long")
-         .write.mode("append").parquet(log_path))
-    log.info("appended files %s up to id %d", files, top)
+    (pending.select("source_file").distinct()
+     .select("source_file", F.lit(top).cast("long").alias("max_order_line_id"), F.lit(load).alias("load"))
+     .write.mode("append").parquet(log_path))
+    log.info("appended fact rows %d to %d", start, top)
     return written.select("line_id", "order_line_id")
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.ids import dense_ids
 from tillroll.functions.joins import join_dimension
+from tillroll.session import read_if_there
 from tillroll.operators.facts import FACT_COLUMNS, shape_fact
 
 log = logging.getLogger(__name__)
@@ -78,9 +79,8 @@ def load_fact_from_staging(staging: DataFrame, products: DataFrame, countries: D
 
 
 def _existing_max(spark, fact_path: str) -> int:
-    try:
-        current = spark.read.parquet(fact_path)
-    except Exception:
+    current = read_if_there(spark, fact_path)
+    if current is None:
         return 0
     top = current.agg(F.max("order_line_id")).first()[0]
     return int(top or 0)

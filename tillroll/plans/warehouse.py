@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampType
 
 from tillroll.functions.joins import materialize
+from tillroll.session import read_if_there
 from tillroll.operators.checks import data_quality_report
 from tillroll.operators.dimensions import (dim_country, dim_customer, dim_date, dim_product,
                                            product_key_map)
@@ -37,13 +38,24 @@ def reset_warehouse(spark: SparkSession, root: str) -> None:
         spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{root.rstrip('/')}/{name}")
 
 
+def reset_report(spark: SparkSession, root: str) -> DataFrame:
+    """Reset the warehouse below ``root``: each table's rows before and after, and its declared columns."""
+    def rows(name: str) -> int:
+        table = read_if_there(spark, f"{root}/{name}")
+        return table.count() if table is not None else 0
+
+    before = {name: rows(name) for name in TABLES}
+    reset_warehouse(spark, root)
+    made = [(name, before[name], rows(name),
+             [f"{c} {kind.upper()}" for c, kind in spark.read.parquet(f"{root}/{name}").dtypes]) for name in TABLES]
+    return spark.createDataFrame(made, "table_name string, rows_before long, rows_after long, declared_columns array<string>")
+
+
 def build_warehouse(clean: DataFrame, start: str = CALENDAR_START,
                     end: str = CALENDAR_END) -> dict[str, DataFrame]:
     """The four dimensions and the fact from cleaned lines.
 
-    Country and product dimensions are small (their keys are checkpointed while
-    they are numbered), feed the fact's key lookups, and are broadcast behind a
-    row-count check.
+    Country and product dimensions are saved while they are numbered and feed the fact's key lookups.
     """
     spark = clean.sparkSession
     countries = dim_country(clean)

@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app: str = "tillroll", master: str | None = None,
@@ -61,6 +62,16 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
+def read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if there is none; any other failure is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def run_dir(spark: SparkSession, label: str) -> str:
     """A new, unique path below the shared folder for one run of a job; writing creates it."""
     base = shared_dir(spark)

@@ -28,10 +28,12 @@ REASONS = ["cells", "quantity", "invoice_date", "price", "customer_id"]
 
 _WHOLE = r"^[+-]?[0-9]+(\.0*)?$"
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-_DATETIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+_DATETIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-5][0-9])$"
 _SERIAL = r"^([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 # Day zero of spreadsheet serial dates.
 _SERIAL_EPOCH = "1899-12-30 00:00:00"
+# The day after 9999-12-31, the last one that a time can name.
+_SERIAL_END = 2_958_466
 
 
 def whole_number(text: Column, dtype: str) -> Column:
@@ -65,7 +67,7 @@ def workbook_datetime(text: Column) -> Column:
     t = F.trim(text)
     stamped = text_datetime(t)
     days = t.try_cast("decimal(30,12)")
-    seconds = F.round(days * F.lit(86400), 0).try_cast("long")
+    seconds = F.round(F.when(days < _SERIAL_END, days) * F.lit(86400), 0).try_cast("long")
     serial = F.timestamp_add("SECOND", seconds, F.lit(_SERIAL_EPOCH).cast("timestamp_ntz"))
     return (F.when(t.rlike(_DATETIME), stamped)
             .when(t.rlike(_SERIAL), serial))
@@ -81,7 +83,7 @@ def parse_sheet_rows(rows: DataFrame, sheet_index: int = 0) -> DataFrame:
 
     def cell(field: str) -> Column:
         pos = F.array_position("_header", HEADER_FIELDS[field])
-        return F.nullif(F.try_element_at("cells", pos.cast("int")), F.lit(""))
+        return F.nullif(F.try_element_at("cells", F.nullif(pos.cast("int"), F.lit(0))), F.lit(""))
 
     typed = joined.select(
         "source_file", "row_no", "cells",

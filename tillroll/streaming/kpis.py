@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.money import ratio_half_up, to_money
+from tillroll.session import read_if_there
 from tillroll.streaming.sources import landed_lines, new_clean_lines, stream_session
 
 
 def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    try:
-        history = spark.read.parquet(path)
-    except Exception:
+    history = read_if_there(spark, path)
+    if history is None:
         return None
     return history.where(F.col("batch_id") < batch_id).select("kind", "key")
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.hashing import covered, part_hashes, run_hashes, word_bounds
-from tillroll.llm.text import read, saved
+from tillroll.llm.text import read
 
 WINDOW = 35
 BLOCK = 18
@@ -138,41 +138,42 @@ def _messages(docs: DataFrame, kind: str, choose, every: int, bits: int, whole:
 
 
 def repeated_runs(docs: DataFrame, window: int = WINDOW, block: int = BLOCK) -> DataFrame:
-    """(doc, at): places of the runs of ``window`` words that also start elsewhere. ``docs`` has doc and text.
+    """(doc, at): places of the runs of ``window`` words that also start elsewhere.
 
-    ``block`` may be at most half of ``window`` plus one.
+    ``docs`` has doc and text as binary. ``block`` may be at most half of ``window`` plus one. The
+    hits are joined to all documents, so that the texts a caller joins to the result by the same
+    key move only once.
     """
     kind = docs.schema["doc"].dataType.simpleString()
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     bits = max(6, math.ceil(math.log2(size / PART_BYTES)) if size > PART_BYTES else 0)
-    binary = docs.withColumn("text", F.col("text").cast("binary"))
 
     def rolling(text):
         hashes = run_hashes(_word_hashes(text), block)
         return hashes, np.arange(len(hashes))
 
     def around(text, hits):
-        words = _word_hashes(text)
+        words = _word_hashes(text if hits else None)
         n = len(words) - window + 1
         if n <= 0:
             return np.empty(0, np.uint64), np.empty(0, np.int64)
         marked = np.zeros(len(words), bool)
-        for h in hits:
+        for h in hits or []:
             marked[np.frombuffer(h, "<u4")] = True
         near = np.flatnonzero(covered(np.flatnonzero(marked[::-1]), window - block + 1, len(words))[::-1][:n])
         return run_hashes(words, window)[near], near
 
-    hits = _answers(_messages(binary, kind, rolling, block, bits, False), kind, block, False)
+    hits = _answers(_messages(docs, kind, rolling, block, bits, False), kind, block, False)
     hits = hits.groupBy("doc").agg(F.collect_list("at").alias("hits"))
-    near = binary.join(hits, "doc").select("doc", "text", "hits")
+    near = docs.join(hits, "doc", "left").select("doc", "text", "hits")
     return _answers(_messages(near, kind, around, 1, bits, True), kind, 1, True)
 
 
 def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW) -> DataFrame:
     """(doc, n_words, n_removed, kept) of every row; kept holds the words that stay, joined by spaces."""
-    docs = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text"))
+    docs = docs.select(F.col(doc_id).alias("doc"), F.col(text).cast("binary").alias("text"))
     kind = docs.schema["doc"].dataType.simpleString()
-    found = saved(repeated_runs(docs, window), "passages").groupBy("doc").agg(F.collect_list("at").alias("runs"))
+    found = repeated_runs(docs, window).groupBy("doc").agg(F.collect_list("at").alias("runs"))
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:

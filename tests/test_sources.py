@@ -61,6 +61,7 @@ def test_clean_csv_round_trip_keeps_every_value(spark, scratch_dir):
         (2, "2", "B", "  doubled  spaces  ", 2, "2010-01-01 00:01:00", 0.004, 2, "Spain "),
         (3, "3", "C", "CAFÉ NOËL ÜBER", 3, "2010-01-01 00:02:00", 1.375, 3, "Österreich"),
         (4, "4", "D", None, 4, "2010-01-01 00:03:00", 2.0, 4, None),
+        (5, "5", "E", "", 5, "2010-01-01 00:04:00", 2.0, 5, "two\nlines\r\nand \"more\""),
     ]
     clean = cleaning.clean_transactions(golden_lines(spark, rows=odd))
     path = f"{scratch_dir}/csv"

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.joins import materialize
-from tillroll.operators import audits, checks, cleaning, dimensions, facts, profiling, reports
+from tillroll.operators import audits, baskets, checks, cleaning, dimensions, facts, profiling, reports
 from tillroll.plans import lake as lake_plan
-from tillroll.plans import layout, staging, warehouse
+from tillroll.plans import layout, quarantine, staging, warehouse
 from tillroll.session import run_dir
 from tillroll.sources import lake
 
@@ -261,6 +261,14 @@ def customer_cohorts(spark, folder):
     return reports.customer_cohorts(_raw(spark, folder))
 
 
+def match_returns_to_sales(spark, folder):
+    return baskets.match_returns_to_sales(_raw(spark, folder))
+
+
+def products_bought_together(spark, folder):
+    return baskets.products_bought_together(_raw(spark, folder))
+
+
 # Audits ---------------------------------------------------------------------
 
 def resent_rows_report(spark, folder):
@@ -295,6 +303,10 @@ def clean_to_bronze(spark, folder):
     return bronze
 
 
+def bronze_to_silver(spark, folder):
+    return lake_plan.bronze_to_silver(_clean(spark, folder), f"{run_dir(spark, 'lake')}/silver")
+
+
 def stage_bronze_to_sql(spark, folder):
     root = run_dir(spark, "lake")
     bronze, _ = lake_plan.clean_to_bronze(_raw(spark, folder), f"{root}/bronze")
@@ -352,6 +364,11 @@ def load_warehouse_full_refresh(spark, folder):
     return report
 
 
+def load_warehouse_with_quarantine(spark, folder):
+    lines, _ = quarantine.load_warehouse_with_quarantine(_raw(spark, folder), run_dir(spark, "warehouse"))
+    return lines
+
+
 def monthly_sales_forecast(spark, folder):
     from tillroll.operators.forecast import monthly_sales_forecast as forecast
     return forecast(reports.monthly_sales(_raw(spark, folder)), 6, *_sales_days(spark, folder))
@@ -418,12 +435,10 @@ def workbook_quarantine(spark, folder):
 
 
 def export_clean_csv(spark, folder):
-    """Write cleaned lines as CSV (twice, so the second run must replace the first) and read them back."""
+    """Write cleaned lines as CSV and read them back."""
     from tillroll.sources import csv_files
     target = f"{run_dir(spark, 'export')}/clean_csv"
-    clean = _clean(spark, folder)
-    csv_files.write_clean_csv(clean, target)
-    csv_files.write_clean_csv(clean, target)
+    csv_files.write_clean_csv(_clean(spark, folder), target)
     return csv_files.read_clean_csv(spark, target)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import calendar
 from tillroll.functions.ids import key_ids
+from tillroll.functions.joins import materialize
 from tillroll.functions.money import ratio_half_up, to_money
 from tillroll.schemas import CALENDAR_END, CALENDAR_START, MONEY
 
@@ -83,23 +84,46 @@ def dim_customer(clean: DataFrame) -> DataFrame:
     return dim_from_customer_state(customer_state(clean))
 
 
-def dim_product(clean: DataFrame) -> DataFrame:
-    """Per (stock code, description): unweighted mean price and units sold, ids in key order."""
-    pairs = (clean.where(F.col("stock_code").isNotNull() & F.col("description").isNotNull())
-             .groupBy("stock_code", "description")
-             .agg(F.sum("unit_price").alias("_price_sum"),
-                  F.count(F.lit(1)).alias("_lines"),
-                  F.sum("quantity").cast("long").alias("total_quantity_sold")))
-    numbered = key_ids(pairs, ["stock_code", "description"], "product_id")
-    return numbered.select(
+def product_state(clean: DataFrame) -> DataFrame:
+    """Exact totals of each (stock code, description), to which later lines can be added."""
+    return (clean.where(F.col("stock_code").isNotNull() & F.col("description").isNotNull())
+            .groupBy("stock_code", "description")
+            .agg(F.sum("unit_price").cast(EXACT_REVENUE).alias("price_sum"),
+                 F.count(F.lit(1)).alias("lines"),
+                 F.sum("quantity").cast("long").alias("total_quantity_sold")))
+
+
+def dim_from_product_state(state: DataFrame) -> DataFrame:
+    """The product dimension's columns, the mean price rounded once from the exact total."""
+    return state.select(
         "product_id", "stock_code", "description",
-        ratio_half_up(F.col("_price_sum"), F.col("_lines")).cast(MONEY).alias("avg_price"),
+        ratio_half_up(F.col("price_sum"), F.col("lines")).cast(MONEY).alias("avg_price"),
         "total_quantity_sold")
 
 
+def dim_product(clean: DataFrame) -> DataFrame:
+    """Per (stock code, description): unweighted mean price and units sold, ids in key order."""
+    return dim_from_product_state(key_ids(product_state(clean), ["stock_code", "description"], "product_id"))
+
+
+def merge_numbered(state: DataFrame | None, more: DataFrame, keys: list[str], id_col: str) -> DataFrame:
+    """Add the totals in ``more`` to a numbered ``state``; every id in it stays.
+
+    Keys that are new get the ids after the largest one, in ascending order of the keys.
+    """
+    if state is None:
+        return key_ids(more, keys, id_col)
+    sums = [F.sum(c).cast(more.schema[c].dataType).alias(c) for c in more.columns if c not in keys]
+    both = state.unionByName(more.withColumn(id_col, F.lit(None).cast("long")))
+    merged = materialize(both.groupBy(*keys).agg(F.max(id_col).alias(id_col), *sums))
+    last = merged.agg(F.max(id_col)).first()[0] or 0
+    new = key_ids(merged.where(F.col(id_col).isNull()).drop(id_col), keys, id_col)
+    return merged.where(F.col(id_col).isNotNull()).unionByName(new.withColumn(id_col, F.col(id_col) + F.lit(last)))
+
+
 def product_key_map(dim_prod: DataFrame) -> DataFrame:
     """One product id per stock code: the pair whose description sorts last wins."""
-    return dim_prod.groupBy("stock_code").agg(F.max("product_id").alias("product_id"))
+    return dim_prod.groupBy("stock_code").agg(F.max_by("product_id", "description").alias("product_id"))
 
 
 def dim_date(spark: SparkSession, start: str = CALENDAR_START, end: str = CALENDAR_END) -> DataFrame:

@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import clean_transactions
-from tillroll.operators.dimensions import customer_state, dim_from_customer_state, merge_customer_state
-from tillroll.operators.facts import fact_orders
+from tillroll.operators.dimensions import (customer_state, dim_from_customer_state, merge_customer_state,
+                                           merge_numbered, product_key_map, product_state)
+from tillroll.operators.facts import FACT_COLUMNS, fact_orders
 from tillroll.session import read_if_there
 
 log = logging.getLogger(__name__)
@@ -30,14 +31,14 @@ def read_fact(spark: SparkSession, fact_path: str, log_path: str) -> DataFrame:
 
 
 def append_fact_increment(raw: DataFrame, fact_path: str, log_path: str,
-                          countries: DataFrame, key_map: DataFrame) -> DataFrame:
+                          countries: DataFrame, key_map: DataFrame, load: str | None = None) -> DataFrame:
     """Append cleaned lines of files not yet in the load log to the fact at ``fact_path``.
 
     Each load writes a folder of its own, numbered from the largest order_line_id in the log, and
     counts once the log names it. If a run stops before that, the next one loads the same lines
     under the same ids into a new folder. Copies of a line agree in every column, source file
-    included, so a logged file never needs checking again. Returns the (line_id, order_line_id)
-    pairs appended by this run.
+    included, so a logged file never needs checking again. ``load`` names this run, by default at
+    random. Returns the (line_id, order_line_id) pairs appended by this run.
     """
     spark = raw.sparkSession
     logged = read_if_there(spark, log_path)
@@ -45,7 +46,7 @@ def append_fact_increment(raw: DataFrame, fact_path: str, log_path: str,
     if logged is not None:
         pending = raw.join(logged.select("source_file").distinct(), "source_file", "left_anti")
         start += int(logged.agg(F.max("max_order_line_id")).first()[0] or 0)
-    load = f"load-{uuid.uuid4().hex}"
+    load = load or f"load-{uuid.uuid4().hex}"
     folder = f"{fact_path}/load={load}"
     fact_orders(clean_transactions(pending), countries, key_map, start, extra=("line_id",)).write.parquet(folder)
     written = spark.read.parquet(folder)
@@ -76,3 +77,41 @@ def upsert_dim_customer(existing: DataFrame, state: DataFrame,
     updated = dim_from_customer_state(merged)
     kept = existing.join(affected, "customer_id", "left_anti")
     return kept.unionByName(updated.select(*existing.columns)), new_state
+
+
+def country_state(clean: DataFrame) -> DataFrame:
+    """Line count and exact revenue of each delivery country."""
+    return (clean.where(F.col("country").isNotNull()).groupBy(F.col("country").alias("country_name"))
+            .agg(F.count(F.lit(1)).alias("total_orders"),
+                 F.sum("total_amount").cast("decimal(38,4)").alias("revenue_exact")))
+
+
+def load_warehouse_increment(raw: DataFrame, root: str) -> DataFrame:
+    """Load the files in ``raw`` that the warehouse below ``root`` does not hold yet.
+
+    Dimensions are merged first and keep all their ids, so the fact rows of earlier loads stay
+    right; then the fact rows are appended. Each load writes its own version of the dimensions'
+    exact totals and counts once the load log names it, so a stopped load leaves no trace and is
+    simply run again. The first load builds the warehouse. Returns the appended fact rows.
+    """
+    spark = raw.sparkSession
+    fact_path, log_path = f"{root}/fact_orders", f"{root}/loads"
+    logged = read_if_there(spark, log_path)
+    pending, last, number = raw, None, 0
+    if logged is not None:
+        pending = raw.join(logged.select("source_file").distinct(), "source_file", "left_anti")
+        last, number = logged.agg(F.max("load"), F.count_distinct("load")).first()
+    load = f"{number:08d}-{uuid.uuid4().hex}"
+    clean = clean_transactions(pending)
+
+    def merged(table: str, merge) -> DataFrame:
+        before = spark.read.parquet(f"{root}/{table}/{last}") if last else None
+        merge(before).write.parquet(f"{root}/{table}/{load}")
+        return spark.read.parquet(f"{root}/{table}/{load}")
+
+    products = merged("products", lambda old: merge_numbered(
+        old, product_state(clean), ["stock_code", "description"], "product_id"))
+    countries = merged("countries", lambda old: merge_numbered(old, country_state(clean), ["country_name"], "country_id"))
+    merged("customers", lambda old: customer_state(clean) if old is None else merge_customer_state(old, customer_state(clean)))
+    append_fact_increment(pending, fact_path, log_path, countries, product_key_map(products), load)
+    return spark.read.parquet(f"{fact_path}/load={load}").select(*FACT_COLUMNS)

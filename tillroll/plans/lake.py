@@ -30,3 +30,21 @@ def clean_to_bronze(raw: DataFrame, bronze_path: str) -> tuple[DataFrame, dict]:
     log.info("bronze written to %s: %s", bronze_path, figures)
     spark = raw.sparkSession
     return spark.read.schema(CLEAN_LINES).parquet(bronze_path), figures
+
+
+def bronze_to_silver(bronze: DataFrame, path: str) -> DataFrame:
+    """Write daily sales per product and country to ``path``, replacing earlier content, and read them back.
+
+    Codes that differ in case or outer spaces, and countries that differ in outer spaces, are one.
+    """
+    keys = [F.to_date("invoice_datetime").alias("sale_date"), F.upper(F.trim("stock_code")).alias("stock_code"),
+            F.trim("country").alias("country")]
+    # One row per invoice first, so that counting invoices needs no distinct.
+    invoices = bronze.groupBy(*keys, "invoice_no").agg(
+        F.count("*").alias("lines"), F.sum(F.col("quantity").cast("long")).alias("units"),
+        F.sum(F.round("total_amount", 2)).alias("revenue"))
+    (invoices.groupBy("sale_date", "stock_code", "country")
+     .agg(F.sum("lines").alias("lines"), F.count("invoice_no").alias("orders"), F.sum("units").alias("units"),
+          F.sum("revenue").cast("decimal(28,2)").alias("revenue"))
+     .write.mode("overwrite").parquet(path))
+    return bronze.sparkSession.read.parquet(path)

@@ -52,8 +52,8 @@ def reset_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_warehouse(clean: DataFrame, start: str = CALENDAR_START,
-                    end: str = CALENDAR_END) -> dict[str, DataFrame]:
-    """The four dimensions and the fact from cleaned lines.
+                    end: str = CALENDAR_END, extra=()) -> dict[str, DataFrame]:
+    """The four dimensions and the fact from cleaned lines; ``extra`` names further fact columns.
 
     Country and product dimensions are saved while they are numbered and feed the fact's key lookups.
     """
@@ -65,7 +65,7 @@ def build_warehouse(clean: DataFrame, start: str = CALENDAR_START,
         "dim_customer": dim_customer(clean),
         "dim_product": products,
         "dim_date": dim_date(spark, start, end),
-        "fact_orders": fact_orders(clean, countries, product_key_map(products)),
+        "fact_orders": fact_orders(clean, countries, product_key_map(products), extra=extra),
     }
 
 

@@ -1,7 +1,8 @@
 """Cleaned lines as CSV files: written so that reading back loses nothing.
 
 Fields holding quotes, commas or surrounding spaces are quoted, quotes are
-doubled inside them, and leading and trailing spaces are kept. Reading uses
+doubled inside them, leading and trailing spaces and line breaks are kept, and
+an empty text (``""``) stays apart from a missing one. Reading uses
 a declared all-text schema and casts each column explicitly: ids may be
 written as ``12345`` or ``12345.0``; a value that does not fit its type stops
 the job instead of silently becoming null.
@@ -18,13 +19,17 @@ from tillroll.sources.workbooks import text_datetime
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 _CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8"}
+# Texts may hold line breaks, so a file is read by one task; this keeps each file small.
+ROWS_PER_FILE = 1_000_000
+# What a missing field is read as before it becomes null; an empty text is written as "" and stays.
+_MISSING = "\0missing\0"
 
 
 def write_clean_csv(clean: DataFrame, path: str) -> None:
     """Overwrite the folder ``path`` with headed CSV files of ``clean``."""
     (clean.write.mode("overwrite").options(**_CSV_OPTIONS)
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-     .option("timestampNTZFormat", TIME_FORMAT)
+     .option("timestampNTZFormat", TIME_FORMAT).option("maxRecordsPerFile", ROWS_PER_FILE)
      .csv(path))
 
 
@@ -45,6 +50,7 @@ def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read headed CSV files of cleaned lines with declared types."""
     text_schema = StructType([StructField(f.name, StringType(), True) for f in CLEAN_LINES.fields])
     raw = (spark.read.options(**_CSV_OPTIONS).option("mode", "FAILFAST")
+           .option("multiLine", "true").option("nullValue", _MISSING).option("emptyValue", "")
            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
            .schema(text_schema).csv(path))
     c = F.col

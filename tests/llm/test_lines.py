@@ -1,6 +1,7 @@
 """Repeated and nearly repeated lines against a brute-force edit distance."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,6 +18,12 @@ def distance(a, b):
     return row[-1]
 
 
+def similar(a, b):
+    runs = [{tuple(w[i:i + 4]) for i in range(len(w) - 3)} for w in (re.split(r"\s+", x) for x in (a, b))]
+    edits = distance(a, b)
+    return edits <= 1 or edits <= max(len(a), len(b)) // 10 and bool(runs[0] & runs[1])
+
+
 def edited(rng, line, times):
     for _ in range(times):
         i = rng.randrange(len(line) + 1)
@@ -45,10 +52,28 @@ def test_later_copies_equal_brute_force(spark, max_shared):
     docs += [(30, None), (31, ""), (32, "short\nshort"), (33, " " * 30 + "\n" + " " * 30)]
     found = lines.later_copies(spark.createDataFrame(docs, "doc_id long, text string"), max_shared=max_shared)
     every = [(d, n, x) for d, t in docs for n, x in enumerate((t or "").split("\n")) if len(x) >= 20 and x.strip()]
-    wanted = {(d, n) for d, n, x in every if any((e, m) < (d, n) and distance(x, y) <= 1 for e, m, y in every)}
+    wanted = {(d, n) for d, n, x in every if any((e, m) < (d, n) and similar(x, y) for e, m, y in every)}
     assert {tuple(r) for r in found.collect()} == wanted
 
 
+def test_allowed_edits_grow_with_length(spark):
+    rng = random.Random(9)
+    vocabulary = ["".join(rng.choices("abcdefgh", k=rng.randrange(2, 9))) for _ in range(300)]
+    texts = []
+    for size in (12, 30, 60, 150) * 3:
+        words = rng.choices(vocabulary, k=size)
+        texts.append(" ".join(words))
+        for changed in (1, size // 12, size // 4):
+            other = list(words)
+            for i in rng.sample(range(size), changed):
+                other[i] = rng.choice(vocabulary)
+            texts.append(" ".join(other))
+    texts += ["今天天气很好我们一起去公园散步然后回家吃饭看书", "今天天气很好我们一起去花园散步然后回家吃面看书"]
+    found = {r.doc for r in lines.later_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert found == {i for i, x in enumerate(texts) if any(similar(x, y) for y in texts[:i])} | {len(texts) - 1}
+    assert len(found) > 20
+
+
 def test_emptied_documents_go_and_columns_stay(spark):
     line = "a line that is long enough to be judged"
     rows = [(1, line, 1), (2, line + "\nand another one that only this text has", 2), (3, line + "!", 3), (4, "", 4),

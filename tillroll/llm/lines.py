@@ -1,10 +1,18 @@
-"""Line de-duplication: later lines within one edit of an earlier line go, the first stays.
+"""Line de-duplication: later lines that repeat an earlier line with few edits go, the first stays.
 
-A line of ``MIN_CHARS`` or more goes if another line within one insertion, deletion or
-substitution starts earlier, in the order of document id and line number; lines are judged on
-the input, not on what is left. Lines are split into one segment more than the allowed edits,
-so that two similar lines share a segment whole; segments are indexed with the line's length
-and position, and candidates are verified by a banded, bit-parallel edit distance.
+A line of ``MIN_CHARS`` or more goes if a similar line starts earlier, in the order of document id
+and line number; lines are judged on the input, not on what is left. Two lines are similar if
+
+- one insertion, deletion or substitution turns one into the other, or
+- the edits between them are at most one for every ``CHARS_PER_EDIT`` characters of the longer,
+  and they share ``RUN`` words in a row. Edits spread so evenly that no such run is left are not
+  looked for beyond the first.
+
+For one edit, lines are split into two segments, so that two similar lines share one whole;
+segments are indexed with the line's length and position, and candidates are verified by a
+banded, bit-parallel edit distance. For more edits, lines meet under the runs of words they share,
+wherever these stand. Each is held against the earliest line of every run first; only those that
+this does not settle are held against all earlier lines.
 
 Equal lines (compared by a 64-bit hash) count once, so a line that millions of documents share
 costs one comparison. A segment shared by more than ``MAX_SHARED`` different lines is not paired
@@ -21,10 +29,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.text import SPACE_CHARS, free_name, read, saved
+from tillroll.llm.text import SPACE_CHARS, SPACES, free_name, let, read, saved
 
 MIN_CHARS = 20
 EDITS = 1
+CHARS_PER_EDIT = 10
+RUN = 4
+# White space, and the places after characters of East Asian scripts, which write no spaces.
+BREAKS = SPACES + r"|(?<=[\x{2E80}-\x{D7FF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}])"
 MAX_SHARED = 64
 # Line hashes of 8 bytes each that may be sent to every executor, 16 MB in all.
 MAX_BROADCAST = 2_000_000
@@ -116,6 +128,41 @@ def _crowded_links(lines: DataFrame) -> DataFrame:
             .union(whole.join(earliest, "key").select("key", "b")))
 
 
+def _runs(line: Column) -> Column:
+    """Hashes of every ``RUN`` words in a row."""
+    return let(F.split(line, BREAKS), lambda words: F.when(F.size(words) >= RUN, F.array_distinct(F.transform(
+        F.sequence(F.lit(1), F.size(words) - (RUN - 1)), lambda i: F.xxhash64(F.slice(words, i, RUN))))))
+
+
+def _few_edits(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs (a, b) of line hashes with few edits for their length."""
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("h")).distinct()
+    texts = saved(_with_text(docs, saved(ends, "lines-ends")), "lines-text")
+    most = F.floor(F.greatest(F.length("left"), F.length("right")) / CHARS_PER_EDIT).cast("int")
+    return (pairs.join(texts.select(F.col("h").alias("a"), F.col("line").alias("left")), "a")
+            .join(texts.select(F.col("h").alias("b"), F.col("line").alias("right")), "b")
+            .where(F.abs(F.length("left") - F.length("right")) <= most)
+            .where(F.call_function("levenshtein", "left", "right", most) >= 0).select("a", "b"))
+
+
+def _edited_links(docs: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Links (a, b) from lines to earlier ones with few edits for their length, one or more for each such line."""
+    texts = _lines(docs).join(firsts.select("h", F.col("first.*")), ["h", "doc", "line_no"], "left_semi")
+    entries = texts.dropDuplicates(["h"]).select("h", F.length("line").alias("n"), F.explode(_runs(F.col("line"))).alias("key"))
+    shared = entries.groupBy("key").count().where("count > 1").select("key")
+    members = saved(entries.join(shared, "key").join(firsts.select("h", "first"), "h"), "lines-runs")
+    earliest = members.groupBy("key").agg(F.min_by("h", "first").alias("b"))
+    begun = saved(members.join(earliest, "key").where("h != b").select(F.col("h").alias("a"), "b").distinct(), "lines-pairs")
+    links = saved(_few_edits(docs, begun), "lines-links")
+    open_ = members.join(links.select(F.col("a").alias("h")), "h", "left_anti")
+    earlier = members.select("key", F.col("h").alias("b"), F.col("first").alias("rival"), F.col("n").alias("m"))
+    rest = saved(open_.join(earlier, "key")
+                 .where((F.col("rival") < F.col("first"))
+                        & (F.abs(F.col("n") - F.col("m")) <= F.greatest("n", "m") / CHARS_PER_EDIT))
+                 .select(F.col("h").alias("a"), "b").distinct().join(begun, ["a", "b"], "left_anti"), "lines-pairs")
+    return links.union(_few_edits(docs, rest))
+
+
 def later_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                  max_shared: int = MAX_SHARED) -> DataFrame:
     """(doc, line_no) of every line that repeats or nearly repeats an earlier one."""
@@ -141,6 +188,7 @@ def later_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     crowd = saved(members.where(F.col("n") > max_shared).select("h").distinct(), "lines-crowd")
     if not crowd.isEmpty():
         near = near.union(_crowded_links(_with_text(docs, crowd).join(firsts, "h")))
+    near = near.union(_edited_links(docs, firsts))
     both = near.union(near.select("b", "a")).toDF("h", "other")
     beaten = (both.join(firsts, "h")
               .join(firsts.select(F.col("h").alias("other"), F.col("first").alias("rival")), "other")

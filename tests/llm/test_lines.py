@@ -51,8 +51,10 @@ def test_later_copies_equal_brute_force(spark, max_shared):
             for i in range(25)]
     docs += [(30, None), (31, ""), (32, "short\nshort"), (33, " " * 30 + "\n" + " " * 30)]
     found = lines.later_copies(spark.createDataFrame(docs, "doc_id long, text string"), max_shared=max_shared)
-    every = [(d, n, x) for d, t in docs for n, x in enumerate((t or "").split("\n")) if len(x) >= 20 and x.strip()]
-    wanted = {(d, n) for d, n, x in every if any((e, m) < (d, n) and similar(x, y) for e, m, y in every)}
+    every = [(d, n, x) for d, t in docs for n, x in enumerate((t or "").split("\n")) if x.strip()]
+    wanted = {(d, n) for d, n, x in every if any((e, m) < (d, n) and (x == y or min(len(x), len(y)) >= 20 and similar(x, y))
+                                                     for e, m, y in every)}
+    assert (32, 1) in wanted
     assert {tuple(r) for r in found.collect()} == wanted
 
 

@@ -1,7 +1,8 @@
 """Line de-duplication: later lines that repeat an earlier line with few edits go, the first stays.
 
-A line of ``MIN_CHARS`` or more goes if a similar line starts earlier, in the order of document id
-and line number; lines are judged on the input, not on what is left. Two lines are similar if
+A line goes if an equal line starts earlier, in the order of document id and line number, and a
+line of ``MIN_CHARS`` or more also if a similar one does; lines are judged on the input, not on
+what is left. Two lines are similar if
 
 - one insertion, deletion or substitution turns one into the other, or
 - the edits between them are at most one for every ``CHARS_PER_EDIT`` characters of the longer,
@@ -20,7 +21,7 @@ up; its lines are grouped by what remains when one character is left out, which
 neighbours in time linear in their number.
 
 Documents that lose their last line with a word are dropped as copies. Null text stays null and
-short or blank lines stay; extra columns pass through unchanged. Rows that repeat a document id
+blank lines stay; extra columns pass through unchanged. Rows that repeat a document id
 are cleaned alike, by their first copy's lines.
 """
 
@@ -35,8 +36,8 @@ MIN_CHARS = 20
 EDITS = 1
 CHARS_PER_EDIT = 10
 RUN = 4
-# White space, and the places after characters of East Asian scripts, which write no spaces.
-BREAKS = SPACES + r"|(?<=[\x{2E80}-\x{D7FF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}])"
+# Characters of East Asian scripts, which write no spaces; each counts as a word.
+EAST_ASIAN = r"[\x{2E80}-\x{D7FF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}]"
 MAX_SHARED = 64
 # Line hashes of 8 bytes each that may be sent to every executor, 16 MB in all.
 MAX_BROADCAST = 2_000_000
@@ -78,9 +79,9 @@ def within_edits(a: Column, b: Column, edits: int = EDITS) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """(doc, line_no, line, h) of every line long enough to judge."""
+    """(doc, line_no, line, h) of every line with a word."""
     return (docs.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-            .where((F.length("line") >= MIN_CHARS) & (F.btrim("line", F.lit(SPACE_CHARS)) != ""))
+            .where(F.btrim("line", F.lit(SPACE_CHARS)) != "")
             .withColumn("h", F.xxhash64("line")))
 
 
@@ -130,7 +131,8 @@ def _crowded_links(lines: DataFrame) -> DataFrame:
 
 def _runs(line: Column) -> Column:
     """Hashes of every ``RUN`` words in a row."""
-    return let(F.split(line, BREAKS), lambda words: F.when(F.size(words) >= RUN, F.array_distinct(F.transform(
+    words = F.when(line.rlike(EAST_ASIAN), F.split(line, f"{SPACES}|(?<={EAST_ASIAN})")).otherwise(F.split(line, SPACES))
+    return let(words, lambda words: F.when(F.size(words) >= RUN, F.array_distinct(F.transform(
         F.sequence(F.lit(1), F.size(words) - (RUN - 1)), lambda i: F.xxhash64(F.slice(words, i, RUN))))))
 
 
@@ -147,18 +149,19 @@ def _few_edits(docs: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def _edited_links(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     """Links (a, b) from lines to earlier ones with few edits for their length, one or more for each such line."""
-    texts = _lines(docs).join(firsts.select("h", F.col("first.*")), ["h", "doc", "line_no"], "left_semi")
-    entries = texts.dropDuplicates(["h"]).select("h", F.length("line").alias("n"), F.explode(_runs(F.col("line"))).alias("key"))
-    shared = entries.groupBy("key").count().where("count > 1").select("key")
-    members = saved(entries.join(shared, "key").join(firsts.select("h", "first"), "h"), "lines-runs")
+    texts = _lines(docs).where(F.length("line") >= MIN_CHARS).join(
+        firsts.select("h", F.col("first.*")), ["h", "doc", "line_no"], "left_semi")
+    entries = texts.select("h", F.explode(_runs(F.col("line"))).alias("key"))
+    shared = saved(entries.groupBy("key").count().where("count > 1").select("key"), "lines-shared")
+    side = F.broadcast(shared) if shared.count() <= MAX_BROADCAST else shared
+    members = saved(entries.join(side, "key").distinct().join(firsts.select("h", "first"), "h"), "lines-runs")
     earliest = members.groupBy("key").agg(F.min_by("h", "first").alias("b"))
     begun = saved(members.join(earliest, "key").where("h != b").select(F.col("h").alias("a"), "b").distinct(), "lines-pairs")
     links = saved(_few_edits(docs, begun), "lines-links")
     open_ = members.join(links.select(F.col("a").alias("h")), "h", "left_anti")
-    earlier = members.select("key", F.col("h").alias("b"), F.col("first").alias("rival"), F.col("n").alias("m"))
+    earlier = members.select("key", F.col("h").alias("b"), F.col("first").alias("rival"))
     rest = saved(open_.join(earlier, "key")
-                 .where((F.col("rival") < F.col("first"))
-                        & (F.abs(F.col("n") - F.col("m")) <= F.greatest("n", "m") / CHARS_PER_EDIT))
+                 .where("rival < first")
                  .select(F.col("h").alias("a"), "b").distinct().join(begun, ["a", "b"], "left_anti"), "lines-pairs")
     return links.union(_few_edits(docs, rest))
 
@@ -167,7 +170,8 @@ def later_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                  max_shared: int = MAX_SHARED) -> DataFrame:
     """(doc, line_no) of every line that repeats or nearly repeats an earlier one."""
     docs = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text"))
-    lines = saved(_lines(docs).select("doc", "line_no", "h", F.array(*_segments(F.col("line"))).alias("keys")), "lines")
+    keys = F.when(F.length("line") >= MIN_CHARS, F.array(*_segments(F.col("line"))))
+    lines = saved(_lines(docs).select("doc", "line_no", "h", keys.alias("keys")), "lines")
     firsts = saved(lines.groupBy("h").agg(F.min(F.struct("doc", "line_no")).alias("first"),
                                           F.any_value("keys").alias("keys")), "lines-first")
     entries = firsts.select("h", F.posexplode("keys").alias("part", "key")).select(

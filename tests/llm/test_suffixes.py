@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 
+import pytest
+
 from tillroll.llm import suffixes
 
 
@@ -17,7 +19,8 @@ def test_longest_previous_equals_brute_force():
             assert not n or (source < i and text[i:i + n] == text[source:source + n])
 
 
-def test_kept_bytes_equal_brute_force(spark):
+@pytest.mark.parametrize("keep_first", [False, True])
+def test_kept_bytes_equal_brute_force(spark, keep_first):
     rng = random.Random(5)
     noise = lambda n: "".join(rng.choices("abcdefgh é\n", k=n))
     passage, texts = noise(260), [None, "", "a" * 900, "ab" * 300, "short"]
@@ -29,11 +32,16 @@ def test_kept_bytes_equal_brute_force(spark):
     texts += [texts[7], texts[7]]
     raw = [(t or "").encode() for t in texts]
     times = Counter(b[i:i + 200] for b in raw for i in range(len(b) - 199))
+    begun = {}
+    for i, b in enumerate(raw):
+        for s in range(len(b) - 199):
+            begun.setdefault(b[s:s + 200], (i, s))
+    repeated = lambda i, s, part: begun[part] != (i, s) if keep_first else times[part] > 1
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    found = {r.doc: r for r in suffixes.without_repeats(docs).collect()}
+    found = {r.doc: r for r in suffixes.without_repeats(docs, keep_first=keep_first).collect()}
     assert len(found) == len(texts)
     for i, b in enumerate(raw):
-        gone = {p for s in range(len(b) - 199) if times[b[s:s + 200]] > 1 for p in range(s, s + 200)}
+        gone = {p for s in range(len(b) - 199) if repeated(i, s, b[s:s + 200]) for p in range(s, s + 200)}
         spans = sum(p - 1 not in gone for p in gone)
         assert (found[i].n_removed, found[i].n_spans) == (len(gone), spans), i
         assert bytes(found[i].kept) == bytes(c for p, c in enumerate(b) if p not in gone)

@@ -1,14 +1,15 @@
 """Byte-level de-duplication with longest-previous-factor arrays.
 
 ``longest_previous`` sorts suffixes and finds, for each, the longest match with an earlier one: it
-is the match with the nearest earlier text position above or below in suffix order. Removing
-what such a match covers keeps the first copy of every repeat.
+is the match with the nearest earlier text position above or below in suffix order.
+``without_repeats`` removes every copy of a repeat, or with ``keep_first`` all but the first in the
+order of document id and place.
 
 A corpus is split so that suffixes that may match meet in one task. Each string of ``LENGTH``
 bytes has an anchor, its ``ANCHOR`` bytes with the least hash, so equal strings have equal anchors at
 the same place. Neighbouring strings with one anchor form a segment. Anchors that occur once
 drop out, and segments that are equal (by a 64-bit hash) are repeats whole. Only one of each kind
-sends its text, where an anchor has several kinds; these are sorted.
+sends its text, where an anchor has several kinds; only these are cut to strings and sorted.
 
 A null text is empty. Matches never cross rows; rows that repeat an id are different texts, and
 each loses what is repeated in any of them.
@@ -121,11 +122,11 @@ def _gathered(batches, rows: int = 50_000):
     return joined
 
 
-def _repeated_starts(group: list[tuple], length: int) -> Iterator[tuple[object, int]]:
+def _repeated_starts(group: list[tuple], length: int, keep_first: bool) -> Iterator[tuple[object, int]]:
     """(doc, start) of the strings that occur twice among the segments (doc, first, place, text) of an anchor.
 
     Equal strings start equally far from the anchor, so each distance is sorted for itself. A
-    string with an earlier match marks itself and its source, which covers first copies too.
+    string with an earlier match marks itself and, unless first copies are kept, its source.
     """
     for ahead in range(max(place - first for _, first, place, _ in group) + 1):
         here = [(doc, place - ahead, text[place - ahead - first:place - ahead - first + length])
@@ -136,13 +137,14 @@ def _repeated_starts(group: list[tuple], length: int) -> Iterator[tuple[object,
         for i, (common, source) in enumerate(found):
             if common >= length:
                 yield here[i][:2]
-                yield here[source][:2]
+                if not keep_first:
+                    yield here[source][:2]
 
 
-def repeated_strings(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR) -> DataFrame:
+def repeated_strings(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR, keep_first: bool = False) -> DataFrame:
     """(doc, first, last): ranges of starts of strings of ``length`` bytes that also start elsewhere.
 
-    ``docs`` has doc and text.
+    ``docs`` has doc and text. With ``keep_first``, only strings that also start earlier count.
     """
     kind = docs.schema["doc"].dataType.simpleString()
     anchors = _anchors(docs, length, anchor)
@@ -170,7 +172,7 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR
 
         def result():
             ranges = []
-            for doc, start in sorted(set(_repeated_starts(group, length))) if len(group) > 1 else []:
+            for doc, start in sorted(set(_repeated_starts(group, length, keep_first))) if len(group) > 1 else []:
                 if ranges and ranges[-1][0] == doc and ranges[-1][2] == start - 1:
                     ranges[-1][2] = start
                 else:
@@ -193,16 +195,21 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR
         cut, f"doc {kind}, key long, first long, place long, part binary")
     near = parts.repartition("key").sortWithinPartitions("key", "doc", "first").mapInArrow(
         _gathered(compare), f"doc {kind}, first long, last long")
+    if keep_first:
+        begun = found.groupBy("key", "whole").agg(F.min(segment).alias("one"))
+        later = found.join(begun, ["key", "whole"]).where(~segment.eqNullSafe(F.col("one")))
+        return later.select("doc", "first", "last").union(near)
     equal = found.join(kinds.where("n > 1").select("key", "whole"), ["key", "whole"], "left_semi")
     return (found.where("alike").select("doc", "first", "last").union(equal.select("doc", "first", "last"))
             .union(near))
 
 
-def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
+def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = LENGTH,
+                    keep_first: bool = False) -> DataFrame:
     """(doc, n_bytes, n_removed, n_spans, kept) of every row; kept holds the bytes that stay."""
     docs = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text"))
     kind = docs.schema["doc"].dataType.simpleString()
-    starts = saved(repeated_strings(docs, length), "suffix-repeats").groupBy("doc").agg(
+    starts = saved(repeated_strings(docs, length, keep_first=keep_first), "suffix-repeats").groupBy("doc").agg(
         F.collect_list("first").alias("first"), F.collect_list("last").alias("last"))
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

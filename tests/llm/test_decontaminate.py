@@ -37,6 +37,15 @@ def test_tiles_cover_as_much_as_comparing_all_starts():
         assert bool(found) == bool(slow_tiles(a, b, 3))
 
 
+def test_item_ids_may_repeat_or_be_null(spark):
+    rng = random.Random(4)
+    texts = [" ".join(rng.sample(WORDS, 30)) for _ in range(4)]
+    benchmark = spark.createDataFrame(list(zip([1, 1, None, None], texts)), "item_id long, text string")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontaminate.contaminated(docs, benchmark).collect()
+    assert sorted((r.doc, r.item) for r in found) == [(0, 1), (1, 1), (2, None), (3, None)]
+
+
 def test_contaminated_documents(spark):
     rng = random.Random(8)
     items = [rng.sample(WORDS, 30) for _ in range(3)]

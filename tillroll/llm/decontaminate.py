@@ -81,11 +81,15 @@ def tiles(item: np.ndarray, doc: np.ndarray, least: int = LEAST) -> list[tuple[i
 
 
 class Benchmark:
-    """One block of benchmark texts as word ids, with an index of their runs of ``least`` words."""
+    """One block of benchmark texts as word ids, with an index of their runs of ``least`` words.
+
+    Texts go by their place in the block, as item ids may be null or name several texts.
+    """
 
     def __init__(self, items: list[tuple[object, str | None]], least: int = LEAST):
         self.least, self.ids, self.items, self.runs = least, {}, {}, defaultdict(set)
-        for key, text in items:
+        self.names = [name for name, _ in items]
+        for key, (_, text) in enumerate(items):
             found = [self.ids.setdefault(w, len(self.ids) + 1) for w in plain_words((text or "").encode())]
             if len(found) >= least:
                 self.items[key] = np.array(found, np.uint64)
@@ -93,8 +97,8 @@ class Benchmark:
                     self.runs[h].add((key, at))
         self.seeds = np.sort(np.fromiter(self.runs, np.uint64, len(self.runs)))
 
-    def matches(self, text: bytes | None, coverage: float) -> Iterator[tuple[object, int, int]]:
-        """(item, words covered, tiles) of each item of which the text covers enough."""
+    def matches(self, text: bytes | None, coverage: float) -> Iterator[tuple[int, int, int]]:
+        """(place, words covered, tiles) of each item of which the text covers enough."""
         known = self.ids.get
         doc = np.array([known(w, 0) for w in plain_words(text)], np.uint64)
         hashes = run_hashes(doc, self.least)
@@ -135,7 +139,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
                 found = [(i, *m) for i, t in enumerate(texts) for m in known.matches(t.as_py(), coverage)]
                 yield pa.RecordBatch.from_arrays([
                     ids.take(pa.array([f[0] for f in found], pa.int64())),
-                    pa.array([f[1] for f in found], types[1]),
+                    pa.array([known.names[f[1]] for f in found], types[1]),
                     pa.array([len(known.items[f[1]]) for f in found], pa.int64()),
                     pa.array([f[2] for f in found], pa.int64()), pa.array([f[3] for f in found], pa.int64()),
                 ], ["doc", "item", "item_words", "covered", "tiles"])

@@ -16,6 +16,14 @@ def test_best_branch_of_each_tree(spark):
     assert found == {(1, 1): "abde", (1, 2): "ac", (2, 1): "orphan"}
 
 
+def test_turns_without_conversation_id_form_one_conversation(spark):
+    # Made up for the test.
+    turns = [(None, 2, "assistant", "b"), (None, 1, "user", "a"), (None, 3, "user", "c"), (1, 1, "user", "x")]
+    df = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    done = {r.tree: chat.read_back(r.formatted) for r in chat.formatted(chat.best_paths(chat.from_turns(df))).collect()}
+    assert done == {None: [("user", "a"), ("assistant", "b"), ("user", "c")], 1: [("user", "x")]}
+
+
 def test_reading_back_is_exact(spark):
     turns = [(1, i, "assistant" if i % 2 else "us\ner<|", t) for i, t in enumerate(ODD)]
     turns += [(2, i, "assistant", f"t{i}") for i in range(100)] + [(3, None, None, "x"), (3, None, None, "x")]

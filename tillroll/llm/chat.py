@@ -9,6 +9,7 @@ A turn reads ``<|im_start|>role\\ntext<|im_end|>\\n``. Inside roles and texts ``
 role becomes ``<|/``. The loss mask is a list of (skip, take) characters that takes the texts of
 the assistant. Null roles, texts and scores count as empty and 0. Messages whose parent is
 missing start a tree of their own; messages that are their own ancestors belong to no path.
+Messages with a null tree form one tree, and turns with a null conversation id one conversation.
 """
 
 from __future__ import annotations
@@ -42,6 +43,13 @@ def from_turns(turns: DataFrame, conv: str = "conv_id", turn: str = "turn") -> D
                     "role", "text", F.lit(0.0).alias("score")))
 
 
+def _join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join on ``key`` within each tree, the null tree included."""
+    right = right.withColumnsRenamed({"tree": "right_tree", key: "right_key"})
+    same = F.col("tree").eqNullSafe(F.col("right_tree")) & (F.col(key) == F.col("right_key"))
+    return left.join(right, same, how).drop("right_tree", "right_key")
+
+
 def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     """(tree, leaf, rank, up, role, text) of the best root-to-leaf paths; ``up`` counts from the leaf.
 
@@ -49,7 +57,7 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     """
     messages = saved(messages, "chat-messages")
     known = messages.select("tree", F.col("id").alias("parent"), F.lit(True).alias("there"))
-    step = saved(messages.select("tree", "id", "parent", "score").join(known, ["tree", "parent"], "left").select(
+    step = saved(_join(messages.select("tree", "id", "parent", "score"), known, "parent", "left").select(
         "tree", "id", F.when(F.col("there"), F.col("parent")).alias("above"),
         F.coalesce("score", F.lit(0.0)).alias("total"), F.lit(1).alias("n")), "chat-steps")
     most = messages.groupBy("tree").count().agg(F.max("count")).first()[0] or 0
@@ -57,20 +65,20 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     while (1 << len(steps)) < 2 * most and not step.where("above is not null").isEmpty():
         further = step.select("tree", F.col("id").alias("above"), F.col("above").alias("next"),
                               F.col("total").alias("more"), F.col("n").alias("m"))
-        step = saved(step.join(further, ["tree", "above"], "left").select(
+        step = saved(_join(step, further, "above", "left").select(
             "tree", "id", F.col("next").alias("above"), (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
             (F.col("n") + F.coalesce("m", F.lit(0))).alias("n")), "chat-steps")
         steps.append(step)
     parents = steps[0].where("above is not null").select("tree", F.col("above").alias("id"))
     rank = F.row_number().over(Window.partitionBy("tree").orderBy(F.desc(F.col("total") / F.col("n")), "id"))
-    paths = (step.where("above is null").join(parents, ["tree", "id"], "left_anti").withColumn("rank", rank)
+    paths = (_join(step.where("above is null"), parents, "id", "left_anti").withColumn("rank", rank)
              .where(F.col("rank") <= branches)
              .select("tree", F.col("id").alias("leaf"), "rank", "id", F.lit(0).alias("up")))
     for k in range(len(steps) - 1, -1, -1):
         above = steps[k].where("above is not null").select("tree", "id", "above")
-        paths = saved(paths.union(paths.join(above, ["tree", "id"]).select(
+        paths = saved(paths.union(_join(paths, above, "id").select(
             "tree", "leaf", "rank", "above", F.col("up") + (1 << k))), "chat-paths")
-    return paths.join(messages.select("tree", "id", "role", "text"), ["tree", "id"]).drop("id")
+    return _join(paths, messages.select("tree", "id", "role", "text"), "id").drop("id")
 
 
 def formatted(paths: DataFrame) -> DataFrame:

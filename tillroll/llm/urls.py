@@ -7,8 +7,8 @@ character, and the threshold lies between the scores of accepted and of rejected
 held out. Everything is built from joins and aggregates; each different URL is scored once.
 
 The URLs that a rule decides teach the models: at most ``SAMPLE`` different ones of each verdict,
-those with the lowest hashes. A null URL, or one without ``://``, has an empty host and path; it
-is scored like any other, null as empty text.
+those with the lowest hashes. That also bounds the model, which is sent to every task. A null URL,
+or one without ``://``, has an empty host and path; it is scored like any other, null as empty text.
 """
 
 from __future__ import annotations
@@ -82,7 +82,8 @@ def fit(urls: DataFrame) -> DataFrame:
 
 def scores(urls: DataFrame, model: DataFrame) -> DataFrame:
     """(url, score) of different URLs; characters never seen before count as neutral."""
-    longest = (_grams(urls.select("url")).join(model, "gram").groupBy("url", "at")
+    grams = _grams(urls.select("url").repartition("url"))  # all that follows stays where its URL is
+    longest = (grams.join(F.broadcast(model), "gram").groupBy("url", "at")
                .agg(F.max_by("ratio", "size").alias("ratio")).groupBy("url").agg(F.sum("ratio").alias("total")))
     return urls.select("url").join(longest, "url", "left").select(
         "url", (F.coalesce("total", F.lit(0.0)) / (F.length("url") + 1)).alias("score"))

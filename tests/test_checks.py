@@ -48,6 +48,22 @@ def test_null_country_reaches_the_not_null_check(spark):
     assert nulls == {("fact_orders", "country_id"): 1}
 
 
+def test_values_too_large_for_money_are_reported(spark):
+    # Planted for the test: an infinite price, a large amount, and two lines that are too large only together.
+    rows = [(1, "1", "A", "a", 1, "2010-01-02 10:00:00", float("inf"), 1, "France"),
+            (2, "1", "A", "a", 2, "2010-01-02 10:00:00", 5e15, 2, "Spain"),
+            (3, "1", "A", "a", 1, "2010-01-02 10:00:00", 5e15, 3, None),
+            (4, "1", "A", "a", 1, "2010-01-02 10:00:00", 5e15, 3, "Malta"),
+            (5, "1", "A", "a", 2 ** 31 - 1, "2010-01-02 10:00:00", 1e300, 4, "France"),
+            (6, "1", "A", "a", 1, "2010-01-02 10:00:00", float("nan"), 5, "Italy"),
+            (7, "1", "A", "a", 1, "2010-01-02 10:00:00", 9999999999999998.0, 6, "Italy")]
+    found = {tuple(r) for r in checks.check_money_range(golden_lines(spark, rows, resend=[4, 7])).collect()}
+    assert found == {("fact_orders", "unit_price", "1"), ("fact_orders", "unit_price", "5"),
+                     *[("fact_orders", "total_amount", str(i)) for i in (1, 2, 5)],
+                     *[("dim_customer", "total_revenue", str(i)) for i in (1, 2, 3, 4)],
+                     ("dim_country", "total_revenue", "France"), ("dim_country", "total_revenue", "Spain")}
+
+
 def test_full_refresh_writes_only_when_clean(spark, scratch_dir):
     clean = cleaning.clean_transactions(golden_lines(spark))
     stamp = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)

@@ -55,6 +55,30 @@ def test_laid_out_fact_prunes_months(spark, scratch_dir):
     assert one_month.count() == fact.where(F.year("invoice_datetime") * 100 + F.month("invoice_datetime") == 201012).count()
 
 
+def test_a_range_of_months_skips_the_other_folders(spark, scratch_dir):
+    fact = jobs.fact_orders(spark, f"{data_dir()}/sf0.001")
+    layout.write_fact_layout(fact, f"{scratch_dir}/fact")
+    part = layout.read_months(spark, f"{scratch_dir}/fact", "2010-12", "2011-02")
+    assert re.search(r"PartitionFilters: \[isnotnull\(year_month\S*, \(year_month\S* >= 201012\), \(year_month\S* <= 201102\)",
+                     plan_text(part))
+    ranges = [("2000-01", "2010-11"), ("2010-12", "2011-02"), ("2011-03", "2099-12")]
+    ids = [r.order_line_id for span in ranges for r in layout.read_months(spark, f"{scratch_dir}/fact", *span).collect()]
+    assert sorted(ids) == sorted(r.order_line_id for r in fact.where("invoice_datetime is not null").collect())
+
+
+def test_lookups_skip_most_files(spark, scratch_dir):
+    fact = jobs.fact_orders(spark, f"{data_dir()}/sf0.01")
+    path = f"{scratch_dir}/fact"
+    rows = layout.write_for_lookups(fact, path, 128).collect()
+    rare = min(rows, key=lambda r: r.order_line_id)
+    for column in layout.LOOKUPS:
+        value = rare[column]
+        assert len(layout.lookup_files(spark, path, column, value)) <= 128 * 0.4, column
+        assert sorted(layout.lookup(spark, path, column, value).collect()) == sorted(r for r in rows if r[column] == value)
+        assert layout.lookup(spark, path, column, None).count() == 0
+    assert layout.lookup(spark, path, "invoice_no", "no such invoice").count() == 0
+
+
 REPORTS_OVER_LINES = ["kpi_summary", "sales_by_country", "monthly_sales", "monthly_sales_by_country",
                       "sales_by_weekday", "top_products", "customer_rfm", "dataset_overview",
                       "customer_cohorts", "sales_calendar"]

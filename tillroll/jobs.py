@@ -6,6 +6,8 @@ inside the shared folder named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -149,6 +151,10 @@ def check_type_bounds(spark, folder):
     return checks.check_type_bounds(_warehouse(spark, folder))
 
 
+def check_money_range(spark, folder):
+    return checks.check_money_range(_raw(spark, folder))
+
+
 def data_quality_report(spark, folder):
     return checks.data_quality_report(_warehouse(spark, folder))
 
@@ -357,6 +363,23 @@ def fact_layout(spark, folder):
     return layout.partition_counts(laid)
 
 
+def fact_by_month_read(spark, folder, first="2010-12", last="2011-11"):
+    """Lay the fact out by month, then read the months from ``first`` to ``last``."""
+    path = f"{run_dir(spark, 'warehouse')}/fact_orders"
+    layout.write_fact_layout(facts.fact_orders(_bronze(spark, folder)), path)
+    return layout.read_months(spark, path, first, last)
+
+
+def fact_lookup(spark, folder):
+    """Lay the fact out for lookups, then find all rows that share a value with its first row."""
+    path = f"{run_dir(spark, 'warehouse')}/fact_orders"
+    fact = layout.write_for_lookups(facts.fact_orders(_bronze(spark, folder)), path)
+    first = fact.where("order_line_id = 1").first()
+    found = [layout.lookup(spark, path, column, first and first[column]).select(F.lit(column).alias("lookup"), "*")
+             for column in layout.LOOKUPS]
+    return reduce(DataFrame.union, found)
+
+
 def load_warehouse_full_refresh(spark, folder):
     root = run_dir(spark, "warehouse")
     bronze, _ = lake_plan.clean_to_bronze(_raw(spark, folder), f"{root}/lake/bronze")

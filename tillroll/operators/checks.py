@@ -12,9 +12,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.joins import materialize
+from tillroll.operators.cleaning import distinct_lines, is_clean
 from tillroll.schemas import INT32_COLUMNS, LENGTH_LIMITS, PRIMARY_KEYS, REQUIRED_COLUMNS
 
 INT32_MIN, INT32_MAX = -(2 ** 31), 2 ** 31 - 1
+# The first amount that DECIMAL(18,2) cannot hold.
+MONEY_LIMIT = 10 ** 16
 
 # Fact key columns and the dimension (and its key column) they must exist in.
 FOREIGN_KEYS = [
@@ -100,6 +104,32 @@ def check_type_bounds(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(frames, empty)
 
 
+def check_money_range(raw: DataFrame) -> DataFrame:
+    """Prices, amounts and revenue totals of cleaned lines that DECIMAL(18,2) cannot hold.
+
+    Works on the raw doubles, infinite prices included, so it can run before anything is cast.
+    Amounts never count for more than the limit, which they exceed already; so no sum overflows.
+    """
+    lines = distinct_lines(raw.where(is_clean(raw)), ["line_id", "customer_id", "country", "quantity", "unit_price"])
+    limit = F.lit(MONEY_LIMIT).cast("decimal(22,4)")
+    price = F.when(F.col("unit_price") >= MONEY_LIMIT, limit).otherwise(F.col("unit_price").try_cast("decimal(22,4)"))
+    amount = F.least((F.col("quantity").cast("decimal(10,0)") * price).cast("decimal(33,4)"), limit)
+    lines = materialize(lines.select("line_id", "customer_id", "country", price.alias("price"),
+                                     amount.cast("decimal(22,4)").alias("amount")))
+
+    def found(table: str, column: str, key: str, values: DataFrame, value: str) -> DataFrame:
+        return values.where(F.round(value, 2) >= MONEY_LIMIT).select(
+            F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.col(key).cast("string").alias("key_value"))
+
+    totals = {c: lines.where(F.col(c).isNotNull()).groupBy(c).agg(F.sum("amount").alias("amount"))
+              for c in ("customer_id", "country")}
+    return reduce(DataFrame.union, [
+        found("fact_orders", "unit_price", "line_id", lines, "price"),
+        found("fact_orders", "total_amount", "line_id", lines, "amount"),
+        found("dim_customer", "total_revenue", "customer_id", totals["customer_id"], "amount"),
+        found("dim_country", "total_revenue", "country", totals["country"], "amount")])
+
+
 def data_quality_report(tables: dict[str, DataFrame]) -> DataFrame:
     """All integrity checks as (check, table_name, column_name, detail, violations)."""
     pk = check_primary_keys(tables).select(

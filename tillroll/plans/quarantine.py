@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.joins import join_dimension, materialize
 from tillroll.functions.money import line_amount
+from tillroll.operators.checks import MONEY_LIMIT
 from tillroll.operators.cleaning import CLEAN_COLUMNS, WORKBOOK_COLUMNS, distinct_lines, is_clean
 from tillroll.plans.warehouse import build_warehouse, write_warehouse
 from tillroll.schemas import CALENDAR_END, CALENDAR_START, PRICE
 
 REQUIRED = ["invoice_no", "stock_code", "country", "invoice_datetime"]
 LONGEST = {"invoice_no": 50, "stock_code": 50, "description": 500, "country": 100}
-# The first amount that DECIMAL(18,2) cannot hold.
-TOO_LARGE = 10 ** 16
 
 
 def judged_lines(raw: DataFrame) -> DataFrame:
@@ -28,7 +27,7 @@ def judged_lines(raw: DataFrame) -> DataFrame:
         "missing": any_of([F.col(c).isNull() for c in REQUIRED]),
         "calendar": ~day.between(F.lit(CALENDAR_START).cast("date"), F.lit(CALENDAR_END).cast("date")),
         "length": any_of([F.char_length(c) > n for c, n in LONGEST.items()]),
-        "money": F.col("unit_price").isNull() | (F.round("total_amount", 2) >= F.lit(TOO_LARGE)),
+        "money": F.col("unit_price").isNull() | (F.round("total_amount", 2) >= F.lit(MONEY_LIMIT)),
     }
     found = F.array_compact(F.array(*[F.when(test, name) for name, test in reasons.items()]))
     judged = materialize(lines.withColumn("reasons", found))

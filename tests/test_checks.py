@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.golden import golden_lines
@@ -70,7 +71,7 @@ def test_full_refresh_writes_only_when_clean(spark, scratch_dir):
     report, counts = warehouse.full_refresh(clean, f"{scratch_dir}/wh", stamp)
     assert report.count() == 0
     assert counts == {"dim_country": 3, "dim_customer": 3, "dim_product": 5, "dim_date": 761, "fact_orders": 8}
-    fact = spark.read.parquet(f"{scratch_dir}/wh/fact_orders")
+    fact = warehouse.read_warehouse(spark, f"{scratch_dir}/wh")["fact_orders"]
     assert fact.select("created_at").distinct().count() == 1
     late = cleaning.clean_transactions(golden_lines(spark, rows=[
         (1, "1", "A", "a", 1, "2012-01-02 10:00:00", 1.0, 1, "France")]))
@@ -92,3 +93,15 @@ def test_written_fact_reads_back_unchanged(spark, scratch_dir):
     warehouse.write_warehouse(built, f"{scratch_dir}/wh", dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc))
     back = warehouse.read_warehouse(spark, f"{scratch_dir}/wh")["fact_orders"].drop("created_at")
     assert sorted(back.collect()) == sorted(built["fact_orders"].collect())
+
+
+def test_readers_keep_the_old_tables_until_a_load_is_published(spark, scratch_dir, monkeypatch):
+    root = f"{scratch_dir}/wh"
+    built = warehouse.build_warehouse(cleaning.clean_transactions(golden_lines(spark)))
+    warehouse.write_warehouse(built, root)
+    with monkeypatch.context() as broken:
+        broken.setattr(warehouse, "write_fact", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            warehouse.write_warehouse({k: v.limit(0) for k, v in built.items()}, root)
+    assert {k: v.count() for k, v in warehouse.read_warehouse(spark, root).items()} == {
+        "dim_country": 3, "dim_customer": 3, "dim_product": 5, "dim_date": 761, "fact_orders": 8}

@@ -172,17 +172,6 @@ def test_customer_segments_on_the_lake_match_brute_force(spark):
         assert row.m_score == 1 + sum(rfm[row.customer_id].monetary > c for c in m_cuts)
 
 
-def test_customer_merge_equals_full_rebuild(spark, raw, clean):
-    from tillroll.plans import increments
-    early = raw.where(F.col("line_id") <= 6)
-    late = raw.where(F.col("line_id") > 6)
-    state = dimensions.customer_state(cleaning.clean_transactions(early))
-    existing = dimensions.dim_from_customer_state(state)
-    merged, new_state = increments.upsert_dim_customer(existing, state, late)
-    assert sorted(merged.collect()) == sorted(dimensions.dim_customer(clean).collect())
-    assert sorted(dimensions.dim_from_customer_state(new_state).collect()) == sorted(merged.collect())
-
-
 def test_fact_increment_recovers_from_a_lost_log_write(spark, raw, clean, scratch_dir):
     from tillroll.plans import increments
     countries = dimensions.dim_country(clean)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.golden import ROWS, golden_lines
 from tillroll.operators import cleaning, dimensions
-from tillroll.plans import increments, quarantine, warehouse
+from tillroll.plans import increments, quarantine, store, warehouse
 
 
 @pytest.fixture
@@ -19,36 +19,59 @@ def files(spark):
             lines.where(late).withColumn("source_file", F.lit("late.xlsx")))
 
 
-def test_a_later_load_keeps_all_ids(spark, files, scratch_dir):
-    early, late = files
-    root = f"{scratch_dir}/warehouse"
+def _refresh(lines, root):
+    """A full refresh, as which the tests' warehouses start."""
+    _, counts = warehouse.full_refresh(cleaning.clean_transactions(lines), root, files=lines)
+    assert counts["fact_orders"]
 
-    def newest(table):
-        log = spark.read.parquet(f"{root}/loads")
-        return spark.read.parquet(f"{root}/{table}/{log.agg(F.max('load')).first()[0]}")
 
-    before = increments.load_warehouse_increment(early, root).collect()
-    old = {(r.stock_code, r.description): r.product_id for r in newest("products").collect()}
+def test_an_increment_extends_a_full_refresh_and_keeps_all_ids(spark, files, scratch_dir):
+    early, late = files
+    root = f"{scratch_dir}/warehouse"
+    _refresh(early, root)
+    before = {name: df.collect() for name, df in warehouse.read_warehouse(spark, root).items()}
     added = increments.load_warehouse_increment(early.union(late), root).collect()
-    new = {(r.stock_code, r.description): r.product_id for r in newest("products").collect()}
+    after = {name: df.drop("created_at") for name, df in warehouse.read_warehouse(spark, root).items()}
+    ids = lambda rows: {(r.stock_code, r.description): r.product_id for r in rows}
+    old, new = ids(before["dim_product"]), ids(after["dim_product"].collect())
     assert old.items() <= new.items() and new["0A", "APPLE"] == len(old) + 1
     assert sorted(new.values()) == list(range(1, len(new) + 1))
-    countries = {r.country_name: r.country_id for r in newest("countries").collect()}
+    countries = {r.country_name: r.country_id for r in after["dim_country"].collect()}
     assert countries["Austria"] == len(countries)
-    assert sorted(r.order_line_id for r in before + added) == list(range(1, len(before + added) + 1))
+    facts = after["fact_orders"].collect()
+    assert sorted(r.order_line_id for r in facts) == list(range(1, len(before["fact_orders"]) + len(added) + 1))
+    assert set(added) < set(facts) and {tuple(r)[:-1] for r in before["fact_orders"]} < set(map(tuple, facts))
     # Of a code's descriptions the one that sorts last counts, not the newest id.
     assert {r.product_id for r in added if r.invoice_no == "1010"} == {new["0A", "APPLE"], new["A1", "RED MUG"]}
-    whole = dimensions.dim_product(cleaning.clean_transactions(early.union(late))).drop("product_id")
-    assert sorted(dimensions.dim_from_product_state(newest("products")).drop("product_id").collect()) == sorted(whole.collect())
+    whole = warehouse.build_warehouse(cleaning.clean_transactions(early.union(late)))
+    for name, key in (("dim_product", "product_id"), ("dim_country", "country_id"), ("dim_customer", "")):
+        columns = [c for c in after[name].columns if c != key]
+        assert sorted(after[name].select(columns).collect()) == sorted(whole[name].select(columns).collect()), name
     assert increments.load_warehouse_increment(early.union(late), root).count() == 0
 
 
+@pytest.mark.parametrize("name,build", [("dim_customer", dimensions.dim_customer), ("dim_product", dimensions.dim_product)])
+def test_an_update_rewrites_only_affected_parts(spark, files, scratch_dir, name, build):
+    early, late = files
+    root = f"{scratch_dir}/warehouse"
+    _refresh(early, root)
+    before = store.published(spark, root).parts[name]
+    merged = increments.update_dimension(late, root, name)
+    after = store.published(spark, root).parts[name]
+    kept = {part for part in before if after[part] == before[part]}
+    assert kept and kept < set(after)
+    numbered = [c for c in merged.columns if c != "product_id"]
+    whole = build(cleaning.clean_transactions(early.union(late)))
+    assert sorted(merged.select(numbered).collect()) == sorted(whole.select(numbered).collect())
+    assert warehouse.read_warehouse(spark, root)[name].drop("created_at").collect() == merged.collect()
+
+
 def test_a_stopped_load_is_run_again_with_the_same_result(spark, files, scratch_dir, monkeypatch):
     early, late = files
     root = f"{scratch_dir}/warehouse"
     increments.load_warehouse_increment(early, root)
     with monkeypatch.context() as broken:
-        broken.setattr(increments, "append_fact_increment", lambda *_: 1 / 0)
+        broken.setattr(increments, "write_fact", lambda *_: 1 / 0)
         with pytest.raises(ZeroDivisionError):
             increments.load_warehouse_increment(late, root)
     again = increments.load_warehouse_increment(late, root)
@@ -57,6 +80,18 @@ def test_a_stopped_load_is_run_again_with_the_same_result(spark, files, scratch_
     assert sorted(again.collect()) == sorted(clean.collect())
 
 
+def test_totals_too_large_for_money_do_not_stop_a_load(spark, scratch_dir):
+    # Made up for the test: each line fits, the customer's and the country's totals don't.
+    rows = [*ROWS, (30, "1", "A1", "RED MUG", 1000, "2010-01-03 10:00:00", 9e12, 7, "Malta"),
+            (31, "1", "A1", "RED MUG", 1000, "2010-01-03 10:00:00", 9e12, 7, "Malta")]
+    root = f"{scratch_dir}/warehouse"
+    lines, counts = quarantine.load_warehouse_with_quarantine(golden_lines(spark, rows), root)
+    assert lines.where("size(reasons) > 0").count() == 0 and counts["fact_orders"] == lines.count()
+    tables = warehouse.read_warehouse(spark, root)
+    assert [r.customer_id for r in tables["dim_customer"].where("total_revenue is null").collect()] == [7]
+    assert [r.country_name for r in tables["dim_country"].where("total_revenue is null").collect()] == ["Malta"]
+
+
 def test_dirty_lines_are_set_aside_and_the_rest_is_written(spark, scratch_dir):
     rows = ROWS + [(20, "1", "A1", "RED MUG", 1, "2012-01-03 10:00:00", 1.0, 1, "x" * 101),
                    (21, "1", "A1", "RED MUG", 1, "2010-01-03 10:00:00", float("inf"), 1, "France"),

@@ -42,6 +42,11 @@ def to_money(amount: Column) -> Column:
     return F.round(amount, 2).cast(MONEY)
 
 
+def to_total(amount: Column) -> Column:
+    """A sum rounded half-up to cents; null if DECIMAL(18,2) cannot hold it (see ``check_money_range``)."""
+    return F.round(amount, 2).try_cast(MONEY)
+
+
 def round_half_up(amount: Column, scale: int = 2, precision: int = 28) -> Column:
     """Round an exact decimal half-up to ``scale`` digits, keeping a wide type."""
     return F.round(amount, scale).cast(DecimalType(precision, scale))

@@ -383,7 +383,7 @@ def fact_lookup(spark, folder):
 def load_warehouse_full_refresh(spark, folder):
     root = run_dir(spark, "warehouse")
     bronze, _ = lake_plan.clean_to_bronze(_raw(spark, folder), f"{root}/lake/bronze")
-    report, _ = warehouse.full_refresh(bronze, f"{root}/tables")
+    report, _ = warehouse.full_refresh(bronze, f"{root}/tables", files=_raw(spark, folder))
     return report
 
 

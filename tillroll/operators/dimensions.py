@@ -13,22 +13,32 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import calendar
 from tillroll.functions.ids import key_ids
 from tillroll.functions.joins import materialize
-from tillroll.functions.money import ratio_half_up, to_money
+from tillroll.functions.money import ratio_half_up, to_total
 from tillroll.schemas import CALENDAR_END, CALENDAR_START, MONEY
 
 # Unrounded revenue kept in the customer state.
 EXACT_REVENUE = "decimal(38,4)"
 
 
-def dim_country(clean: DataFrame) -> DataFrame:
-    """Per delivery country: cleaned line count and revenue, ids in name order."""
-    per_country = (clean.where(F.col("country").isNotNull())
-                   .groupBy(F.col("country").alias("country_name"))
-                   .agg(F.count(F.lit(1)).alias("total_orders"),
-                        F.sum("total_amount").alias("_revenue")))
-    numbered = key_ids(per_country, ["country_name"], "country_id")
-    return numbered.select("country_id", "country_name", "total_orders",
-                           to_money(F.col("_revenue")).alias("total_revenue"))
+def country_state(clean: DataFrame) -> DataFrame:
+    """Line count and exact revenue of each delivery country."""
+    return (clean.where(F.col("country").isNotNull()).groupBy(F.col("country").alias("country_name"))
+            .agg(F.count(F.lit(1)).alias("total_orders"),
+                 F.sum("total_amount").cast(EXACT_REVENUE).alias("revenue_exact")))
+
+
+def dim_from_country_state(state: DataFrame, *extra: str) -> DataFrame:
+    """The country dimension's columns, revenue rounded once from the exact total."""
+    return state.select("country_id", "country_name", "total_orders",
+                        to_total(F.col("revenue_exact")).alias("total_revenue"), *extra)
+
+
+def dim_country(clean: DataFrame, *extra: str) -> DataFrame:
+    """Per delivery country: cleaned line count and revenue, ids in name order.
+
+    ``extra`` keeps columns of the exact state that later lines can be added to; so for all dimensions.
+    """
+    return dim_from_country_state(key_ids(country_state(clean), ["country_name"], "country_id"), *extra)
 
 
 def first_known(value: str, order: str = "line_id"):
@@ -71,17 +81,17 @@ def merge_customer_state(state: DataFrame, more: DataFrame) -> DataFrame:
                  F.sum("revenue_exact").cast(EXACT_REVENUE).alias("revenue_exact")))
 
 
-def dim_from_customer_state(state: DataFrame) -> DataFrame:
+def dim_from_customer_state(state: DataFrame, *extra: str) -> DataFrame:
     """The customer dimension's columns, revenue rounded once from the exact total."""
     return state.select("customer_id", F.col("first_country").alias("country_name"),
                         "first_purchase_date", "last_purchase_date", "total_orders",
-                        to_money(F.col("revenue_exact")).alias("total_revenue"))
+                        to_total(F.col("revenue_exact")).alias("total_revenue"), *extra)
 
 
-def dim_customer(clean: DataFrame) -> DataFrame:
+def dim_customer(clean: DataFrame, *extra: str) -> DataFrame:
     """Per customer: first country in file order, first and last purchase dates,
     cleaned line count and revenue rounded once."""
-    return dim_from_customer_state(customer_state(clean))
+    return dim_from_customer_state(customer_state(clean), *extra)
 
 
 def product_state(clean: DataFrame) -> DataFrame:
@@ -93,30 +103,27 @@ def product_state(clean: DataFrame) -> DataFrame:
                  F.sum("quantity").cast("long").alias("total_quantity_sold")))
 
 
-def dim_from_product_state(state: DataFrame) -> DataFrame:
+def dim_from_product_state(state: DataFrame, *extra: str) -> DataFrame:
     """The product dimension's columns, the mean price rounded once from the exact total."""
     return state.select(
         "product_id", "stock_code", "description",
         ratio_half_up(F.col("price_sum"), F.col("lines")).cast(MONEY).alias("avg_price"),
-        "total_quantity_sold")
+        "total_quantity_sold", *extra)
 
 
-def dim_product(clean: DataFrame) -> DataFrame:
+def dim_product(clean: DataFrame, *extra: str) -> DataFrame:
     """Per (stock code, description): unweighted mean price and units sold, ids in key order."""
-    return dim_from_product_state(key_ids(product_state(clean), ["stock_code", "description"], "product_id"))
+    return dim_from_product_state(key_ids(product_state(clean), ["stock_code", "description"], "product_id"), *extra)
 
 
-def merge_numbered(state: DataFrame | None, more: DataFrame, keys: list[str], id_col: str) -> DataFrame:
+def merge_numbered(state: DataFrame, more: DataFrame, keys: list[str], id_col: str, last: int) -> DataFrame:
     """Add the totals in ``more`` to a numbered ``state``; every id in it stays.
 
-    Keys that are new get the ids after the largest one, in ascending order of the keys.
+    Keys that are new get the ids after ``last``, in ascending order of the keys.
     """
-    if state is None:
-        return key_ids(more, keys, id_col)
     sums = [F.sum(c).cast(more.schema[c].dataType).alias(c) for c in more.columns if c not in keys]
     both = state.unionByName(more.withColumn(id_col, F.lit(None).cast("long")))
     merged = materialize(both.groupBy(*keys).agg(F.max(id_col).alias(id_col), *sums))
-    last = merged.agg(F.max(id_col)).first()[0] or 0
     new = key_ids(merged.where(F.col(id_col).isNull()).drop(id_col), keys, id_col)
     return merged.where(F.col(id_col).isNotNull()).unionByName(new.withColumn(id_col, F.col(id_col) + F.lit(last)))
 

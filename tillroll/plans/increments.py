@@ -1,26 +1,34 @@
-"""Incremental loads: append newly landed files to the fact, merge customers.
+"""Incremental loads: merge newly landed files into the dimensions, append them to the fact.
 
-Both are safe to re-run. The fact keeps each row's ``line_id`` so that a line
-already loaded is never appended again, and a log of loaded files records
-what each run covered; a run stopped midway is repaired by simply running it
-again. The customer dimension keeps an exact state beside it so increments
-merge without rereading earlier lines.
+All are safe to re-run: a log of loaded files records what each run covered, and a run stopped
+midway is repaired by simply running it again. Dimensions keep exact totals beside the rounded
+ones, so increments merge without rereading earlier lines.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.joins import materialize
 from tillroll.operators.cleaning import clean_transactions
-from tillroll.operators.dimensions import (customer_state, dim_from_customer_state, merge_customer_state,
+from tillroll.operators.dimensions import (country_state, customer_state, dim_from_country_state,
+                                           dim_from_customer_state, dim_from_product_state, merge_customer_state,
                                            merge_numbered, product_key_map, product_state)
-from tillroll.operators.facts import FACT_COLUMNS, fact_orders
+from tillroll.operators.facts import fact_orders
+from tillroll.plans.store import Load, new_lines, next_load, published
+from tillroll.plans.warehouse import KEYS, SCHEMAS, reset_warehouse, write_fact
+from tillroll.schemas import EXACT, FACT_ORDERS
 from tillroll.session import read_if_there
 
+# Id, exact totals and columns of the dimensions that number their keys.
+NUMBERED = {"dim_product": ("product_id", product_state, dim_from_product_state),
+            "dim_country": ("country_id", country_state, dim_from_country_state)}
+
 log = logging.getLogger(__name__)
 
 
@@ -58,60 +66,71 @@ def append_fact_increment(raw: DataFrame, fact_path: str, log_path: str,
     return written.select("line_id", "order_line_id")
 
 
-def upsert_dim_customer(existing: DataFrame, state: DataFrame,
-                        new_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Merge customers of ``new_lines`` into the dimension ``existing`` and its exact ``state``.
+def _add_customers(old: DataFrame, more: DataFrame) -> DataFrame:
+    both = merge_customer_state(old.withColumnRenamed("country_name", "first_country").select(*more.columns), more)
+    return dim_from_customer_state(both, *EXACT["dim_customer"].names)
+
+
+def merge_dimension(load: Load, name: str, clean: DataFrame, stamp: Column) -> None:
+    """Add cleaned lines that were never loaded before to a dimension of the warehouse.
 
-    Copies of a line agree in every column, load time included, so newly landed
-    files never repeat lines already merged. Only customers present in the
-    increment are touched: their state rows are combined with the increment's
-    totals (unrounded revenue, first line with a country) and their dimension
-    rows are derived again; every other customer keeps its rows. The work
-    grows with the increment and the number of affected customers, not with
-    the lines already loaded. Returns the new dimension and the new state.
+    Only parts of the table that hold one of their keys are rewritten. In them, rows without new
+    lines keep all values, ``created_at`` included. Known products and countries keep their ids,
+    and new ones are numbered after the largest id, in ascending order of their keys.
     """
-    increment = customer_state(clean_transactions(new_lines))
-    affected = increment.select("customer_id")
-    merged = merge_customer_state(state.join(affected, "customer_id", "left_semi"), increment)
-    new_state = state.join(affected, "customer_id", "left_anti").unionByName(merged)
-    updated = dim_from_customer_state(merged)
-    kept = existing.join(affected, "customer_id", "left_anti")
-    return kept.unionByName(updated.select(*existing.columns)), new_state
+    keys = KEYS[name]
+    if name == "dim_customer":
+        more, add = customer_state(clean), _add_customers
+    else:
+        id_col, state, derive = NUMBERED[name]
+        last = load.read(name).agg(F.max(id_col)).first()[0] or 0
+        more = state(clean)
+
+        def add(old: DataFrame, more: DataFrame) -> DataFrame:
+            both = merge_numbered(old.select(id_col, *more.columns), more, keys, id_col, last)
+            return derive(both, *EXACT[name].names)
+
+    more = materialize(more)
 
+    def merged(old: DataFrame, more: DataFrame) -> DataFrame:
+        touched = more.select(*keys).withColumn("touched", F.lit(True))
+        before = old.select(*keys, F.col("created_at").alias("before"))
+        known = add(old, more).join(touched, keys, "left").join(before, keys, "left")
+        return known.withColumn("created_at", F.when(F.col("touched"), stamp).otherwise(F.col("before"))).select(*old.columns)
 
-def country_state(clean: DataFrame) -> DataFrame:
-    """Line count and exact revenue of each delivery country."""
-    return (clean.where(F.col("country").isNotNull()).groupBy(F.col("country").alias("country_name"))
-            .agg(F.count(F.lit(1)).alias("total_orders"),
-                 F.sum("total_amount").cast("decimal(38,4)").alias("revenue_exact")))
+    load.merge(name, more, keys, merged)
+
+
+def update_dimension(raw: DataFrame, root: str, name: str) -> DataFrame:
+    """Merge the lines of newly landed files into one dimension below ``root``; return it as published."""
+    load = next_load(raw.sparkSession, root)
+    merge_dimension(load, name, clean_transactions(raw), F.current_timestamp())
+    load.publish()
+    return load.read(name).select(*SCHEMAS[name].names)
 
 
 def load_warehouse_increment(raw: DataFrame, root: str) -> DataFrame:
     """Load the files in ``raw`` that the warehouse below ``root`` does not hold yet.
 
-    Dimensions are merged first and keep all their ids, so the fact rows of earlier loads stay
-    right; then the fact rows are appended. Each load writes its own version of the dimensions'
-    exact totals and counts once the load log names it, so a stopped load leaves no trace and is
-    simply run again. The first load builds the warehouse. Returns the appended fact rows.
+    The warehouse may come from a full refresh or from earlier increments. Dimensions are merged
+    first and keep all their ids, so the fact rows of earlier loads stay right; then the fact rows
+    are appended. Readers see all of it at once, or nothing if the load stops; it is then simply
+    run again. Returns the appended fact rows.
     """
     spark = raw.sparkSession
-    fact_path, log_path = f"{root}/fact_orders", f"{root}/loads"
-    logged = read_if_there(spark, log_path)
-    pending, last, number = raw, None, 0
-    if logged is not None:
-        pending = raw.join(logged.select("source_file").distinct(), "source_file", "left_anti")
-        last, number = logged.agg(F.max("load"), F.count_distinct("load")).first()
-    load = f"{number:08d}-{uuid.uuid4().hex}"
-    clean = clean_transactions(pending)
-
-    def merged(table: str, merge) -> DataFrame:
-        before = spark.read.parquet(f"{root}/{table}/{last}") if last else None
-        merge(before).write.parquet(f"{root}/{table}/{load}")
-        return spark.read.parquet(f"{root}/{table}/{load}")
-
-    products = merged("products", lambda old: merge_numbered(
-        old, product_state(clean), ["stock_code", "description"], "product_id"))
-    countries = merged("countries", lambda old: merge_numbered(old, country_state(clean), ["country_name"], "country_id"))
-    merged("customers", lambda old: customer_state(clean) if old is None else merge_customer_state(old, customer_state(clean)))
-    append_fact_increment(pending, fact_path, log_path, countries, product_key_map(products), load)
-    return spark.read.parquet(f"{fact_path}/load={load}").select(*FACT_COLUMNS)
+    if published(spark, root) is None:
+        reset_warehouse(spark, root)
+    load = next_load(spark, root)
+    pending = new_lines(raw, load)
+    load.files = [r[0] for r in pending.select("source_file").distinct().collect()]
+    if not load.files:
+        return spark.createDataFrame([], FACT_ORDERS)
+    clean = materialize(clean_transactions(pending))
+    stamp = F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp")
+    for name in ("dim_product", "dim_country", "dim_customer"):
+        merge_dimension(load, name, clean, stamp)
+    key_map = product_key_map(load.read("dim_product"))
+    fact = fact_orders(clean, load.read("dim_country"), key_map, load.last_id + 1)
+    write_fact(load, fact.withColumn("created_at", stamp))
+    load.publish()
+    return load.read("fact_orders", [load.number]).select(*FACT_ORDERS.names)

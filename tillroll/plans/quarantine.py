@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,9 +11,11 @@ from tillroll.functions.joins import join_dimension, materialize
 from tillroll.functions.money import line_amount
 from tillroll.operators.checks import MONEY_LIMIT
 from tillroll.operators.cleaning import CLEAN_COLUMNS, WORKBOOK_COLUMNS, distinct_lines, is_clean
-from tillroll.plans.warehouse import build_warehouse, write_warehouse
+from tillroll.plans.warehouse import KEYS, build_warehouse, write_warehouse
 from tillroll.schemas import CALENDAR_END, CALENDAR_START, PRICE
 
+log = logging.getLogger(__name__)
+
 REQUIRED = ["invoice_no", "stock_code", "country", "invoice_datetime"]
 LONGEST = {"invoice_no": 50, "stock_code": 50, "description": 500, "country": 100}
 
@@ -41,6 +45,7 @@ def judged_lines(raw: DataFrame) -> DataFrame:
 def load_warehouse_with_quarantine(raw: DataFrame, root: str) -> tuple[DataFrame, dict[str, int]]:
     """Write the loadable lines to the warehouse below ``root`` and the others to its quarantine.
 
+    Revenue totals that the warehouse's money type cannot hold are written as null and logged.
     Returns each cleaned line's reasons and its ids in the written fact, and the row counts of the
     written tables.
     """
@@ -48,6 +53,10 @@ def load_warehouse_with_quarantine(raw: DataFrame, root: str) -> tuple[DataFrame
     judged.where(F.size("reasons") > 0).write.mode("overwrite").parquet(f"{root}/quarantine")
     tables = build_warehouse(judged.where(F.size("reasons") == 0).drop("reasons"), extra=("line_id",))
     fact = materialize(tables["fact_orders"])
-    counts = write_warehouse({**tables, "fact_orders": fact.drop("line_id")}, root)
+    counts = write_warehouse({**tables, "fact_orders": fact.drop("line_id")}, root, files=raw)
+    large = [(name, r[0]) for name in ("dim_customer", "dim_country")
+             for r in tables[name].where("total_revenue is null").select(KEYS[name]).collect()]
+    if large:
+        log.warning("totals too large for the warehouse, written as null: %s", large)
     ids = fact.select("line_id", "order_line_id", "product_id", "country_id")
     return judged.select("line_id", "reasons").join(ids, "line_id", "left"), counts

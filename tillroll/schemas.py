@@ -60,6 +60,14 @@ FACT_ORDERS = _struct(
     ("quantity", IntegerType()), ("unit_price", MONEY), ("total_amount", MONEY),
     ("invoice_datetime", TimestampNTZType()))
 
+# Exact totals stored beside the rounded ones, so that later lines can be added to them.
+TOTAL = DecimalType(38, 4)
+EXACT = {
+    "dim_country": _struct(("revenue_exact", TOTAL)),
+    "dim_customer": _struct(("first_line_id", LongType()), ("revenue_exact", TOTAL)),
+    "dim_product": _struct(("price_sum", TOTAL), ("lines", LongType())),
+}
+
 # Warehouse rules: primary keys, required columns and declared bounds.
 PRIMARY_KEYS = {
     "dim_country": "country_id",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from tillroll import jobs
 from tillroll.plans import layout
+from tillroll.session import run_dir
 
 
 def plan_text(df) -> str:
@@ -27,16 +28,21 @@ def test_no_cartesian_product_or_python(spark, name):
         assert banned not in text, f"{name} plans {banned}"
 
 
-def test_fact_windows_are_per_range_or_over_range_counts(spark):
+def test_the_fact_reads_numbered_lines_without_a_shuffle(spark):
     text = plan_text(jobs.fact_orders(spark, f"{data_dir()}/sf0.001"))
-    windows = [line for line in text.splitlines() if line.strip().lstrip("+-: ").startswith("Window [")]
-    assert windows
-    for line in windows:
-        # Per-range numbering and range offsets, or the numbering of a dimension's
-        # distinct text keys (size-checked in key_ids), never a window over lines.
-        over_dimension_keys = "windowspecdefinition(stock_code" in line or "windowspecdefinition(country" in line
-        assert "_range_no" in line or over_dimension_keys, line
-    assert "Exchange rangepartitioning(_range_no" in text
+    assert "Window" not in text and "BroadcastHashJoin" in text
+    # The only exchange left is over one row per stock code.
+    exchanged = [line for line in text.splitlines() if "Exchange hashpartitioning" in line]
+    assert all("stock_code" in line for line in exchanged)
+
+
+def test_each_table_is_saved_once(spark, monkeypatch):
+    saved = []
+    from tillroll.functions import joins
+    monkeypatch.setattr(joins, "run_dir", lambda session, label: saved.append(label) or run_dir(session, label))
+    jobs.fact_orders(spark, f"{data_dir()}/sf0.001").collect()
+    # Cleaned lines and their numbered form, and for two dimensions the keys and their numbered form.
+    assert len(saved) == 6
 
 
 def test_filters_and_columns_reach_the_scan(spark):

@@ -1,13 +1,11 @@
 """Dense, gap-free numbering at scale.
 
 A plain ``row_number().over(Window.orderBy(...))`` moves every row into one
-task, and ``monotonically_increasing_id`` leaves gaps. Here rows are split
-into equi-depth ranges of a numeric leading key (boundaries from
-``approxQuantile``), numbered with ``row_number`` inside each range, and
-shifted by the number of rows in all earlier ranges. A range exchange on
-the range number gives each task about one range. Only the per-range
-counts, one row per range, pass through an unpartitioned window; they are
-broadcast back, and their size is bounded by the number of ranges.
+task, and ``monotonically_increasing_id`` leaves gaps. Here each task sorts
+one range of the keys and saves its rows with their place in it. A row's id is
+that place plus the sizes of all earlier ranges, which are a short list. The
+input runs once, and what is returned only adds a column to a saved table.
+Running totals work alike, with a window in each range.
 """
 
 from __future__ import annotations
@@ -18,6 +16,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.joins import materialize
+
 _BUCKET = "_range_no"
 _KEY = "_range_key"
 
@@ -70,21 +70,31 @@ def _range_offsets(counted: DataFrame, weight: str, within: Sequence[str] = ())
         *within, _BUCKET, F.coalesce(F.sum(weight).over(w), F.lit(0)).cast("long").alias("_offset"))
 
 
+def _numbered(sorted_ranges: DataFrame, id_col: str, start: int) -> DataFrame:
+    """Save rows that are sorted within and across tasks, and number them ``start, start+1, ...``."""
+    placed = materialize(sorted_ranges.withColumn("_place", F.monotonically_increasing_id()))
+    task, row = F.shiftright("_place", 33), F.col("_place").bitwiseAND(F.lit((1 << 33) - 1))
+    sizes = dict(placed.groupBy(task).count().collect())
+    before, offsets = start, []
+    for number in range(max(sizes, default=-1) + 1):
+        offsets.append(F.lit(before).cast("long"))
+        before += sizes.get(number, 0)
+    offset = F.get(F.array(*offsets).cast("array<long>"), task.cast("int"))
+    return placed.withColumn(id_col, offset + row).drop("_place")
+
+
 def dense_ids(df: DataFrame, order_cols: Sequence[str], id_col: str, start: int = 1,
               buckets: int | None = None, sample_from: DataFrame | None = None) -> DataFrame:
     """Number rows ``start, start+1, ...`` in ascending order of ``order_cols``.
 
     ``order_cols[0]`` must be numeric; the full list must order rows uniquely for
-    the numbering to be reproducible. No gaps and no repeats.
+    the numbering to be reproducible. No gaps and no repeats. ``sample_from`` may
+    name a cheaper frame with the same spread of keys, from which ranges are chosen.
     """
-    bucketed = range_buckets(df, order_cols[0], buckets, sample_from)
-    counts = bucketed.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("_rows"))
-    offsets = _range_offsets(counts, "_rows")
-    w = Window.partitionBy(_BUCKET).orderBy(*order_cols)
-    numbered = _one_range_per_task(bucketed).withColumn("_rn", F.row_number().over(w))
-    return (numbered.join(F.broadcast(offsets), _BUCKET)
-            .withColumn(id_col, (F.col("_offset") + F.col("_rn") + F.lit(start - 1)).cast("long"))
-            .drop(_BUCKET, "_offset", "_rn"))
+    buckets = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = range_buckets(df, order_cols[0], buckets, sample_from)
+    placed = ranges.repartitionById(buckets + 1, F.col(_BUCKET) + 1).drop(_BUCKET)
+    return _numbered(placed.sortWithinPartitions(*order_cols), id_col, start)
 
 
 def running_totals(df: DataFrame, order_col: str, weight: str, out_col: str,
@@ -104,18 +114,11 @@ def running_totals(df: DataFrame, order_col: str, weight: str, out_col: str,
             .drop(_BUCKET, "_offset", "_run"))
 
 
-def key_ids(keys: DataFrame, order_cols: Sequence[str], id_col: str) -> DataFrame:
-    """Number the distinct rows of a dimension 1..N in ascending binary order of text keys.
+def key_ids(keys: DataFrame, order_cols: Sequence[str], id_col: str, start: int = 1) -> DataFrame:
+    """Number the distinct rows of a dimension in ascending binary order of text keys.
 
-    Rows are split into ranges of the keys and saved with their range number. A row's id is its
-    position in its range plus the sizes of all earlier ranges.
+    The keys are saved first, as choosing their ranges reads them once more.
     """
-    from tillroll.functions.joins import materialize
     ordering = [F.col(c).asc_nulls_first() for c in order_cols]
     tasks = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    placed = materialize(keys.repartitionByRange(tasks, *ordering).withColumn(_BUCKET, F.spark_partition_id()))
-    offsets = _range_offsets(placed.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("_rows")), "_rows")
-    place = F.row_number().over(Window.partitionBy(_BUCKET).orderBy(*ordering))
-    return (placed.withColumn("_rn", place).join(F.broadcast(offsets), _BUCKET)
-            .withColumn(id_col, (F.col("_offset") + F.col("_rn")).cast("long"))
-            .drop(_BUCKET, "_offset", "_rn"))
+    return _numbered(materialize(keys).repartitionByRange(tasks, *ordering).sortWithinPartitions(*ordering), id_col, start)

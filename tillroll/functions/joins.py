@@ -1,4 +1,8 @@
-"""Joins to dimension tables, and tables kept between steps."""
+"""Tables kept between steps.
+
+Dimensions are saved once, when they are built. Joins to them need no hint: Spark knows the size of
+a saved table and broadcasts a small one, and adaptive execution splits the partition of a busy key.
+"""
 
 from __future__ import annotations
 
@@ -7,14 +11,6 @@ from pyspark.sql import DataFrame
 from tillroll.session import run_dir
 
 
-def join_dimension(facts: DataFrame, dim: DataFrame, on, how: str = "left") -> DataFrame:
-    """Join ``facts`` to ``dim``, saved first so that Spark picks the join by its size in bytes.
-
-    Reading a saved table also lets adaptive execution split the partition of a busy key.
-    """
-    return facts.join(materialize(dim), on, how)
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Save a table that several steps read, and read it back.
 

@@ -116,12 +116,9 @@ def join_product(spark, folder):
 
 
 def _warehouse(spark, folder) -> dict[str, DataFrame]:
-    """The five tables for the checks, which scan the fact and customers several times:
-    those two are checkpointed (country and product dimensions already are)."""
+    """The five tables for the checks; the fact is saved, as these scan it several times."""
     built = warehouse.build_warehouse(_bronze(spark, folder))
-    for name in ("fact_orders", "dim_customer"):
-        built[name] = materialize(built[name])
-    return built
+    return {**built, "fact_orders": materialize(built["fact_orders"])}
 
 
 def star_join(spark, folder):
@@ -136,7 +133,7 @@ def check_primary_keys(spark, folder):
 
 
 def check_unique(spark, folder):
-    return checks.check_unique(_warehouse(spark, folder))
+    return checks.check_unique({"dim_country": dim_country(spark, folder)})
 
 
 def check_not_null(spark, folder):

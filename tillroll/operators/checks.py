@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.joins import materialize
@@ -67,41 +67,32 @@ def check_not_null(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
-    """Non-null fact keys missing from their dimension, with the fact rows holding each."""
-    spark = next(iter(tables.values())).sparkSession
-    fact = tables["fact_orders"]
-    frames = []
-    for column, dim, dim_key in FOREIGN_KEYS:
-        # Distinct keys first: the anti join then sees one row per key, not per line.
-        keys = (fact.where(F.col(column).isNotNull())
-                .groupBy(F.col(column).cast("long").alias("key_value"))
-                .agg(F.count(F.lit(1)).alias("rows")))
-        known = tables[dim].select(F.col(dim_key).cast("long").alias("key_value"))
-        missing = keys.join(known, "key_value", "left_anti")
-        frames.append(missing.select(F.lit(column).alias("column_name"), "key_value", "rows"))
-    empty = spark.createDataFrame([], "column_name string, key_value bigint, rows bigint")
-    return _union(frames, empty)
+    """Non-null fact keys missing from their dimension, with the fact rows holding each.
+
+    All key columns are counted in one scan; the join then sees one row per key, not per line.
+    """
+    pair = lambda name, key: F.struct(F.lit(name).alias("column_name"), F.col(key).cast("long").alias("key_value"))
+    held = (tables["fact_orders"].select(F.explode(F.array(*[pair(c, c) for c, _, _ in FOREIGN_KEYS])).alias("k"))
+            .where("k.key_value is not null").groupBy("k.column_name", "k.key_value").agg(F.count(F.lit(1)).alias("rows")))
+    known = reduce(DataFrame.union, [tables[dim].select(pair(c, key).alias("k")).select("k.*") for c, dim, key in FOREIGN_KEYS])
+    return held.join(known, ["column_name", "key_value"], "left_anti")
 
 
 def check_type_bounds(tables: dict[str, DataFrame]) -> DataFrame:
-    """Values longer than their declared length or outside a 32-bit integer."""
-    spark = next(iter(tables.values())).sparkSession
-    frames = []
+    """Values longer than their declared length or outside a 32-bit integer; one scan per table."""
+    bad: dict[str, list] = {}
     for table, column, limit in LENGTH_LIMITS:
-        bad = tables[table].where(F.char_length(column) > limit)
-        frames.append(bad.groupBy(F.col(column).cast("string").alias("value"))
-                      .agg(F.count(F.lit(1)).alias("rows"))
-                      .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-                              "value", "rows"))
+        bad.setdefault(table, []).append((column, F.char_length(column) > limit))
     for table, column in INT32_COLUMNS:
-        c = F.col(column).cast("long")
-        bad = tables[table].where((c < INT32_MIN) | (c > INT32_MAX))
-        frames.append(bad.groupBy(F.col(column).cast("string").alias("value"))
-                      .agg(F.count(F.lit(1)).alias("rows"))
-                      .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-                              "value", "rows"))
-    empty = spark.createDataFrame([], "table_name string, column_name string, value string, rows bigint")
-    return _union(frames, empty)
+        bad.setdefault(table, []).append((column, ~F.col(column).between(INT32_MIN, INT32_MAX)))
+    found = []
+    for table, tests in bad.items():
+        values = F.array(*[F.when(test, F.struct(F.lit(column).alias("column_name"), F.col(column).cast("string").alias("value")))
+                           for column, test in tests])
+        found.append(tables[table].where(reduce(Column.__or__, [test for _, test in tests]))
+                     .select(F.lit(table).alias("table_name"), F.explode(F.array_compact(values)).alias("v"))
+                     .groupBy("table_name", "v.column_name", "v.value").agg(F.count(F.lit(1)).alias("rows")))
+    return reduce(DataFrame.union, found)
 
 
 def check_money_range(raw: DataFrame) -> DataFrame:

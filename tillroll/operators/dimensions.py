@@ -124,8 +124,8 @@ def merge_numbered(state: DataFrame, more: DataFrame, keys: list[str], id_col: s
     sums = [F.sum(c).cast(more.schema[c].dataType).alias(c) for c in more.columns if c not in keys]
     both = state.unionByName(more.withColumn(id_col, F.lit(None).cast("long")))
     merged = materialize(both.groupBy(*keys).agg(F.max(id_col).alias(id_col), *sums))
-    new = key_ids(merged.where(F.col(id_col).isNull()).drop(id_col), keys, id_col)
-    return merged.where(F.col(id_col).isNotNull()).unionByName(new.withColumn(id_col, F.col(id_col) + F.lit(last)))
+    new = key_ids(merged.where(F.col(id_col).isNull()).drop(id_col), keys, id_col, last + 1)
+    return merged.where(F.col(id_col).isNotNull()).unionByName(new)
 
 
 def product_key_map(dim_prod: DataFrame) -> DataFrame:

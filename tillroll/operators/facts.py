@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import date_key
 from tillroll.functions.ids import dense_ids
-from tillroll.functions.joins import join_dimension
 from tillroll.functions.money import to_money
 from tillroll.operators.dimensions import dim_country, dim_product, product_key_map
 
@@ -28,19 +27,19 @@ def fact_line_ids(clean: DataFrame, start: int = 1) -> DataFrame:
 
 def lookup_product(clean: DataFrame, key_map: DataFrame) -> DataFrame:
     """One product id per cleaned line by exact stock code; null when unmatched."""
-    return join_dimension(clean, key_map, "stock_code", "left")
+    return clean.join(key_map, "stock_code", "left")
 
 
 def lookup_country(clean: DataFrame, countries: DataFrame) -> DataFrame:
     """One country id per cleaned line by exact name; null for an unknown or null country."""
     keys = countries.select(F.col("country_name").alias("country"), "country_id")
-    return join_dimension(clean, keys, "country", "left")
+    return clean.join(keys, "country", "left")
 
 
 def join_product(clean: DataFrame, products: DataFrame) -> DataFrame:
     """Cleaned lines inner-joined to every product row of their stock code."""
     keys = products.select("stock_code", "product_id")
-    return join_dimension(clean, keys, "stock_code", "inner")
+    return clean.join(keys, "stock_code", "inner")
 
 
 def shape_fact(lines: DataFrame, extra=()) -> DataFrame:
@@ -62,7 +61,5 @@ def fact_orders(clean: DataFrame, countries: DataFrame | None = None,
         countries = dim_country(clean)
     if key_map is None:
         key_map = product_key_map(dim_product(clean))
-    keyed = lookup_country(lookup_product(clean, key_map), countries)
-    numbered = dense_ids(keyed, ["line_id"], "order_line_id", start,
-                         sample_from=clean.select("line_id"))
-    return shape_fact(numbered, extra)
+    numbered = dense_ids(clean, ["line_id"], "order_line_id", start)
+    return shape_fact(lookup_country(lookup_product(numbered, key_map), countries), extra)

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tillroll.functions.dates import day_name, day_of_week
-from tillroll.functions.joins import join_dimension
 from tillroll.functions.money import ratio_half_up, to_money
 from tillroll.operators.cleaning import clean_lines, distinct_lines, is_clean
 
@@ -128,7 +127,7 @@ def sales_by_weekday(raw: DataFrame) -> DataFrame:
 def revenue_by_region(raw: DataFrame, regions: DataFrame) -> DataFrame:
     """Revenue and share per sales region; unmapped countries fall in 'Unknown'."""
     by_country = sales_by_country(raw)
-    mapped = join_dimension(by_country, regions.select("country_name", "region"),
+    mapped = by_country.join(regions.select("country_name", "region"),
                             "country_name", "left")
     per_region = (mapped.groupBy(F.coalesce(F.col("region"), F.lit("Unknown")).alias("region"))
                   .agg(F.sum("revenue").cast(REVENUE).alias("revenue")))

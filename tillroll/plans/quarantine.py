@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.joins import join_dimension, materialize
+from tillroll.functions.joins import materialize
 from tillroll.functions.money import line_amount
 from tillroll.operators.checks import MONEY_LIMIT
 from tillroll.operators.cleaning import CLEAN_COLUMNS, WORKBOOK_COLUMNS, distinct_lines, is_clean
@@ -37,7 +37,7 @@ def judged_lines(raw: DataFrame) -> DataFrame:
     judged = materialize(lines.withColumn("reasons", found))
     fits = F.size("reasons") == 0
     described = judged.where(fits & F.col("description").isNotNull()).select("stock_code").distinct()
-    known = join_dimension(judged, described.withColumn("described", F.lit(True)), "stock_code")
+    known = judged.join(described.withColumn("described", F.lit(True)), "stock_code", "left")
     return known.withColumn("reasons", F.when(fits & F.col("described").isNull(), F.array(F.lit("product")))
                             .otherwise(F.col("reasons"))).select(*CLEAN_COLUMNS, "reasons")
 

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillroll.functions.ids import dense_ids
-from tillroll.functions.joins import join_dimension
 from tillroll.session import read_if_there
 from tillroll.operators.facts import FACT_COLUMNS, shape_fact
 
@@ -47,7 +46,7 @@ def staged_fact_rows(staging: DataFrame, products: DataFrame, countries: DataFra
     """
     prod = products.select(F.col("stock_code").alias("StockCode"), "product_id")
     ctry = countries.select(F.col("country_name").alias("Country"), "country_id")
-    joined = join_dimension(join_dimension(staging, prod, "StockCode", "inner"), ctry, "Country", "inner")
+    joined = staging.join(prod, "StockCode").join(ctry, "Country")
     lines = joined.select(
         "line_id", F.col("Invoice").alias("invoice_no"), F.col("StockCode").alias("stock_code"),
         F.col("Quantity").alias("quantity"), F.col("InvoiceDate").alias("invoice_datetime"),
@@ -96,7 +95,7 @@ def loader_fanout_audit(clean: DataFrame, products: DataFrame, countries: DataFr
     per_code = products.groupBy("stock_code").agg(F.count(F.lit(1)).alias("_k"))
     known = countries.select(F.col("country_name").alias("country"), F.lit(1).alias("_c"))
     lines = clean.select("line_id", "stock_code", "country")
-    matched = join_dimension(join_dimension(lines, per_code, "stock_code", "left"), known, "country", "left")
+    matched = lines.join(per_code, "stock_code", "left").join(known, "country", "left")
     rows = (F.coalesce(F.col("_k"), F.lit(0)) * F.coalesce(F.col("_c"), F.lit(0))).cast("long")
     return (matched.select("line_id", "stock_code", "country", rows.alias("staging_rows"))
             .where(F.col("staging_rows") != 1))

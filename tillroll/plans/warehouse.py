@@ -60,14 +60,14 @@ def build_warehouse(clean: DataFrame, start: str = CALENDAR_START,
                     end: str = CALENDAR_END, extra=()) -> dict[str, DataFrame]:
     """The four dimensions and the fact from cleaned lines; ``extra`` names further fact columns.
 
-    Country and product dimensions are saved while they are numbered and feed the fact's key lookups.
+    The dimensions are saved here, once; the fact joins their keys to numbered, saved lines.
     """
     spark = clean.sparkSession
     countries = dim_country(clean, *EXACT["dim_country"].names)
     products = dim_product(clean, *EXACT["dim_product"].names)
     return {
         "dim_country": countries,
-        "dim_customer": dim_customer(clean, *EXACT["dim_customer"].names),
+        "dim_customer": materialize(dim_customer(clean, *EXACT["dim_customer"].names)),
         "dim_product": products,
         "dim_date": dim_date(spark, start, end),
         "fact_orders": fact_orders(clean, countries, product_key_map(products), extra=extra),
@@ -109,11 +109,11 @@ def full_refresh(clean: DataFrame, root: str, load_ts: dt.datetime | None = None
     """Build the tables, run every check, and write only when the report is empty.
 
     Returns the check report and the written row counts (empty when nothing
-    was written). The built tables are checkpointed so that checks and writes
-    see the same rows.
+    was written). The fact is saved, so that its keys are looked up once
+    for all checks and the write.
     """
     built = build_warehouse(clean, start, end)
-    tables = {name: materialize(df) for name, df in built.items()}
+    tables = {**built, "fact_orders": materialize(built["fact_orders"])}
     report = materialize(data_quality_report(tables))
     if report.limit(1).count() > 0:
         log.warning("warehouse left unchanged: %d check violations", report.count())

@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.joins import join_dimension
 from tillroll.schemas import PRICE
 
 # Header names of the eight workbook fields, as exported.
@@ -79,7 +78,7 @@ def parse_sheet_rows(rows: DataFrame, sheet_index: int = 0) -> DataFrame:
     headers = sheet.where(F.col("row_no") == 1).select("source_file", F.col("cells").alias("_header"))
     data = sheet.where((F.col("row_no") > 1)
                        & ~F.forall("cells", lambda c: F.coalesce(c, F.lit("")) == ""))
-    joined = join_dimension(data, headers, "source_file", "left")
+    joined = data.join(headers, "source_file", "left")
 
     def cell(field: str) -> Column:
         pos = F.array_position("_header", HEADER_FIELDS[field])

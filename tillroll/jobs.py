@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.joins import materialize
-from tillroll.operators import audits, baskets, checks, cleaning, dimensions, facts, profiling, reports
+from tillroll.operators import (active, audits, baskets, checks, cleaning, cube, dimensions, facts, history, net,
+                                profiling, reports)
 from tillroll.plans import lake as lake_plan
 from tillroll.plans import layout, quarantine, staging, warehouse
 from tillroll.session import run_dir
@@ -272,6 +273,25 @@ def products_bought_together(spark, folder):
     return baskets.products_bought_together(_raw(spark, folder))
 
 
+def net_sales(spark, folder):
+    return net.net_sales(_raw(spark, folder))
+
+
+def sales_cube(spark, folder):
+    """Write the drill-down table and read it back."""
+    return materialize(cube.sales_cube(_raw(spark, folder)))
+
+
+def customer_history(spark, folder):
+    """Write the history table and read it back."""
+    return materialize(history.customer_history(_raw(spark, folder)))
+
+
+def rolling_active_customers(spark, folder, months=12):
+    """Store monthly summaries, then answer every window from them."""
+    return active.rolling_active(materialize(active.monthly_summaries(_raw(spark, folder))), months)
+
+
 # Audits ---------------------------------------------------------------------
 
 def resent_rows_report(spark, folder):
@@ -294,6 +314,10 @@ def late_lines_report(spark, folder):
     return audits.late_lines_report(_raw(spark, folder))
 
 
+def monitor_file_loads(spark, folder):
+    return audits.monitor_file_loads(_raw(spark, folder))
+
+
 def loader_fanout_audit(spark, folder):
     clean = _narrow(spark, folder, "stock_code", "description", "country")
     return staging.loader_fanout_audit(clean, dimensions.dim_product(clean), dimensions.dim_country(clean))

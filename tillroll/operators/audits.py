@@ -3,10 +3,11 @@ multi-country customers and late arrivals."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_close, utc_wall_clock
+from tillroll.functions.money import line_amount, price_decimal, round_half_up
 from tillroll.operators.cleaning import WORKBOOK_COLUMNS, distinct_lines, is_clean
 from tillroll.operators.dimensions import first_known
 
@@ -64,3 +65,30 @@ def late_lines_report(raw: DataFrame, grace_days: int = 7) -> DataFrame:
     return (late.groupBy("source_file", F.year("invoice_datetime").cast("int").alias("year"),
                          F.month("invoice_datetime").cast("int").alias("month"))
             .agg(F.count(F.lit(1)).alias("late_lines"), F.max(delay).cast("int").alias("max_delay_days")))
+
+
+def monitor_file_loads(raw: DataFrame) -> DataFrame:
+    """Size, losses and revenue of every landed file; ``unusual`` names figures far from earlier ones.
+
+    A figure is unusual if it differs from its mean over the three files before by more than half of
+    that mean. Only whole numbers and exact amounts are compared, and later files change nothing.
+    """
+    columns = ["line_id", "source_file", "loaded_at", "customer_id", "quantity", "unit_price"]
+    lines = raw.select(*columns).groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+    kept = is_clean(lines)
+    amount = F.when(kept, round_half_up(line_amount(F.col("quantity"), price_decimal(lines))))
+    files = lines.groupBy("source_file").agg(
+        F.max("loaded_at").alias("loaded_at"), F.count(F.lit(1)).alias("lines"),
+        (F.sum("copies") - F.count(F.lit(1))).alias("resent_rows"), F.count_if(~kept).alias("removed_lines"),
+        F.coalesce(F.sum(amount), F.lit(0)).cast("decimal(28,2)").alias("revenue"))
+    # One row per file from here on.
+    order = Window.orderBy("loaded_at", "source_file")
+    before = order.rowsBetween(-3, -1)
+
+    def differs(name: str):
+        earlier = F.sum(name).over(before)
+        return F.when(2 * F.abs(3 * F.col(name) - earlier) > earlier, F.lit(name))
+
+    unusual = F.array_compact(F.array(*[differs(name) for name in ("lines", "removed_lines", "revenue")]))
+    return files.withColumn("unusual", F.when(F.count(F.lit(1)).over(before) == 3, unusual)
+                            .otherwise(F.array().cast("array<string>")))

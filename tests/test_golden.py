@@ -115,6 +115,14 @@ def test_calendar(spark):
     assert (saturday.day_of_week, saturday.day_name, saturday.month_name) == (5, "Saturday", "December")
 
 
+def test_calendar_takes_missing_bounds_from_the_lines(spark, raw):
+    ends = lambda *bounds: dimensions.dim_date_of(raw, *bounds).agg(F.min("date_id"), F.max("date_id"), F.count("*")).first()
+    assert tuple(ends()) == (20091201, 20100331, 121)
+    assert tuple(ends("2010-03-01")) == (20100301, 20100331, 31)
+    assert tuple(ends(None, "2009-12-31")) == (20091201, 20091231, 31)
+    assert ends("2011-01-01")[2] == dimensions.dim_date_of(golden_lines(spark, rows=[])).count() == 0
+
+
 def test_no_rows(spark):
     empty = golden_lines(spark, rows=[])
     row = reports.kpi_summary(empty).first()

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.golden import ROWS, golden_lines
 from tillroll.operators import cleaning, dimensions
 from tillroll.plans import increments, quarantine, store, warehouse
+from tillroll.schemas import SHEET_ROWS
 
 
 @pytest.fixture
@@ -80,6 +81,29 @@ def test_a_stopped_load_is_run_again_with_the_same_result(spark, files, scratch_
     assert sorted(again.collect()) == sorted(clean.collect())
 
 
+def test_workbooks_are_loaded_once(spark, files, scratch_dir):
+    root = f"{scratch_dir}/warehouse"
+    _refresh(files[0], root)
+    before = warehouse.read_warehouse(spark, root)["fact_orders"].count()
+    header = ["Invoice", "StockCode", "Description", "Quantity", "InvoiceDate", "Price", "Customer ID", "Country"]
+    # Made up for the test: two equal rows, a new product and country, a guest sale, and a row that doesn't parse.
+    good = ["77", "A1", "RED MUG", "2", "2010-02-03 10:00:00", "2.5", "1.0", "Malta"]
+    cells = {"b.xlsx": [header, good, good, [*good[:6], "", "Malta"]],
+             "a.xlsx": [header, ["78", "0B", "NEW", "1", "2010-02-04 10:00:00", "1.005", "9", "France"], [*good[:3], "6 pcs", *good[4:]]]}
+    rows = spark.createDataFrame([(f, 0, "Sales", i, c) for f, own in cells.items() for i, c in enumerate(own, 1)], SHEET_ROWS)
+    found = increments.load_workbooks(rows, root).orderBy("order_line_id").collect()
+    assert [(r.source_file, r.row_no, r.order_line_id - before) for r in found] == [
+        ("a.xlsx", 2, 1), ("b.xlsx", 2, 2), ("b.xlsx", 3, 3)]
+    tables = warehouse.read_warehouse(spark, root)
+    products = {(r.stock_code, r.description): r.product_id for r in tables["dim_product"].collect()}
+    assert found[0].product_id == products["0B", "NEW"] == len(products)
+    assert tables["fact_orders"].count() == before + 3
+    assert tables["dim_customer"].where("customer_id = 1").first().country_name == "United Kingdom"
+    assert [r.reason for r in spark.read.parquet(f"{root}/quarantine_workbooks").collect()] == ["quantity"]
+    assert increments.load_workbooks(rows, root).count() == 0
+    assert warehouse.read_warehouse(spark, root)["fact_orders"].count() == before + 3
+
+
 def test_totals_too_large_for_money_do_not_stop_a_load(spark, scratch_dir):
     # Made up for the test: each line fits, the customer's and the country's totals don't.
     rows = [*ROWS, (30, "1", "A1", "RED MUG", 1000, "2010-01-03 10:00:00", 9e12, 7, "Malta"),

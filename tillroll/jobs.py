@@ -424,10 +424,9 @@ def _sales_days(spark, folder):
     return _raw(spark, folder).where(cleaning.is_clean(_raw(spark, folder))).agg(F.min(day), F.max(day)).first()
 
 
-def dim_date(spark, folder):
-    """Calendar of all days from the first to the last with sales."""
-    first, last = _sales_days(spark, folder)
-    return dimensions.dim_date(spark, str(first), str(last)) if first else dimensions.dim_date(spark).limit(0)
+def dim_date(spark, folder, first=None, last=None):
+    """Calendar of all days, by default from the first to the last with sales."""
+    return dimensions.dim_date_of(_raw(spark, folder), first, last)
 
 
 def warehouse_reset(spark, folder):

@@ -14,6 +14,7 @@ from tillroll.functions.dates import calendar
 from tillroll.functions.ids import key_ids
 from tillroll.functions.joins import materialize
 from tillroll.functions.money import ratio_half_up, to_total
+from tillroll.operators.cleaning import is_clean
 from tillroll.schemas import CALENDAR_END, CALENDAR_START, MONEY
 
 # Unrounded revenue kept in the customer state.
@@ -138,6 +139,20 @@ def dim_date(spark: SparkSession, start: str = CALENDAR_START, end: str = CALEND
     return calendar(spark, start, end)
 
 
+def dim_date_of(raw: DataFrame, first: str | None = None, last: str | None = None) -> DataFrame:
+    """The calendar from day ``first`` to ``last``; a bound not given is that of the cleaned lines' invoice dates.
+
+    Empty if a bound is missing on both sides.
+    """
+    if first is None or last is None:
+        day = F.to_date("invoice_datetime")
+        found = raw.where(is_clean(raw)).agg(F.min(day), F.max(day)).first()
+        first, last = [str(known) if known is not None else None for known in (first or found[0], last or found[1])]
+    if first is None or last is None or first > last:
+        return calendar(raw.sparkSession, CALENDAR_START, CALENDAR_END).limit(0)
+    return calendar(raw.sparkSession, first, last)
+
+
 def surrogate_keys(raw: DataFrame) -> DataFrame:
     """Dense ids for distinct non-null stock codes, in binary order; no cleaning."""
     codes = raw.where(F.col("stock_code").isNotNull()).select("stock_code").distinct()

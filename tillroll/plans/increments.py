@@ -13,9 +13,11 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tillroll.functions.ids import key_ids
 from tillroll.functions.joins import materialize
-from tillroll.operators.cleaning import clean_transactions
+from tillroll.operators.cleaning import clean_transactions, is_clean
 from tillroll.operators.dimensions import (country_state, customer_state, dim_from_country_state,
                                            dim_from_customer_state, dim_from_product_state, merge_customer_state,
                                            merge_numbered, product_key_map, product_state)
@@ -24,6 +26,7 @@ from tillroll.plans.store import Load, new_lines, next_load, published
 from tillroll.plans.warehouse import KEYS, SCHEMAS, reset_warehouse, write_fact
 from tillroll.schemas import EXACT, FACT_ORDERS
 from tillroll.session import read_if_there
+from tillroll.sources.workbooks import parse_sheet_rows, parsed_lines, quarantine
 
 # Id, exact totals and columns of the dimensions that number their keys.
 NUMBERED = {"dim_product": ("product_id", product_state, dim_from_product_state),
@@ -109,6 +112,44 @@ def update_dimension(raw: DataFrame, root: str, name: str) -> DataFrame:
     return load.read(name).select(*SCHEMAS[name].names)
 
 
+def append_lines(load: Load, clean: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Merge new cleaned lines into the dimensions, append them to the fact, and publish the load.
+
+    Returns the new fact rows, with the columns of ``clean`` that ``extra`` names.
+    """
+    clean = materialize(clean)
+    stamp = F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp")
+    for name in ("dim_product", "dim_country", "dim_customer"):
+        merge_dimension(load, name, clean, stamp)
+    key_map = product_key_map(load.read("dim_product"))
+    fact = materialize(fact_orders(clean, load.read("dim_country"), key_map, load.last_id + 1, extra))
+    write_fact(load, fact.drop(*extra).withColumn("created_at", stamp))
+    load.publish()
+    return fact
+
+
+def load_workbooks(rows: DataFrame, root: str) -> DataFrame:
+    """Take uploaded workbooks that the warehouse below ``root`` does not hold yet all the way into it.
+
+    Rows that do not parse go to ``root``/quarantine_workbooks with their reasons, in a folder per
+    load. The others are cleaned and loaded after all earlier lines, by file and row; rows that
+    repeat each other all count. Returns (source_file, row_no) and the fact row of each loaded row.
+    """
+    spark = rows.sparkSession
+    load = next_load(spark, root)
+    parsed = materialize(parse_sheet_rows(new_lines(rows, load)))
+    load.files = [r[0] for r in parsed.select("source_file").distinct().collect()]
+    place = ["source_file", "row_no"]
+    if not load.files:
+        return spark.createDataFrame([], StructType([*parsed.select(*place).schema.fields, *FACT_ORDERS.fields]))
+    quarantine(parsed).write.parquet(f"{root}/quarantine_workbooks/load={load.number:08d}-{load.name}")
+    lines = parsed_lines(parsed)
+    # A customer's first country is that of the smallest line id, so new ids follow the known ones.
+    last = load.read("dim_customer").agg(F.max("first_line_id")).first()[0] or 0
+    numbered = key_ids(lines.where(is_clean(lines)), place, "line_id", last + 1)
+    return append_lines(load, clean_transactions(numbered, extra=place), tuple(place))
+
+
 def load_warehouse_increment(raw: DataFrame, root: str) -> DataFrame:
     """Load the files in ``raw`` that the warehouse below ``root`` does not hold yet.
 
@@ -125,12 +166,5 @@ def load_warehouse_increment(raw: DataFrame, root: str) -> DataFrame:
     load.files = [r[0] for r in pending.select("source_file").distinct().collect()]
     if not load.files:
         return spark.createDataFrame([], FACT_ORDERS)
-    clean = materialize(clean_transactions(pending))
-    stamp = F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp")
-    for name in ("dim_product", "dim_country", "dim_customer"):
-        merge_dimension(load, name, clean, stamp)
-    key_map = product_key_map(load.read("dim_product"))
-    fact = fact_orders(clean, load.read("dim_country"), key_map, load.last_id + 1)
-    write_fact(load, fact.withColumn("created_at", stamp))
-    load.publish()
+    append_lines(load, clean_transactions(pending))
     return load.read("fact_orders", [load.number]).select(*FACT_ORDERS.names)

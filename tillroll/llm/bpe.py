@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,7 +28,7 @@ from tillroll.llm.text import free_name, read
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS = "byte_bpe_multi_50k.tiktoken"
 # Entries that a task remembers at most; then it starts anew, which changes no result.
-REMEMBERED = 700_000
+REMEMBERED = 500_000
 # Rows encoded together.
 ROWS = 2000
 
@@ -47,15 +48,25 @@ class Encoder:
         self.ranks, self.tokens = ranks, {i: t for t, i in ranks.items()}
         self.split = regex.compile(split)
         self.longest = max(map(len, ranks))
-        self.whole = {t: i for t, i in ranks.items() if self._merged(t) == [t]}
+        # The two tokens that merge last into each token that BPE can make; none for single bytes.
+        self.halves: dict[int, tuple[int, int] | None] = {}
+        # Ids of these tokens, and -1 for what only begins one.
+        self.begins: dict[bytes, int] = {}
+        for token, i in ranks.items():
+            parts = self._merged(token)
+            if len(parts) < 3:
+                self.halves[i] = (ranks[parts[0]], ranks[parts[1]]) if len(parts) == 2 else None
+                self.begins[token] = i
+                for end in range(1, len(token)):
+                    self.begins.setdefault(token[:end], -1)
         self.pairs: dict[tuple[int, int], bool] = {}
         self.pieces: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
 
     def _merged(self, data: bytes) -> list[bytes]:
-        """The parts that merging the best-ranked neighbours leaves of a short byte string."""
+        """What merging the best-ranked neighbours leaves of a byte string, without the merge that makes it whole."""
         parts = [data[i:i + 1] for i in range(len(data))]
-        while len(parts) > 1:
+        while len(parts) > 2:
             best = min((self.ranks.get(a + b, len(self.ranks)), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
             if best[0] == len(self.ranks):
                 break
@@ -64,13 +75,27 @@ class Encoder:
         return parts
 
     def _stand(self, left: int, right: int) -> bool:
-        """Whether BPE leaves the two tokens as they are when they are neighbours."""
+        """Whether BPE leaves the two tokens as they are when they are neighbours.
+
+        Their merges are undone, latest first, down to single bytes. If the parts that meet at the
+        border could merge before the next merge that was undone, BPE would have done that instead.
+        """
         known = self.pairs.get((left, right))
         if known is None:
             if len(self.pairs) >= REMEMBERED:
                 self.pairs.clear()
-            a, b = self.tokens[left], self.tokens[right]
-            known = self.pairs[left, right] = self._merged(a + b) == [a, b]
+            a, b, limit, known = left, right, len(self.ranks), True
+            while known:
+                known = self.ranks.get(self.tokens[a] + self.tokens[b], limit) >= limit
+                inner, outer = self.halves[a], self.halves[b]
+                if inner is None and outer is None:
+                    break
+                # Of equal merges the one further left comes first.
+                if outer is None or inner is not None and a > b:
+                    limit, a = a, inner[1]
+                else:
+                    limit, b = b + 1, outer[0]
+            self.pairs[left, right] = known
         return known
 
     def prefixes(self, data: bytes, last: list[int] | None = None, changed: int | None = None) -> list[int]:
@@ -80,13 +105,19 @@ class Encoder:
         ``changed`` bytes (by default: in all its bytes); they are kept.
         """
         last = [-1] if last is None else last[:None if changed is None else changed + 1]
-        whole, stand = self.whole.get, self._stand
+        token_at, stand, done = self.begins.get, self._stand, len(last) - 1
+        starts = [s for s in range(max(0, done - self.longest), done) if data[s:done] in self.begins]
         for end in range(len(last), len(data) + 1):
-            for start in range(max(0, end - self.longest), end):
-                token = whole(data[start:end])
-                if token is not None and (not start or stand(last[start], token)):
-                    last.append(token)
-                    break
+            starts.append(end - 1)
+            going, found = [], None  # a start from which no token goes on is done with
+            for start in starts:
+                token = token_at(data[start:end])
+                if token is not None:
+                    going.append(start)
+                    if found is None and token >= 0 and (not start or stand(last[start], token)):
+                        found = token
+            last.append(found)
+            starts = going
         return last
 
     def read_back(self, last: list[int]) -> list[int]:
@@ -105,7 +136,7 @@ class Encoder:
             if token is None:
                 last, before = self.prefixes(data, last, _shared(before, data)), data
             ids = [token] if token is not None else self.read_back(last)
-            self.pieces[data.decode()] = np.array(ids, "<u4").tobytes()
+            self.pieces[data.decode()] = struct.pack(f"<{len(ids)}I", *ids)
 
     def encode_all(self, texts: list[str | None]) -> list[bytes | None]:
         """Ids of each text, each match of the split pattern encoded for itself.

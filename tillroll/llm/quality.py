@@ -114,8 +114,7 @@ def judge(docs: DataFrame, text: str = "text", rules=RULES) -> DataFrame:
 
 def keep_good(docs: DataFrame, text: str = "text", rules=RULES) -> DataFrame:
     """The rows of ``docs`` that pass every rule, with their columns unchanged."""
-    judged = judge(docs, text, rules)
-    return judged.where(F.col(judged.columns[-1])["kept"]).select(*[F.col(f"`{c}`") for c in docs.columns])
+    return docs.where(let(figures(F.col(text)), lambda found: passes(found, rules)))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

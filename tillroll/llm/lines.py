@@ -152,14 +152,16 @@ def _edited_links(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     texts = _lines(docs).where(F.length("line") >= MIN_CHARS).join(
         firsts.select("h", F.col("first.*")), ["h", "doc", "line_no"], "left_semi")
     entries = texts.select("h", F.explode(_runs(F.col("line"))).alias("key"))
-    shared = saved(entries.groupBy("key").count().where("count > 1").select("key"), "lines-shared")
+    shared = saved(entries.groupBy("key").agg(F.count("*").cast("int").alias("n")).where("n > 1"), "lines-shared")
     side = F.broadcast(shared) if shared.count() <= MAX_BROADCAST else shared
     members = saved(entries.join(side, "key").distinct().join(firsts.select("h", "first"), "h"), "lines-runs")
     earliest = members.groupBy("key").agg(F.min_by("h", "first").alias("b"))
     begun = saved(members.join(earliest, "key").where("h != b").select(F.col("h").alias("a"), "b").distinct(), "lines-pairs")
     links = saved(_few_edits(docs, begun), "lines-links")
-    open_ = members.join(links.select(F.col("a").alias("h")), "h", "left_anti")
-    earlier = members.select("key", F.col("h").alias("b"), F.col("first").alias("rival"))
+    # Of two lines that share a run, one is the earliest: only runs of three or more need another look.
+    often = members.where("n > 2").drop("n")
+    open_ = often.join(links.select(F.col("a").alias("h")), "h", "left_anti")
+    earlier = often.select("key", F.col("h").alias("b"), F.col("first").alias("rival"))
     rest = saved(open_.join(earlier, "key")
                  .where("rival < first")
                  .select(F.col("h").alias("a"), "b").distinct().join(begun, ["a", "b"], "left_anti"), "lines-pairs")
@@ -205,7 +207,8 @@ def later_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 def mark_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with the numbers of the lines to remove, as the last column; null where none goes."""
     gone, key = free_name(docs, "repeated_lines"), free_name(docs, "doc_key")
-    found = later_copies(docs, doc_id, text).groupBy("doc").agg(F.collect_set("line_no").alias(gone))
+    # Saved, so that Spark knows its size and need not move the texts to join it if it is small.
+    found = saved(later_copies(docs, doc_id, text).groupBy("doc").agg(F.collect_set("line_no").alias(gone)), "lines-gone")
     return docs.join(found.withColumnRenamed("doc", key), F.col(doc_id) == F.col(key), "left").drop(key)
 
 

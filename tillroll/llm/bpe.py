@@ -28,7 +28,9 @@ from tillroll.llm.text import free_name, read
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS = "byte_bpe_multi_50k.tiktoken"
 # Entries that a task remembers at most; then it starts anew, which changes no result.
-REMEMBERED = 500_000
+REMEMBERED = 700_000
+# Token pairs are cheaper to judge anew.
+REMEMBERED_PAIRS = 200_000
 # Rows encoded together.
 ROWS = 2000
 
@@ -82,7 +84,7 @@ class Encoder:
         """
         known = self.pairs.get((left, right))
         if known is None:
-            if len(self.pairs) >= REMEMBERED:
+            if len(self.pairs) >= REMEMBERED_PAIRS:
                 self.pairs.clear()
             a, b, limit, known = left, right, len(self.ranks), True
             while known:

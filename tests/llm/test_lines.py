@@ -18,10 +18,14 @@ def distance(a, b):
     return row[-1]
 
 
+def units(line):
+    words = [w for w in re.split(r"\s+|(?<=[\u2e80-\ud7ff])", line) if w]
+    return (True, words) if len(words) >= 10 else (False, list(line))
+
+
 def similar(a, b):
-    runs = [{tuple(w[i:i + 4]) for i in range(len(w) - 3)} for w in (re.split(r"\s+", x) for x in (a, b))]
-    edits = distance(a, b)
-    return edits <= 1 or edits <= max(len(a), len(b)) // 10 and bool(runs[0] & runs[1])
+    (by_word, a), (other, b) = units(a), units(b)
+    return by_word == other and distance(a, b) <= min(3, min(len(a), len(b)) // 10)
 
 
 def edited(rng, line, times):
@@ -58,22 +62,26 @@ def test_later_copies_equal_brute_force(spark, max_shared):
     assert {tuple(r) for r in found.collect()} == wanted
 
 
-def test_allowed_edits_grow_with_length(spark):
+@pytest.mark.parametrize("max_shared", [64, 2])
+def test_changed_words_equal_brute_force(spark, max_shared):
     rng = random.Random(9)
     vocabulary = ["".join(rng.choices("abcdefgh", k=rng.randrange(2, 9))) for _ in range(300)]
     texts = []
-    for size in (12, 30, 60, 150) * 3:
+    for size in (9, 10, 12, 20, 31, 33, 60) * 2:
         words = rng.choices(vocabulary, k=size)
-        texts.append(" ".join(words))
-        for changed in (1, size // 12, size // 4):
+        for changes in (0, 1, 2, 2, 3, 3, 3, 4, 5):
             other = list(words)
-            for i in rng.sample(range(size), changed):
-                other[i] = rng.choice(vocabulary)
+            for _ in range(changes):
+                i = rng.randrange(len(other))
+                other[i:i + rng.randrange(2)] = rng.choices(vocabulary, k=rng.randrange(2))
             texts.append(" ".join(other))
     texts += ["今天天气很好我们一起去公园散步然后回家吃饭看书", "今天天气很好我们一起去花园散步然后回家吃面看书"]
-    found = {r.doc for r in lines.later_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
-    assert found == {i for i, x in enumerate(texts) if any(similar(x, y) for y in texts[:i])} | {len(texts) - 1}
-    assert len(found) > 20
+    rng.shuffle(texts)
+    texts.append("x" * 100_000 + " y" * 5000)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc for r in lines.later_copies(docs, max_shared=max_shared).collect()}
+    assert found == {i for i, x in enumerate(texts) if any(x == y or min(len(x), len(y)) >= 20 and similar(x, y) for y in texts[:i])}
+    assert 30 < len(found) < 120
 
 
 def test_emptied_documents_go_and_columns_stay(spark):

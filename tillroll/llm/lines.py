@@ -2,27 +2,24 @@
 
 A line goes if an equal line starts earlier, in the order of document id and line number, and a
 line of ``MIN_CHARS`` or more also if a similar one does; lines are judged on the input, not on
-what is left. Two lines are similar if
+what is left. Lines of ``MIN_WORDS`` or more words are compared word by word, shorter ones
+character by character, and each kind with its own only. Two lines are similar if inserting,
+deleting or replacing one unit for every ``UNITS_PER_EDIT`` of the shorter line, and at most
+``MAX_EDITS``, turns one into the other.
 
-- one insertion, deletion or substitution turns one into the other, or
-- the edits between them are at most one for every ``CHARS_PER_EDIT`` characters of the longer,
-  and they share ``RUN`` words in a row. Edits spread so evenly that no such run is left are not
-  looked for beyond the first.
-
-For one edit, lines are split into two segments, so that two similar lines share one whole;
-segments are indexed with the line's length and position, and candidates are verified by a
-banded, bit-parallel edit distance. For more edits, lines meet under the runs of words they share,
-wherever these stand. Each is held against the earliest line of every run first; only those that
-this does not settle are held against all earlier lines.
+With t edits allowed, a line is split into t + 1 segments, one of which every similar line holds
+unchanged. Segments are indexed with their number and the line's length; each line looks up its
+own parts of that size, for every length that a similar shorter line can have and at every place
+to which the edits can move the segment. A banded, bit-parallel edit distance decides.
 
 Equal lines (compared by a 64-bit hash) count once, so a line that millions of documents share
-costs one comparison. A segment shared by more than ``MAX_SHARED`` different lines is not paired
-up; its lines are grouped by what remains when one character is left out, which finds the same
-neighbours in time linear in their number.
+costs one comparison. Lines that share a segment are first held against the earliest of them.
+What this leaves open is held against all earlier ones, unless more than ``MAX_SHARED`` share the
+segment: then the rest of each line is split again, as the edits must lie there.
 
 Documents that lose their last line with a word are dropped as copies. Null text stays null and
 blank lines stay; extra columns pass through unchanged. Rows that repeat a document id
-are cleaned alike, by their first copy's lines.
+are cleaned alike, by their first copy's lines; rows without an id lose nothing.
 """
 
 from __future__ import annotations
@@ -33,35 +30,44 @@ from pyspark.sql import functions as F
 from tillroll.llm.text import SPACE_CHARS, SPACES, free_name, let, read, saved
 
 MIN_CHARS = 20
-EDITS = 1
-CHARS_PER_EDIT = 10
-RUN = 4
+MIN_WORDS = 10
+UNITS_PER_EDIT = 10
+MAX_EDITS = 3
 # Characters of East Asian scripts, which write no spaces; each counts as a word.
 EAST_ASIAN = r"[\x{2E80}-\x{D7FF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}]"
 MAX_SHARED = 64
-# Line hashes of 8 bytes each that may be sent to every executor, 16 MB in all.
-MAX_BROADCAST = 2_000_000
+# How often the rest of a line is split again.
+MAX_SPLITS = 3
+
+
+def _chars(text: Column) -> Column:
+    return F.filter(F.split(text, ""), lambda c: c != "")
+
 
+def within_edits(a: Column, b: Column, edits: int = 1) -> Column:
+    """Whether two texts lie within ``edits`` edits of each other."""
+    return units_within_edits(_chars(a), _chars(b), edits)
 
-def within_edits(a: Column, b: Column, edits: int = EDITS) -> Column:
-    """Whether two texts lie within ``edits`` edits of each other.
 
-    Bit d of ``state[e]`` tells whether, after the characters of ``b`` read so far, ``a`` can be
-    ``d - edits`` characters ahead at a cost of at most e edits.
+def units_within_edits(a: Column, b: Column, edits: int) -> Column:
+    """Whether two arrays lie within ``edits`` inserted, deleted or replaced elements of each other.
+
+    Bit d of ``state[e]`` tells whether, after the elements of ``b`` read so far, ``a`` can be
+    ``d - edits`` elements ahead at a cost of at most e edits.
     """
     full = (1 << (2 * edits + 1)) - 1
     begin = [1 << edits]
     for _ in range(edits):
         begin.append((begin[-1] | begin[-1] << 1) & full)
 
-    def matches(chars: Column) -> Column:
+    def matches(own: Column, other: Column) -> Column:
         def mask(c: Column, j: Column) -> Column:
             bits = F.lit(0)
             for d in range(2 * edits + 1):
-                same = F.when(j + d - edits >= 0, F.get(chars, j + d - edits) == c)
+                same = F.when(j + d - edits >= 0, F.get(own, j + d - edits) == c)
                 bits = bits + F.when(same, 1 << d).otherwise(0)
             return bits
-        return F.transform(F.filter(F.split(b, ""), lambda c: c != ""), mask)
+        return F.transform(other, mask)
 
     def step(state: Column, mask: Column) -> Column:
         new = [state[0].bitwiseAND(mask)]
@@ -71,9 +77,8 @@ def within_edits(a: Column, b: Column, edits: int = EDITS) -> Column:
             new.append(state[e].bitwiseAND(mask).bitwiseOR(replaced_or_extra).bitwiseOR(missing))
         return F.array(*new)
 
-    ahead = F.length(a) - F.length(b) + edits
-    reached = F.transform(F.array(F.split(a, "")), lambda chars: F.aggregate(
-        matches(chars), F.array(*map(F.lit, begin)), step)[edits])[0]
+    ahead = F.size(a) - F.size(b) + edits
+    reached = let(a, lambda own: F.aggregate(matches(own, b), F.array(*map(F.lit, begin)), step)[edits])
     return F.when(ahead.between(0, 2 * edits), F.call_function("shiftright", reached, ahead).bitwiseAND(F.lit(1)) == 1) \
         .otherwise(False)
 
@@ -85,121 +90,114 @@ def _lines(docs: DataFrame) -> DataFrame:
             .withColumn("h", F.xxhash64("line")))
 
 
-def _segments(line: Column) -> list[Column]:
-    """Keys under which a line meets similar ones: two index entries, then two probes.
-
-    With one edit there are two halves. A line of equal length shares a half in place; a line
-    shorter by one shares its first half with the start, or its second half with the end.
-    """
-    n = F.length(line)
-    half, less = F.floor(n / 2).cast("int"), F.floor((n - 1) / 2).cast("int")
-    return [F.xxhash64(n, F.lit(0), F.substring(line, F.lit(1), half)),
-            F.xxhash64(n, F.lit(1), F.substring(line, half + 1, n)),
-            F.xxhash64(n - 1, F.lit(0), F.substring(line, F.lit(1), less)),
-            F.xxhash64(n - 1, F.lit(1), F.substring(line, less + 2, n))]
-
-
-def _with_text(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(h, line) of the lines whose hash is in ``wanted``, once each."""
-    side = F.broadcast(wanted) if wanted.count() <= MAX_BROADCAST else wanted
-    return _lines(docs).select("h", "line").join(side, "h", "left_semi").dropDuplicates(["h"])
-
-
-def _crowded_links(lines: DataFrame) -> DataFrame:
-    """Links (a, b) between similar lines, through the texts that arise by leaving out one character.
-
-    Lines equal but for the character at one place form a clique, and so do a line and all lines
-    that hold one character more; each member is linked with the clique's earliest line.
-    """
-    n = F.length("line")
-    cut = F.transform(F.sequence(F.lit(1), n), lambda i: F.struct(
-        i.alias("at"), F.xxhash64(F.substring("line", F.lit(1), i - 1), F.lit("|"),
-                                  F.substring("line", i + 1, n)).alias("rest")))
-    same_place = lines.select("h", "first", n.alias("n"), F.explode(cut).alias("c")).select(
-        F.xxhash64("n", "c.at", "c.rest").alias("key"), "h", "first")
-    without = F.array_distinct(F.transform(F.sequence(F.lit(1), n), lambda i: F.xxhash64(
-        F.concat(F.substring("line", F.lit(1), i - 1), F.substring("line", i + 1, n)))))
-    longer = lines.select(F.explode(without).alias("key"), F.col("h").alias("b"), F.col("first").alias("b_first"))
-    by_place = same_place.groupBy("key").agg(F.min_by("h", "first").alias("a"), F.count("*").alias("n"))
-    pairs = (same_place.join(by_place.where("n > 1").drop("n"), "key")
-             .select("a", F.col("h").alias("b")).where("a != b"))
-    whole = lines.select(F.col("h").alias("key"), F.col("first").alias("a_first"))
-    earliest = longer.groupBy("key").agg(F.min_by("b", "b_first").alias("b"))
-    return (pairs.union(whole.join(longer, "key").select("key", "b"))
-            .union(whole.join(earliest, "key").select("key", "b")))
-
-
-def _runs(line: Column) -> Column:
-    """Hashes of every ``RUN`` words in a row."""
+def _units(line: Column) -> Column:
+    """The words of a line, or its characters if it has few words."""
     words = F.when(line.rlike(EAST_ASIAN), F.split(line, f"{SPACES}|(?<={EAST_ASIAN})")).otherwise(F.split(line, SPACES))
-    return let(words, lambda words: F.when(F.size(words) >= RUN, F.array_distinct(F.transform(
-        F.sequence(F.lit(1), F.size(words) - (RUN - 1)), lambda i: F.xxhash64(F.slice(words, i, RUN))))))
-
-
-def _few_edits(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs (a, b) of line hashes with few edits for their length."""
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("h")).distinct()
-    texts = saved(_with_text(docs, saved(ends, "lines-ends")), "lines-text")
-    most = F.floor(F.greatest(F.length("left"), F.length("right")) / CHARS_PER_EDIT).cast("int")
-    return (pairs.join(texts.select(F.col("h").alias("a"), F.col("line").alias("left")), "a")
-            .join(texts.select(F.col("h").alias("b"), F.col("line").alias("right")), "b")
-            .where(F.abs(F.length("left") - F.length("right")) <= most)
-            .where(F.call_function("levenshtein", "left", "right", most) >= 0).select("a", "b"))
-
-
-def _edited_links(docs: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Links (a, b) from lines to earlier ones with few edits for their length, one or more for each such line."""
-    texts = _lines(docs).where(F.length("line") >= MIN_CHARS).join(
-        firsts.select("h", F.col("first.*")), ["h", "doc", "line_no"], "left_semi")
-    entries = texts.select("h", F.explode(_runs(F.col("line"))).alias("key"))
-    shared = saved(entries.groupBy("key").agg(F.count("*").cast("int").alias("n")).where("n > 1"), "lines-shared")
-    side = F.broadcast(shared) if shared.count() <= MAX_BROADCAST else shared
-    members = saved(entries.join(side, "key").distinct().join(firsts.select("h", "first"), "h"), "lines-runs")
-    earliest = members.groupBy("key").agg(F.min_by("h", "first").alias("b"))
-    begun = saved(members.join(earliest, "key").where("h != b").select(F.col("h").alias("a"), "b").distinct(), "lines-pairs")
-    links = saved(_few_edits(docs, begun), "lines-links")
-    # Of two lines that share a run, one is the earliest: only runs of three or more need another look.
-    often = members.where("n > 2").drop("n")
-    open_ = often.join(links.select(F.col("a").alias("h")), "h", "left_anti")
-    earlier = often.select("key", F.col("h").alias("b"), F.col("first").alias("rival"))
-    rest = saved(open_.join(earlier, "key")
-                 .where("rival < first")
-                 .select(F.col("h").alias("a"), "b").distinct().join(begun, ["a", "b"], "left_anti"), "lines-pairs")
-    return links.union(_few_edits(docs, rest))
+    return let(F.filter(words, lambda w: w != ""), lambda w: F.when(F.size(w) >= MIN_WORDS, w).otherwise(_chars(line)))
+
+
+def _allowed(n: Column) -> Column:
+    """Edits allowed where the shorter line has ``n`` units."""
+    return F.least(F.lit(MAX_EDITS), F.floor(n / UNITS_PER_EDIT).cast("int"))
+
+
+def _places(edits: int, longer: int, own: bool) -> Column:
+    """(segment, shift) of the parts under which a line is indexed, or looks for lines shorter by ``longer``."""
+    found = []
+    for i in range(edits + 1):
+        after = edits - i  # edits before segment i shift it by i at most, those behind it by the rest
+        shifts = [0] if own else range(max(-i, longer - after), min(i, longer + after) + 1)
+        found += [F.struct(F.lit(i).alias("i"), F.lit(shift).alias("shift")) for shift in shifts
+                  if own or longer or shift]  # lines of equal length already meet where both are indexed
+    return F.array(*found) if found else F.array().cast("array<struct<i:int,shift:int>>")
+
+
+def _roles(n: Column) -> Column:
+    """What a line of ``n`` units does: it is indexed, and looks for lines of its length or shorter ones."""
+    def role(longer: int, own: bool) -> Column:
+        return F.struct(_allowed(n - longer).alias("edits"), F.lit(longer).alias("longer"), F.lit(own).alias("own"))
+    return F.filter(F.array(role(0, True), *[role(d, False) for d in range(MAX_EDITS + 1)]),
+                    lambda r: (r["edits"] > 0) & (r["longer"] <= r["edits"]))
+
+
+def _parts(lines: DataFrame) -> DataFrame:
+    """One row for each key of each line, with the units outside that part as ``rest``."""
+    edits, longer, own = F.col("role.edits"), F.col("role.longer"), F.col("role.own")
+    places = F.coalesce(*[F.when((edits == e) & (longer == d) & (own == o), _places(e, d, o))
+                          for e in range(1, MAX_EDITS + 1) for d in range(e + 1) for o in (True, False) if d == 0 or not o])
+    size = F.size("units") - longer
+    begin = F.floor(size * F.col("p.i") / (edits + 1)).cast("int")
+    length = F.floor(size * (F.col("p.i") + 1) / (edits + 1)).cast("int") - begin
+    at = F.greatest(begin + F.col("p.shift"), F.lit(0))
+    part = F.slice("units", at + 1, F.greatest(length, F.lit(0)))
+    rest = F.concat(F.slice("units", F.lit(1), at), F.slice("units", at + length + 1, F.size("units")))
+    return lines.select("h", "first", "key", "role", "units", F.explode(places).alias("p")).select(
+        "h", "first", "role", F.xxhash64("key", size, "p.i", part).alias("key"), rest.alias("rest"))
+
+
+def _beaten(lines: DataFrame, pairs: DataFrame) -> DataFrame:
+    """(h) of the later line of every pair (a, b) of similar lines."""
+    pairs = saved(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a != b").distinct(),
+                  "lines-pairs")
+    ends = saved(pairs.select(F.explode(F.array("a", "b")).alias("h")).distinct(), "lines-ends")
+    texts = saved(lines.join(ends, "h", "left_semi").select("h", F.struct("first", _units(F.col("line")).alias("units")).alias("x")),
+                  "lines-text")
+    both = (pairs.join(texts.select(F.col("h").alias("a"), F.col("x").alias("left")), "a")
+            .join(texts.select(F.col("h").alias("b"), F.col("x").alias("right")), "b"))
+    left, right = F.col("left.units"), F.col("right.units")
+    most = _allowed(F.least(F.size(left), F.size(right)))
+    # Every edit changes one unit at most: a cheap test before the exact one.
+    close = (both.where(F.abs(F.size(left) - F.size(right)) <= most)
+             .where((F.size(F.array_except(left, right)) <= most) & (F.size(F.array_except(right, left)) <= most)))
+    near = F.coalesce(*[F.when(most == e, units_within_edits(left, right, e)) for e in range(1, MAX_EDITS + 1)])
+    return close.where(near).select(F.when(F.col("left.first") < F.col("right.first"), F.col("b"))
+                                    .otherwise(F.col("a")).alias("h")).distinct()
+
+
+def _similar_to_earlier(lines: DataFrame, max_shared: int) -> DataFrame:
+    """(h) of every line that is similar to an earlier one; ``lines`` has one row for each text."""
+    units = lines.select("h", "first", F.lit(0).cast("long").alias("key"), _units(F.col("line")).alias("units"))
+    level = units.select("*", F.explode(_roles(F.size("units"))).alias("role"))
+    found = []
+    for split in range(MAX_SPLITS + 1):
+        parts = _parts(level)
+        shared = saved(parts.groupBy("key").agg(F.count("*").alias("n"), F.min("h").alias("a"), F.max("h").alias("b"),
+                                                F.max("role.own").alias("own"))
+                       .where("own and a < b").drop("own"), "lines-shared")
+        many = shared.where("n > 2").select("key", "n")
+        members = saved(parts.select("key", "h", "first").join(many, "key"), "lines-members")
+        earliest = members.groupBy("key").agg(F.min_by("h", "first").alias("b"))
+        begun = shared.where("n = 2").select("a", "b").union(
+            members.join(earliest, "key").select(F.col("h").alias("a"), "b"))
+        found.append(saved(_beaten(lines, begun), "lines-found"))
+        settled = found[0]
+        for more in found[1:]:
+            settled = settled.union(more)
+        open_ = members.join(settled.distinct(), "h", "left_anti").join(earliest.withColumnRenamed("b", "h"), ["key", "h"], "left_anti")
+        few = F.col("n") <= max_shared if split < MAX_SPLITS else F.lit(True)
+        rivals = members.where(few).select("key", F.col("h").alias("b"), F.col("first").alias("rival"))
+        found.append(saved(_beaten(lines, open_.where(few).join(rivals, "key").where("rival < first")
+                                   .select(F.col("h").alias("a"), "b")), "lines-found"))
+        crowded = saved(open_.where(~few).select("key").distinct(), "lines-crowded")
+        if crowded.isEmpty():
+            break
+        level = saved(parts.join(crowded, "key", "left_semi").select("h", "first", "key", "role", F.col("rest").alias("units")),
+                      "lines-rest")
+    every = found[0]
+    for more in found[1:]:
+        every = every.union(more)
+    return every.distinct()
 
 
 def later_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                  max_shared: int = MAX_SHARED) -> DataFrame:
     """(doc, line_no) of every line that repeats or nearly repeats an earlier one."""
-    docs = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text"))
-    keys = F.when(F.length("line") >= MIN_CHARS, F.array(*_segments(F.col("line"))))
-    lines = saved(_lines(docs).select("doc", "line_no", "h", keys.alias("keys")), "lines")
-    firsts = saved(lines.groupBy("h").agg(F.min(F.struct("doc", "line_no")).alias("first"),
-                                          F.any_value("keys").alias("keys")), "lines-first")
-    entries = firsts.select("h", F.posexplode("keys").alias("part", "key")).select(
-        "h", "key", (F.col("part") < 2).alias("own"))
-    shared = (entries.groupBy("key").agg(F.count("*").alias("n"), F.max("own").alias("own"))
-              .where("own and n > 1").select("key", "n"))
-    members = saved(entries.join(shared, "key"), "lines-members")
-    firsts = firsts.drop("keys")
-    few = members.where(F.col("n") <= max_shared)
-    pairs = saved(few.where("own").select("key", F.col("h").alias("a"))
-                  .join(few.select("key", F.col("h").alias("b"), "own"), "key")
-                  .where("a < b or (a > b and not own)").select("a", "b").distinct(), "lines-pairs")
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("h")).distinct()
-    texts = saved(_with_text(docs, saved(ends, "lines-ends")), "lines-text")
-    near = (pairs.join(texts.select(F.col("h").alias("a"), F.col("line").alias("left")), "a")
-            .join(texts.select(F.col("h").alias("b"), F.col("line").alias("right")), "b")
-            .where(within_edits(F.col("left"), F.col("right"))).select("a", "b"))
-    crowd = saved(members.where(F.col("n") > max_shared).select("h").distinct(), "lines-crowd")
-    if not crowd.isEmpty():
-        near = near.union(_crowded_links(_with_text(docs, crowd).join(firsts, "h")))
-    near = near.union(_edited_links(docs, firsts))
-    both = near.union(near.select("b", "a")).toDF("h", "other")
-    beaten = (both.join(firsts, "h")
-              .join(firsts.select(F.col("h").alias("other"), F.col("first").alias("rival")), "other")
-              .where("rival < first").select("h").distinct().withColumn("beaten", F.lit(True)))
-    return (lines.drop("keys").join(firsts.join(beaten, "h", "left"), "h")
+    lines = _lines(docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text")))
+    firsts = saved(lines.groupBy("h").agg(F.min(F.struct("doc", "line_no", "line")).alias("f"))
+                   .select("h", F.struct("f.doc", "f.line_no").alias("first"), "f.line"), "lines-first")
+    beaten = saved(_similar_to_earlier(firsts.where(F.length("line") >= MIN_CHARS), max_shared), "lines-beaten")
+    return (lines.select("doc", "line_no", "h")
+            .join(firsts.select("h", "first").join(beaten.withColumn("beaten", F.lit(True)), "h", "left"), "h")
             .where(F.col("beaten") | (F.struct("doc", "line_no") != F.col("first")))
             .select("doc", "line_no"))
 

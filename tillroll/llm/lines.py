@@ -13,7 +13,8 @@ own parts of that size, for every length that a similar shorter line can have an
 to which the edits can move the segment. A banded, bit-parallel edit distance decides.
 
 Equal lines (compared by a 64-bit hash) count once, so a line that millions of documents share
-costs one comparison. Lines that share a segment are first held against the earliest of them.
+costs one comparison; words are compared by 32-bit hash. Lines that share a segment are first held
+against the earliest of them, beginning with the one that shares most with a line.
 What this leaves open is held against all earlier ones, unless more than ``MAX_SHARED`` share the
 segment: then the rest of each line is split again, as the edits must lie there.
 
@@ -38,6 +39,8 @@ EAST_ASIAN = r"[\x{2E80}-\x{D7FF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}]"
 MAX_SHARED = 64
 # How often the rest of a line is split again.
 MAX_SPLITS = 3
+# Keys of 8 bytes each that may be sent to every executor, 32 MB in all; more are joined by a shuffle.
+MAX_BROADCAST = 4_000_000
 
 
 def _chars(text: Column) -> Column:
@@ -91,9 +94,10 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _units(line: Column) -> Column:
-    """The words of a line, or its characters if it has few words."""
+    """Hashes of the words of a line, or of its characters if it has few words."""
     words = F.when(line.rlike(EAST_ASIAN), F.split(line, f"{SPACES}|(?<={EAST_ASIAN})")).otherwise(F.split(line, SPACES))
-    return let(F.filter(words, lambda w: w != ""), lambda w: F.when(F.size(w) >= MIN_WORDS, w).otherwise(_chars(line)))
+    units = let(F.filter(words, lambda w: w != ""), lambda w: F.when(F.size(w) >= MIN_WORDS, w).otherwise(_chars(line)))
+    return F.transform(units, lambda u: F.hash(u))
 
 
 def _allowed(n: Column) -> Column:
@@ -135,67 +139,65 @@ def _parts(lines: DataFrame) -> DataFrame:
         "h", "first", "role", F.xxhash64("key", size, "p.i", part).alias("key"), rest.alias("rest"))
 
 
+def _where_key(rows: DataFrame, keys: DataFrame, key: str = "key") -> DataFrame:
+    """``rows`` joined with a saved table of unique keys."""
+    return rows.join(F.broadcast(keys) if keys.count() <= MAX_BROADCAST else keys, key)
+
+
 def _beaten(lines: DataFrame, pairs: DataFrame) -> DataFrame:
-    """(h) of the later line of every pair (a, b) of similar lines."""
-    pairs = saved(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a != b").distinct(),
-                  "lines-pairs")
+    """(h) of every line ``a`` that is similar to the line ``b`` of one of its pairs, saved."""
+    pairs = saved(pairs.select("a", "b").distinct(), "lines-pairs")
     ends = saved(pairs.select(F.explode(F.array("a", "b")).alias("h")).distinct(), "lines-ends")
-    texts = saved(lines.join(ends, "h", "left_semi").select("h", F.struct("first", _units(F.col("line")).alias("units")).alias("x")),
-                  "lines-text")
-    both = (pairs.join(texts.select(F.col("h").alias("a"), F.col("x").alias("left")), "a")
-            .join(texts.select(F.col("h").alias("b"), F.col("x").alias("right")), "b"))
-    left, right = F.col("left.units"), F.col("right.units")
+    texts = saved(_where_key(lines.select("h", "units"), ends, "h"), "lines-text")
+    both = (pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b"))
+    left, right = F.col("left"), F.col("right")
     most = _allowed(F.least(F.size(left), F.size(right)))
     # Every edit changes one unit at most: a cheap test before the exact one.
     close = (both.where(F.abs(F.size(left) - F.size(right)) <= most)
              .where((F.size(F.array_except(left, right)) <= most) & (F.size(F.array_except(right, left)) <= most)))
     near = F.coalesce(*[F.when(most == e, units_within_edits(left, right, e)) for e in range(1, MAX_EDITS + 1)])
-    return close.where(near).select(F.when(F.col("left.first") < F.col("right.first"), F.col("b"))
-                                    .otherwise(F.col("a")).alias("h")).distinct()
+    return saved(close.where(near).select(F.col("a").alias("h")).distinct(), "lines-found")
 
 
 def _similar_to_earlier(lines: DataFrame, max_shared: int) -> DataFrame:
     """(h) of every line that is similar to an earlier one; ``lines`` has one row for each text."""
-    units = lines.select("h", "first", F.lit(0).cast("long").alias("key"), _units(F.col("line")).alias("units"))
-    level = units.select("*", F.explode(_roles(F.size("units"))).alias("role"))
-    found = []
+    level = lines.select("h", "first", F.lit(0).cast("long").alias("key"), "units",
+                         F.explode(_roles(F.size("units"))).alias("role"))
+    found = lines.select("h").limit(0)
     for split in range(MAX_SPLITS + 1):
         parts = _parts(level)
-        shared = saved(parts.groupBy("key").agg(F.count("*").alias("n"), F.min("h").alias("a"), F.max("h").alias("b"),
-                                                F.max("role.own").alias("own"))
-                       .where("own and a < b").drop("own"), "lines-shared")
-        many = shared.where("n > 2").select("key", "n")
-        members = saved(parts.select("key", "h", "first").join(many, "key"), "lines-members")
-        earliest = members.groupBy("key").agg(F.min_by("h", "first").alias("b"))
-        begun = shared.where("n = 2").select("a", "b").union(
-            members.join(earliest, "key").select(F.col("h").alias("a"), "b"))
-        found.append(saved(_beaten(lines, begun), "lines-found"))
-        settled = found[0]
-        for more in found[1:]:
-            settled = settled.union(more)
-        open_ = members.join(settled.distinct(), "h", "left_anti").join(earliest.withColumnRenamed("b", "h"), ["key", "h"], "left_anti")
+        # One sum counts the rows of a key and, above bit 40, those that are indexed.
+        counted = parts.groupBy("key").agg(F.sum(F.when(F.col("role.own"), (1 << 40) + 1).otherwise(1)).alias("n"))
+        shared = saved(counted.where(F.col("n") > (1 << 40) + 1).select("key"), "lines-shared")
+        members = saved(_where_key(parts.select("key", "h", "first"), shared), "lines-members")
+        groups = members.groupBy("key").agg(F.min_by("h", "first").alias("b"), F.count("*").alias("n"))
+        members = saved(members.join(groups, "key").where("h != b"), "lines-members")
+        begun = members.groupBy(F.col("h").alias("a"), "b").count()
+        found = found.union(_beaten(lines, begun.groupBy("a").agg(F.max_by("b", "count").alias("b"))))
+        found = found.union(_beaten(lines, begun.join(found.toDF("a"), "a", "left_anti")))
+        open_ = saved(members.join(found, "h", "left_anti"), "lines-open")
         few = F.col("n") <= max_shared if split < MAX_SPLITS else F.lit(True)
-        rivals = members.where(few).select("key", F.col("h").alias("b"), F.col("first").alias("rival"))
-        found.append(saved(_beaten(lines, open_.where(few).join(rivals, "key").where("rival < first")
-                                   .select(F.col("h").alias("a"), "b")), "lines-found"))
+        rivals = members.select("key", F.col("h").alias("b"), F.col("first").alias("rival"))
+        found = found.union(_beaten(lines, open_.where(few).select("key", F.col("h").alias("a"), "first")
+                                    .join(rivals, "key").where("rival < first")))
         crowded = saved(open_.where(~few).select("key").distinct(), "lines-crowded")
         if crowded.isEmpty():
             break
-        level = saved(parts.join(crowded, "key", "left_semi").select("h", "first", "key", "role", F.col("rest").alias("units")),
-                      "lines-rest")
-    every = found[0]
-    for more in found[1:]:
-        every = every.union(more)
-    return every.distinct()
+        again = saved(members.select("key", "h", "b").join(crowded, "key").select(F.explode(F.array("h", "b")).alias("h"))
+                      .distinct(), "lines-again")
+        level = saved(_where_key(_parts(_where_key(level, again, "h")), crowded)
+                      .select("h", "first", "key", "role", F.col("rest").alias("units")), "lines-rest")
+    return found.distinct()
 
 
 def later_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                  max_shared: int = MAX_SHARED) -> DataFrame:
     """(doc, line_no) of every line that repeats or nearly repeats an earlier one."""
     lines = _lines(docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text")))
-    firsts = saved(lines.groupBy("h").agg(F.min(F.struct("doc", "line_no", "line")).alias("f"))
-                   .select("h", F.struct("f.doc", "f.line_no").alias("first"), "f.line"), "lines-first")
-    beaten = saved(_similar_to_earlier(firsts.where(F.length("line") >= MIN_CHARS), max_shared), "lines-beaten")
+    long_enough = F.when(F.length("line") >= MIN_CHARS, F.col("line"))
+    firsts = saved(lines.groupBy("h").agg(F.min(F.struct("doc", "line_no", long_enough.alias("line"))).alias("f"))
+                   .select("h", F.struct("f.doc", "f.line_no").alias("first"), _units(F.col("f.line")).alias("units")), "lines-first")
+    beaten = saved(_similar_to_earlier(firsts.where("units is not null"), max_shared), "lines-beaten")
     return (lines.select("doc", "line_no", "h")
             .join(firsts.select("h", "first").join(beaten.withColumn("beaten", F.lit(True)), "h", "left"), "h")
             .where(F.col("beaten") | (F.struct("doc", "line_no") != F.col("first")))

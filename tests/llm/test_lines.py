@@ -93,3 +93,9 @@ def test_emptied_documents_go_and_columns_stay(spark):
     assert kept.columns == docs.columns
     assert sorted(kept.collect()) == [rows[0], (2, "and another one that only this text has", 2), rows[3], rows[4]]
     assert lines.drop_repeats(docs.limit(0)).count() == 0
+
+
+def test_rows_without_an_id_lose_nothing(spark):
+    rows = [(None, "the same line in two rows"), (None, "the same line in two rows"), (1, "the same line in two rows")]
+    kept = lines.drop_repeats(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert kept.collect() == rows[:2]

@@ -6,6 +6,7 @@ inside the shared folder named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -418,6 +419,16 @@ def monthly_sales_forecast(spark, folder):
     return forecast(reports.monthly_sales(_raw(spark, folder)), 6, *_sales_days(spark, folder))
 
 
+def recommend_products(spark, folder, cutoff=dt.datetime(2011, 9, 1), length=10):
+    from tillroll.operators import recommend
+    return recommend.recommend_products(_raw(spark, folder), cutoff, length)
+
+
+def predict_customer_churn(spark, folder, at=dt.datetime(2011, 9, 1), horizon=dt.timedelta(days=90)):
+    from tillroll.operators import churn
+    return churn.predict_customer_churn(_raw(spark, folder), at, horizon)
+
+
 def _sales_days(spark, folder):
     """First and last calendar day with a cleaned line; both None without any."""
     day = F.to_date("invoice_datetime")

@@ -24,6 +24,21 @@ def test_turns_without_conversation_id_form_one_conversation(spark):
     assert done == {None: [("user", "a"), ("assistant", "b"), ("user", "c")], 1: [("user", "x")]}
 
 
+def test_messages_delivered_twice_count_once(spark):
+    # Made up for the test.
+    rows = [(1, 1, None, "user", "a", 1.0), (1, 2, 1, "assistant", "b", 0.0)] * 2
+    done = chat.formatted(chat.best_paths(spark.createDataFrame(rows, SCHEMA), 2)).collect()
+    assert [chat.read_back(r.formatted) for r in done] == [[("user", "a"), ("assistant", "b")]]
+
+
+def test_columns_of_turns_may_have_any_names(spark):
+    # Made up for the test.
+    turns = [(5, 1, "user", "a", 0), (6, 1, "user", "b", 0), (5, 2, "assistant", "c", 0)]
+    df = spark.createDataFrame(turns, "id long, parent long, role string, text string, tree int")
+    done = {r.tree: chat.read_back(r.formatted) for r in chat.formatted(chat.best_paths(chat.from_turns(df, "id", "parent"))).collect()}
+    assert done == {5: [("user", "a"), ("assistant", "c")], 6: [("user", "b")]}
+
+
 def test_reading_back_is_exact(spark):
     turns = [(1, i, "assistant" if i % 2 else "us\ner<|", t) for i, t in enumerate(ODD)]
     turns += [(2, i, "assistant", f"t{i}") for i in range(100)] + [(3, None, None, "x"), (3, None, None, "x")]

@@ -53,3 +53,9 @@ def test_scores_follow_from_counts(spark):
         want = math.log10(alone(t[0])) + sum(math.log10(after(a, b)) for a, b in zip(t, t[1:]))
         assert abs(r.score - want) < 0.001 * len(t), (i, r.score, want)
     assert ngrams.scores(docs.limit(0), train).count() == 0
+
+
+def test_rows_without_an_id_are_scored_together(spark):
+    docs = spark.createDataFrame([(None, "a b"), (1, "a b c"), (None, "c")], "doc_id long, text string")
+    found = {r.doc: r.n_tokens for r in ngrams.scores(docs, F.lit(True)).collect()}
+    assert found == {None: 5, 1: 4}

@@ -67,3 +67,9 @@ def test_first_of_each_group_stays(spark):
     kept = simhash.keep_first(docs)
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 2, 4]
     assert simhash.keep_first(docs.limit(0)).count() == 0
+
+
+def test_rows_without_an_id_stay(spark):
+    rows = [(None, "a b c d e"), (None, "a b c d e"), (2, "a b c d e"), (3, "A b c d e"), (None, "alone in its group here")]
+    kept = simhash.keep_first(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(str(r.doc_id) for r in kept) == ["2", "None", "None", "None"]

@@ -10,6 +10,7 @@ role becomes ``<|/``. The loss mask is a list of (skip, take) characters that ta
 the assistant. Null roles, texts and scores count as empty and 0. Messages whose parent is
 missing start a tree of their own; messages that are their own ancestors belong to no path.
 Messages with a null tree form one tree, and turns with a null conversation id one conversation.
+A message that was delivered more than once, equal in every column, counts once; equal turns all stay.
 """
 
 from __future__ import annotations
@@ -37,9 +38,10 @@ def unescaped(text: str) -> str:
 
 def from_turns(turns: DataFrame, conv: str = "conv_id", turn: str = "turn") -> DataFrame:
     """Messages of plain conversations: each answers the one before it. Ties go by role and text."""
-    order = Window.partitionBy(conv).orderBy(F.col(turn).asc_nulls_first(), "role", "text")
-    return (turns.withColumn("id", F.row_number().over(order))
-            .select(F.col(conv).alias("tree"), "id", F.when(F.col("id") > 1, F.col("id") - 1).alias("parent"),
+    order = Window.partitionBy("tree").orderBy(F.col("turn").asc_nulls_first(), "role", "text")
+    return (turns.select(F.col(conv).alias("tree"), F.col(turn).alias("turn"), "role", "text")
+            .withColumn("id", F.row_number().over(order))
+            .select("tree", "id", F.when(F.col("id") > 1, F.col("id") - 1).alias("parent"),
                     "role", "text", F.lit(0.0).alias("score")))
 
 
@@ -53,9 +55,9 @@ def _join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> Da
 def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     """(tree, leaf, rank, up, role, text) of the best root-to-leaf paths; ``up`` counts from the leaf.
 
-    ``messages`` has tree, id, parent, role, text and score; ids are unique in a tree.
+    ``messages`` has tree, id, parent, role, text and score; different messages of a tree have different ids.
     """
-    messages = saved(messages, "chat-messages")
+    messages = saved(messages.select("tree", "id", "parent", "role", "text", "score").distinct(), "chat-messages")
     known = messages.select("tree", F.col("id").alias("parent"), F.lit(True).alias("there"))
     step = saved(_join(messages.select("tree", "id", "parent", "score"), known, "parent", "left").select(
         "tree", "id", F.when(F.col("there"), F.col("parent")).alias("above"),

@@ -11,7 +11,8 @@ Every task first counts what it has and sends each word or pair once, so a frequ
 small. The finished levels go to each executor as files, which are mapped, not loaded; they hold
 about a tenth of the text's size.
 
-A null text is empty and consists of the end token. Rows that repeat an id are scored together.
+A null text is empty and consists of the end token. Rows that repeat an id are scored together, and so
+are rows without one.
 """
 
 from __future__ import annotations
@@ -317,7 +318,7 @@ def scores(docs: DataFrame, train: Column, doc_id: str = "doc_id", text: str = "
     sums = counted.select(F.explode("sums").alias("s")).select("s.*").groupBy("doc").agg(
         *[F.sum(n).alias(n) for n in ("n_tokens", "n_known", "n_single", "base")])
     n, k, s = F.col("n_tokens"), F.col("n_known"), F.col("n_single")
-    return sums.join(stored, "doc").select(
+    return sums.join(stored.withColumnRenamed("doc", "same"), F.col("doc").eqNullSafe(F.col("same"))).select(
         "doc", n.cast("long").alias("n_tokens"), k.cast("long").alias("n_known"), F.lit(int(total)).alias("train_tokens"),
         (F.col("base") - n * math.log10(total + 0.1 * (different + 1))).alias("base_score"),
         (F.col("stored") + s * math.log10(seen) + (n - k) * math.log10(unseen)).alias("score"))

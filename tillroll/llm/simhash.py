@@ -150,12 +150,12 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 def keep_first(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One document of each group of near-duplicates: the one with the least id.
 
-    Rows that repeat an id are copies of one document, and all stay or go together.
+    Rows that repeat an id are copies of one document, and all stay or go together. Rows without an id stay.
     """
-    key = free_name(docs, "kept_id")
-    kept = (near_duplicates(docs, doc_id, text).where("doc = component")
-            .select(F.col("doc").alias(key)).distinct())
-    return docs.join(kept, F.col(doc_id) == F.col(key), "left_semi")
+    key = free_name(docs, "dropped_id")
+    dropped = (near_duplicates(docs, doc_id, text).groupBy(F.col("doc").alias(key))
+               .agg(F.max(F.col("doc") == F.col("component")).alias("first")).where("not first").select(key))
+    return docs.join(dropped, F.col(doc_id) == F.col(key), "left_anti")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -45,6 +45,12 @@ def test_each_table_is_saved_once(spark, monkeypatch):
     assert len(saved) == 6
 
 
+@pytest.mark.parametrize("name", ["customer_rfm", "customer_segments", "sales_calendar", "monthly_sales_forecast"])
+def test_reports_that_need_a_total_first_do_not_read_lines_again(spark, name):
+    files = getattr(jobs, name)(spark, f"{data_dir()}/sf0.001").inputFiles()
+    assert files and not any("invoice_lines" in file for file in files)
+
+
 def test_filters_and_columns_reach_the_scan(spark):
     text = plan_text(jobs.sales_by_country(spark, f"{data_dir()}/sf0.001"))
     assert "PushedFilters: [IsNotNull(customer_id), IsNotNull(quantity), GreaterThan(quantity,0)" in text

@@ -416,7 +416,10 @@ def load_warehouse_with_quarantine(spark, folder):
 
 def monthly_sales_forecast(spark, folder):
     from tillroll.operators.forecast import monthly_sales_forecast as forecast
-    return forecast(reports.monthly_sales(_raw(spark, folder)), 6, *_sales_days(spark, folder))
+    daily = materialize(reports.daily_sales(_raw(spark, folder)))
+    monthly = daily.groupBy(F.year("full_date").alias("year"), F.month("full_date").alias("month")).agg(
+        F.sum("revenue").alias("revenue"))
+    return forecast(monthly, 6, *daily.agg(F.min("full_date"), F.max("full_date")).first())
 
 
 def recommend_products(spark, folder, cutoff=dt.datetime(2011, 9, 1), length=10):
@@ -429,12 +432,6 @@ def predict_customer_churn(spark, folder, at=dt.datetime(2011, 9, 1), horizon=dt
     return churn.predict_customer_churn(_raw(spark, folder), at, horizon)
 
 
-def _sales_days(spark, folder):
-    """First and last calendar day with a cleaned line; both None without any."""
-    day = F.to_date("invoice_datetime")
-    return _raw(spark, folder).where(cleaning.is_clean(_raw(spark, folder))).agg(F.min(day), F.max(day)).first()
-
-
 def dim_date(spark, folder, first=None, last=None):
     """Calendar of all days, by default from the first to the last with sales."""
     return dimensions.dim_date_of(_raw(spark, folder), first, last)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tillroll.functions.dates import day_name, day_of_week
+from tillroll.functions.joins import materialize
 from tillroll.functions.money import ratio_half_up, to_money
 from tillroll.operators.cleaning import clean_lines, distinct_lines, is_clean
 
@@ -163,12 +164,15 @@ def returns_by_product(raw: DataFrame) -> DataFrame:
 
 
 def customer_rfm(raw: DataFrame) -> DataFrame:
-    """Recency (days before the latest sale date), frequency (invoices) and monetary value."""
+    """Recency (days before the latest sale date), frequency (invoices) and monetary value.
+
+    The totals per customer are saved, as the latest date has to be known first.
+    """
     lines = clean_lines(raw, ["customer_id", "invoice_no", "invoice_datetime", "amount"])
-    per_customer = lines.groupBy("customer_id").agg(
+    per_customer = materialize(lines.groupBy("customer_id").agg(
         F.max(F.to_date("invoice_datetime")).alias("_last"),
         F.count_distinct("invoice_no").alias("frequency"),
-        _revenue().alias("monetary"))
+        _revenue().alias("monetary")))
     reference = per_customer.agg(F.max("_last")).first()[0]
     recency = F.datediff(F.lit(reference).cast("date"), F.col("_last")) if reference else F.lit(None)
     return per_customer.select("customer_id", recency.cast("int").alias("recency_days"),
@@ -193,18 +197,23 @@ def customer_cohorts(raw: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("customers")))
 
 
+def daily_sales(raw: DataFrame) -> DataFrame:
+    """Lines and revenue of each day with sales."""
+    lines = clean_lines(raw, ["invoice_datetime", "amount"])
+    return (lines.where(F.col("invoice_datetime").isNotNull())
+            .groupBy(F.to_date("invoice_datetime").alias("full_date"))
+            .agg(F.count(F.lit(1)).alias("lines"), _revenue().alias("revenue")))
+
+
 def sales_calendar(raw: DataFrame) -> DataFrame:
     """Daily revenue and lines on the calendar from the first to the last day with sales.
 
     Days without sales keep their row with zero lines and zero revenue, so the
     series can be charted or differenced directly. The calendar spine is built
-    from the two end dates and joined to the daily totals (both one row per day).
+    from the two end dates and joined to the saved daily totals (both one row per day).
     """
     from tillroll.functions.dates import calendar
-    lines = clean_lines(raw, ["invoice_datetime", "amount"])
-    daily = (lines.where(F.col("invoice_datetime").isNotNull())
-             .groupBy(F.to_date("invoice_datetime").alias("full_date"))
-             .agg(F.count(F.lit(1)).alias("lines"), _revenue().alias("revenue")))
+    daily = materialize(daily_sales(raw))
     bounds = daily.agg(F.min("full_date").alias("first"), F.max("full_date").alias("last")).first()
     spark = raw.sparkSession
     if bounds["first"] is None:

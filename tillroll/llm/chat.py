@@ -67,9 +67,10 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     while (1 << len(steps)) < 2 * most and not step.where("above is not null").isEmpty():
         further = step.select("tree", F.col("id").alias("above"), F.col("above").alias("next"),
                               F.col("total").alias("more"), F.col("n").alias("m"))
-        step = saved(_join(step, further, "above", "left").select(
-            "tree", "id", F.col("next").alias("above"), (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
-            (F.col("n") + F.coalesce("m", F.lit(0))).alias("n")), "chat-steps")
+        # Messages whose path has reached the root need no more joins.
+        step = saved(step.where("above is null").unionByName(_join(step.where("above is not null"), further, "above").select(
+            "tree", "id", F.col("next").alias("above"), (F.col("total") + F.col("more")).alias("total"),
+            (F.col("n") + F.col("m")).alias("n"))), "chat-steps")
         steps.append(step)
     parents = steps[0].where("above is not null").select("tree", F.col("above").alias("id"))
     rank = F.row_number().over(Window.partitionBy("tree").orderBy(F.desc(F.col("total") / F.col("n")), "id"))

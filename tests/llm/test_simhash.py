@@ -6,6 +6,7 @@ from itertools import combinations
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from tillroll.llm import simhash
 
@@ -73,3 +74,10 @@ def test_rows_without_an_id_stay(spark):
     rows = [(None, "a b c d e"), (None, "a b c d e"), (2, "a b c d e"), (3, "A b c d e"), (None, "alone in its group here")]
     kept = simhash.keep_first(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted(str(r.doc_id) for r in kept) == ["2", "None", "None", "None"]
+
+
+def test_bucket_members_are_not_sent_through_the_driver(spark):
+    members = simhash.bucket_members(spark.range(2000).select((F.col("id") * 64).alias("fingerprint")))
+    assert members.count() > 2000
+    plan = members._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

@@ -121,13 +121,22 @@ def _neighbour_links(crowded: DataFrame, radius: int) -> DataFrame:
     return links if radius % 2 == 0 else links.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= radius)
 
 
-def near_links(prints: DataFrame, radius: int = RADIUS, max_bucket: int = MAX_BUCKET) -> DataFrame:
-    """Links (a, b) that connect all distinct fingerprints within ``radius`` bits of each other."""
+def bucket_members(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
+    """(key, fingerprint, n) of every fingerprint in every bucket of n > 1 fingerprints.
+
+    Spark takes the exploded rows for as small as the fingerprints that they come from, and would
+    send all of them through the driver to every executor; the hint makes it shuffle both sides.
+    """
     tables = [F.struct(F.xxhash64(F.lit(t), F.col("fingerprint").bitwiseAND(F.lit(m))).alias("key"))
               for t, m in enumerate(covering_masks(radius))]
     listed = prints.select("fingerprint", F.explode(F.array(*tables)).alias("t")).select("t.key", "fingerprint")
     shared = listed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    members = saved(listed.join(shared, "key"), "simhash-buckets")
+    return listed.join(shared.hint("merge"), "key")
+
+
+def near_links(prints: DataFrame, radius: int = RADIUS, max_bucket: int = MAX_BUCKET) -> DataFrame:
+    """Links (a, b) that connect all distinct fingerprints within ``radius`` bits of each other."""
+    members = saved(bucket_members(prints, radius), "simhash-buckets")
     links = _bucket_links(members.where(F.col("n") <= max_bucket), radius)
     crowded = members.where(F.col("n") > max_bucket).select("fingerprint").distinct()
     if not crowded.isEmpty():

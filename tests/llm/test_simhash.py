@@ -81,3 +81,10 @@ def test_bucket_members_are_not_sent_through_the_driver(spark):
     assert members.count() > 2000
     plan = members._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_shared_values_are_not_sent_through_the_driver(spark):
+    links = simhash._neighbour_links(spark.range(50).select(F.col("id").alias("fingerprint")), 4)
+    assert links.count() > 0
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

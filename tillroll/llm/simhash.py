@@ -117,7 +117,7 @@ def _neighbour_links(crowded: DataFrame, radius: int) -> DataFrame:
     listed = crowded.withColumn("value", F.explode(F.transform(
         F.lit(flips), lambda f: F.col("fingerprint").bitwiseXOR(f))))
     hubs = listed.groupBy("value").agg(F.min("fingerprint").alias("a"), F.count("*").alias("n")).where("n > 1")
-    links = listed.join(hubs, "value").select("a", F.col("fingerprint").alias("b")).where("a != b").distinct()
+    links = listed.join(hubs.hint("merge"), "value").select("a", F.col("fingerprint").alias("b")).where("a != b").distinct()
     return links if radius % 2 == 0 else links.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= radius)
 
 

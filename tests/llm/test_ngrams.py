@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tillroll.llm import ngrams
+from tillroll.llm.text import saved
 
 
 def test_monotone_list_gives_back_its_values():
@@ -59,3 +60,16 @@ def test_rows_without_an_id_are_scored_together(spark):
     docs = spark.createDataFrame([(None, "a b"), (1, "a b c"), (None, "c")], "doc_id long, text string")
     found = {r.doc: r.n_tokens for r in ngrams.scores(docs, F.lit(True)).collect()}
     assert found == {None: 5, 1: 4}
+
+
+def test_counts_do_not_grow_with_documents_in_every_part(spark, monkeypatch):
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit("a b c d e f g h i j k l m n o p").alias("text"))
+    written = {}
+
+    def kept(df, label):
+        written[label] = sum(len(str(value)) for row in df.collect() for value in row)
+        return saved(df, label)
+
+    monkeypatch.setattr(ngrams, "saved", kept)
+    assert ngrams.scores(docs, F.lit(True)).where("n_known = 17").count() == 3000
+    assert written["lm-words"] < 3000

@@ -18,6 +18,7 @@ are rows without one.
 from __future__ import annotations
 
 import math
+import os
 import tempfile
 from collections.abc import Iterator
 
@@ -27,7 +28,6 @@ import pyarrow.parquet as pq
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
 
 from tillroll.llm.hashing import part_hashes, word_bounds
 from tillroll.llm.text import read, saved
@@ -73,17 +73,21 @@ def log10_of(codes: np.ndarray) -> np.ndarray:
     return codes / -CODES
 
 
-def _mapped(parts: list[bytes], kind: str) -> np.ndarray:
-    """The parts in one memory-mapped array, whose file is gone once it is no longer used."""
-    with tempfile.TemporaryFile() as file:
-        for part in parts:
-            file.write(part)
-        file.flush()
-        return np.memmap(file, kind, "r") if file.tell() else np.empty(0, kind)
+def _column(files: tuple[str, ...], name: str, kind: str = "u1") -> np.ndarray:
+    """A column of a shipped table as one memory-mapped array, in a file that an executor's workers share.
 
-
-def _rows(files: tuple[str, ...]) -> list[dict]:
-    return sorted((r for f in files for r in pq.ParquetFile(SparkFiles.get(f)).read().to_pylist()), key=lambda r: r["part"])
+    The rows are copied into that file one by one, so the table is never in memory as a whole.
+    """
+    if not files:
+        return np.empty(0, kind)
+    path = SparkFiles.get(f"{files[0]}-{name}")
+    if not os.path.exists(path):
+        with tempfile.NamedTemporaryFile(dir=os.path.dirname(path), delete=False) as own:
+            for file in files:
+                for row in pq.ParquetFile(SparkFiles.get(file)).iter_batches(1, columns=[name]):
+                    own.write(row.column(0)[0].as_py())
+        os.replace(own.name, path)
+    return np.memmap(path, kind, "r") if os.path.getsize(path) else np.empty(0, kind)
 
 
 _loaded: dict[tuple[str, ...], object] = {}
@@ -99,12 +103,14 @@ def _once(name: tuple[str, ...], load):
 
 
 class Words:
-    """First level: hash, count and probability code of each stored word; a word's id is its place."""
+    """First level: hash, count and probability code of each stored word; a word's id is its place.
+
+    ``singles`` are the words that occur once and also stand in texts that are not learned from.
+    """
 
     def __init__(self, files: tuple[str, ...]):
-        rows = _rows(files)
-        self.hashes, self.counts, self.codes = (_mapped([r[k] for r in rows], t) for k, t in (
-            ("words", "<u8"), ("counts", "<u4"), ("codes", "<u2")))
+        self.hashes, self.counts, self.codes, self.singles = (_column(files, name, kind) for name, kind in (
+            ("words", "<u8"), ("counts", "<u4"), ("codes", "<u2"), ("singles", "<u8")))
 
     def ids(self, hashes: np.ndarray) -> np.ndarray:
         """Ids of words, -1 for those that are not stored."""
@@ -114,13 +120,30 @@ class Words:
         at = np.searchsorted(self.hashes, different).clip(max=len(self.hashes) - 1)
         return np.where(self.hashes[at] == different, at, -1)[back]
 
+    def times(self, hashes: np.ndarray, ids: np.ndarray, train: np.ndarray) -> np.ndarray:
+        """How often the training texts hold each word; ``train`` tells which words stand in one of them."""
+        counts = train.astype(np.int64)
+        counts[ids >= 0] = self.counts[ids[ids >= 0]]
+        asked = np.flatnonzero((ids < 0) & ~train)
+        if len(asked) and len(self.singles):
+            at = np.searchsorted(self.singles, hashes[asked]).clip(max=len(self.singles) - 1)
+            counts[asked] = self.singles[at] == hashes[asked]
+        return counts
+
 
 class Pairs:
     """Second level, in parts by ranges of contexts."""
 
     def __init__(self, files: tuple[str, ...]):
-        self.parts = [(r["first"], Monotone(_mapped([r["low"]], "u1"), _mapped([r["high"]], "<u8")),
-                       *[_mapped([r[k]], t) for k, t in (("next", "<u4"), ("codes", "<u2"), ("rest", "<u2"))]) for r in _rows(files)]
+        kinds = {"low": "u1", "high": "<u8", "next": "<u4", "codes": "<u2", "rest": "<u2"}
+        columns, ends = {name: _column(files, name) for name in kinds}, dict.fromkeys(kinds, 0)
+        self.parts = []
+        for first, *sizes in _column(files, "sizes", "<i8").reshape(-1, 1 + len(kinds)).tolist():
+            own = {}
+            for (name, kind), size in zip(kinds.items(), sizes):
+                own[name] = columns[name][ends[name]:ends[name] + size].view(kind)
+                ends[name] += size
+            self.parts.append((first, Monotone(own["low"], own["high"]), own["next"], own["codes"], own["rest"]))
 
     def find(self, context: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """log10 probability of each word after its context, nan if not stored, and of the context's rest."""
@@ -185,57 +208,49 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return (keys[first], np.add.reduceat(counts[order], first)) if len(keys) else (keys, counts)
 
 
-def _count_words(docs: DataFrame, bits: int, kind: str) -> DataFrame:
-    """A row for each packet with sums by document, and one for each part with its words and counts."""
+def _count_words(docs: DataFrame, bits: int) -> DataFrame:
+    """A row for each of 2^bits parts of the words, with its sorted words and counts.
+
+    Texts send their different words only, so what a part receives and keeps depends on its words,
+    not on the number of documents.
+    """
     def send(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(rows):
-            ids, train = batch.column(0), np.array(batch.column(2).to_pylist(), bool)
+            train = np.array(batch.column(2).to_pylist(), bool)
             tokens, owner = _tokens(batch.column(1).to_pylist())
             words, place = np.unique(tokens, return_inverse=True)
-            pairs, times = np.unique(place * len(batch) + owner, return_counts=True)
             learned = np.bincount(place, train[owner], len(words)).astype(np.int64)
-            per_word = np.bincount(pairs // len(batch), minlength=len(words))
+            asked = np.bincount(place, ~train[owner], len(words)) > 0
             cut = np.searchsorted(words >> np.uint64(64 - bits), np.arange((1 << bits) + 1).astype(np.uint64))
-            to = np.concatenate([[0], np.cumsum(per_word)])
-            out = [(k, _bytes(words[a:b], "<u8"), _bytes(learned[a:b], "<u4"), _bytes(per_word[a:b], "<u4"),
-                    _bytes(pairs[to[a]:to[b]] % len(batch), "<u4"), _bytes(times[to[a]:to[b]], "<u4"))
+            out = [(k, _bytes(words[a:b], "<u8"), _bytes(learned[a:b], "<u4"), _bytes(asked[a:b], "u1"))
                    for k, (a, b) in enumerate(zip(cut, cut[1:])) if a < b]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([o[0] for o in out], pa.int32()), pa.array([ids.to_pylist()] * len(out), pa.list_(ids.type)),
-                 *[pa.array([o[k] for o in out], pa.binary()) for k in range(1, 6)]],
-                ["part", "docs", "words", "learned", "per_word", "owner", "times"])
+            yield pa.RecordBatch.from_arrays([pa.array([o[k] for o in out], pa.binary() if k else pa.int32()) for k in range(4)],
+                                             ["part", "words", "learned", "asked"])
 
     def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _by_part(rows):
-            found = [_values(r["words"], "<u8") for r in part]
-            words, counts = _summed(np.concatenate(found), np.concatenate([_values(r["learned"], "<u4") for r in part]).astype(np.int64))
-            out = []
-            for row, own in zip(part, found):
-                c = np.repeat(counts[np.searchsorted(words, own)], _values(row["per_word"], "<u4"))
-                owner, times = _values(row["owner"], "<u4"), _values(row["times"], "<u4")
-                sums = [np.bincount(owner, times * w, len(row["docs"])) for w in (1, c > 0, c == 1, np.log10(c + 0.1))]
-                out.append([row["part"], [tuple(x) for x in zip(row["docs"], *[s.tolist() for s in sums])], None, None, None])
-            more = counts > 1
+            found = np.concatenate([_values(r["words"], "<u8") for r in part])
+            asked = found[np.concatenate([_values(r["asked"], "u1") for r in part]) > 0]
+            words, counts = _summed(found, np.concatenate([_values(r["learned"], "<u4") for r in part]).astype(np.int64))
+            more, singles = counts > 1, np.intersect1d(words[counts == 1], asked)
             stats = [int(counts.sum()), int((counts > 0).sum()), int((counts == 1).sum()), int((counts == 2).sum())]
-            out.append([part[0]["part"], None, words[more].astype("<u8").tobytes(), counts[more].astype("<u4").tobytes(), stats])
-            yield pa.RecordBatch.from_arrays([pa.array([o[k] for o in out], t) for k, t in enumerate(types)],
-                                             ["part", "sums", "words", "counts", "stats"])
-
-    names = ["n_tokens", "n_known", "n_single", "base"]
-    sums = pa.struct([("doc", to_arrow_type(docs.schema["doc"].dataType)), *[(n, pa.float64()) for n in names]])
-    types = [pa.int32(), pa.list_(sums), pa.binary(), pa.binary(), pa.list_(pa.int64())]
-    sent = docs.mapInArrow(send, f"part int, docs array<{kind}>, words binary, learned binary, per_word binary, owner binary, times binary")
-    fields = ", ".join(f"{n}: double" for n in names)
+            out = [part[0]["part"], words[more].astype("<u8").tobytes(), counts[more].astype("<u4").tobytes(),
+                   singles.astype("<u8").tobytes(), stats]
+            yield pa.RecordBatch.from_arrays([pa.array([o], t) for o, t in zip(out, types)],
+                                             ["part", "words", "counts", "singles", "stats"])
+
+    types = [pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.list_(pa.int64())]
+    sent = docs.mapInArrow(send, "part int, words binary, learned binary, asked binary")
     return saved(sent.repartition("part").sortWithinPartitions("part").mapInArrow(
-        count, f"part int, sums array<struct<doc: {kind}, {fields}>>, words binary, counts binary, stats array<bigint>"), "lm-words")
+        count, "part int, words binary, counts binary, singles binary, stats array<bigint>"), "lm-words")
 
 
-def _shipped(df: DataFrame, label: str) -> tuple[str, ...]:
-    """Write a table and have its files sent to all executors; returns their names there."""
-    files = saved(df, label).inputFiles()
+def _shipped(df: DataFrame, parts: int, label: str) -> tuple[str, ...]:
+    """Write a table, a file for each part, and have them sent to all executors; returns their names there, by part."""
+    files = saved(df.repartitionById(parts, "part"), label).inputFiles()
     for file in files:
         df.sparkSession.sparkContext.addFile(file)
-    return tuple(file.rpartition("/")[2] for file in files)
+    return tuple(sorted(file.rpartition("/")[2] for file in files))
 
 
 def _count_pairs(docs: DataFrame, words: tuple[str, ...], parts: int) -> DataFrame:
@@ -268,13 +283,15 @@ def _count_pairs(docs: DataFrame, words: tuple[str, ...], parts: int) -> DataFra
             rest = 1 - np.bincount(context - first, times, n) / total
             p = times / total[context - first] + rest[context - first] * 10 ** log10_of(known.codes[word])
             low, high = Monotone.encode(np.searchsorted(context, np.arange(first, first + n + 1)))
+            arrays = [low, high, word.astype("<u4"), coded(p), coded(rest)]
+            sizes = np.array([first, *[a.nbytes for a in arrays]], "<i8")
             yield pa.RecordBatch.from_arrays(
-                [pa.array([part[0]["part"]], pa.int32()), pa.array([first], pa.int64()), *[pa.array([a.tobytes()], pa.binary()) for a in (
-                    low, high, word.astype("<u4"), coded(p), coded(rest))]], ["part", "first", "low", "high", "next", "codes", "rest"])
+                [pa.array([part[0]["part"]], pa.int32()), *[pa.array([a.tobytes()], pa.binary()) for a in (sizes, *arrays)]],
+                ["part", "sizes", "low", "high", "next", "codes", "rest"])
 
     sent = docs.where("train").mapInArrow(send, "part int, pairs binary, times binary")
     return sent.repartition("part").sortWithinPartitions("part").mapInArrow(
-        build, "part int, first long, low binary, high binary, next binary, codes binary, rest binary")
+        build, "part int, sizes binary, low binary, high binary, next binary, codes binary, rest binary")
 
 
 def scores(docs: DataFrame, train: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -286,7 +303,7 @@ def scores(docs: DataFrame, train: Column, doc_id: str = "doc_id", text: str = "
     kind = docs.schema["doc"].dataType.simpleString()
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     bits = max(4, math.ceil(math.log2(max(1, size / PART_BYTES))))
-    counted = _count_words(docs, bits, kind)
+    counted = _count_words(docs, bits)
     total, different, once, twice = (x or 0 for x in counted.agg(*[F.sum(F.col("stats")[k]) for k in range(4)]).first())
     less = once / (once + 2 * twice) if once else 0.5  # taken from every count for words not seen
     seen, unseen = (1 - less) / max(total, 1), max(less * different, 1) / max(total, 1)
@@ -294,11 +311,12 @@ def scores(docs: DataFrame, train: Column, doc_id: str = "doc_id", text: str = "
     def code(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
             codes = [coded((np.frombuffer(c, "<u4") - less) / total).tobytes() for c in batch.column(2).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(codes, pa.binary())], ["part", "words", "counts", "codes"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(codes, pa.binary())], ["part", "words", "counts", "singles", "codes"])
 
-    words = _shipped(counted.where("words is not null").select("part", "words", "counts").mapInArrow(
-        code, "part int, words binary, counts binary, codes binary"), "lm-level-1")
-    pairs = _shipped(_count_pairs(docs, words, 1 << bits), "lm-level-2")
+    words = _shipped(counted.select("part", "words", "counts", "singles").mapInArrow(
+        code, "part int, words binary, counts binary, singles binary, codes binary"), 1 << bits, "lm-level-1")
+    pairs = _shipped(_count_pairs(docs, words, 1 << bits), 1 << bits, "lm-level-2")
+    names = ["n_tokens", "n_known", "n_single", "base", "stored"]
 
     def score(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, trie = _once(words, Words), _once(pairs, Pairs)
@@ -312,13 +330,14 @@ def scores(docs: DataFrame, train: Column, doc_id: str = "doc_id", text: str = "
             alone = np.zeros(len(w))
             alone[w >= 0] = log10_of(known.codes[w[w >= 0]])
             value = np.where(np.isnan(p), rest + alone, p)[back]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.bincount(owner, value, len(batch)))], ["doc", "stored"])
+            times = known.times(tokens, ids, np.array(batch.column(2).to_pylist(), bool)[owner])
+            sums = [np.bincount(owner, w, len(batch)) for w in (np.ones(len(owner)), times > 0, times == 1, np.log10(times + 0.1), value)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, sums)], ["doc", *names])
 
-    stored = docs.mapInArrow(score, f"doc {kind}, stored double").groupBy("doc").agg(F.sum("stored").alias("stored"))
-    sums = counted.select(F.explode("sums").alias("s")).select("s.*").groupBy("doc").agg(
-        *[F.sum(n).alias(n) for n in ("n_tokens", "n_known", "n_single", "base")])
+    fields = ", ".join(f"{name} double" for name in names)
+    sums = docs.mapInArrow(score, f"doc {kind}, {fields}").groupBy("doc").agg(*[F.sum(name).alias(name) for name in names])
     n, k, s = F.col("n_tokens"), F.col("n_known"), F.col("n_single")
-    return sums.join(stored.withColumnRenamed("doc", "same"), F.col("doc").eqNullSafe(F.col("same"))).select(
+    return sums.select(
         "doc", n.cast("long").alias("n_tokens"), k.cast("long").alias("n_known"), F.lit(int(total)).alias("train_tokens"),
         (F.col("base") - n * math.log10(total + 0.1 * (different + 1))).alias("base_score"),
         (F.col("stored") + s * math.log10(seen) + (n - k) * math.log10(unseen)).alias("score"))

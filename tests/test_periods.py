@@ -75,3 +75,8 @@ def test_rolling_counts_are_close_and_summaries_add_up(spark, months):
     assert set(found) == set(members)
     for key, exact in members.items():
         assert all(abs(got - len(s)) <= 0.05 * len(s) for got, s in zip(found[key], exact)), key
+
+
+def test_no_later_frame_is_computed_anew_for_every_line(spark):
+    raw = spark.read.parquet(f"{data_dir()}/sf0.001/invoice_lines.parquet")
+    assert "unboundedfollowing" not in net.net_sales(raw)._jdf.queryExecution().analyzed().toString().lower()

@@ -25,7 +25,10 @@ def net_sales(raw: DataFrame) -> DataFrame:
                          returned.alias("returned"), price_decimal(lines).alias("price"))
     complete = F.col(keys[0]).isNotNull() & F.col(keys[1]).isNotNull() & F.col(keys[2]).isNotNull()
     in_order = Window.partitionBy("customer_id", "stock_code").orderBy("invoice_datetime", "returned", "line_id")
-    so_far, later = in_order.rowsBetween(Window.unboundedPreceding, 0), in_order.rowsBetween(0, Window.unboundedFollowing)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    # In reverse order, as Spark computes a frame that ends with the last row anew for every row.
+    later = Window.partitionBy("customer_id", "stock_code").orderBy(
+        F.desc("invoice_datetime"), F.desc("returned"), F.desc("line_id")).rowsBetween(Window.unboundedPreceding, 0)
     matched = (lines.where(complete).withColumn("balance", F.sum("quantity").over(so_far))
                .withColumn("height", F.col("balance") - F.least(F.lit(0), F.min("balance").over(so_far)))
                .withColumn("left", F.greatest(F.lit(0), F.min("height").over(later) - F.col("height") + F.col("quantity"))))

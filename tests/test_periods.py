@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from tests.golden import golden_lines
 from tillroll import jobs
-from tillroll.operators import active, history, net
+from tillroll.operators import active, cube, history, net
 from tillroll.operators.cleaning import clean_transactions
 
 
@@ -77,6 +77,21 @@ def test_rolling_counts_are_close_and_summaries_add_up(spark, months):
         assert all(abs(got - len(s)) <= 0.05 * len(s) for got, s in zip(found[key], exact)), key
 
 
+def few_lines(spark):
+    rows = [(i, f"{i // 3}", "AB"[i % 2], "x", 1 + i % 4, f"2010-0{1 + i % 3}-05 10:00:00", 2.5, i % 5, ["France", "Spain"][i % 4 // 2])
+            for i in range(60)]
+    return golden_lines(spark, rows)
+
+
 def test_no_later_frame_is_computed_anew_for_every_line(spark):
-    raw = spark.read.parquet(f"{data_dir()}/sf0.001/invoice_lines.parquet")
-    assert "unboundedfollowing" not in net.net_sales(raw)._jdf.queryExecution().analyzed().toString().lower()
+    assert "unboundedfollowing" not in net.net_sales(few_lines(spark))._jdf.queryExecution().analyzed().toString().lower()
+
+
+def test_cube_counts_each_value_once_without_a_common_task(spark):
+    raw = few_lines(spark)
+    found = cube.sales_cube(raw)
+    assert "count(distinct" not in found._jdf.queryExecution().analyzed().toString().lower()
+    total = found.where("not by_month and not by_country and not by_product").first()
+    assert (total.lines, total.orders, total.customers) == (60, 20, 5)
+    by_month = {r.month: (r.orders, r.customers) for r in found.where("by_month and not by_country and not by_product").collect()}
+    assert by_month == {201001: (20, 5), 201002: (20, 5), 201003: (20, 5)}

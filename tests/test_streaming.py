@@ -10,6 +10,7 @@ from decimal import Decimal as D
 from tests.golden import ROWS, _t
 from tillroll.schemas import RAW_LINES
 from tillroll.streaming import bronze, kpis, monthly
+from tillroll.streaming.sources import stream_session
 
 UTC = dt.timezone.utc
 
@@ -70,3 +71,7 @@ def test_monthly_stream_sets_late_lines_aside(spark, scratch_dir):
     assert on_time == [(2009, 12, D("48.00"), 5), (2010, 1, D("3.02"), 2)]
     late = [tuple(r) for r in monthly.late_lines_per_month(spark, result).collect()]
     assert late == [(2010, 3, 1)]
+
+
+def test_state_of_a_sibling_session_lies_on_disk(spark):
+    assert "RocksDB" in stream_session(spark, 2).conf.get("spark.sql.streaming.stateStore.providerClass")

@@ -17,11 +17,14 @@ def stream_session(spark: SparkSession, state_partitions: int | None = None) ->
     its checkpoint is first created and keeps that split for life; adaptive
     execution does not coalesce it. Given ``state_partitions``, the stream runs
     in a sibling session (same context, its own SQL settings) with that value.
+    That session keeps state on disk, as every line_id seen would fill the executors' memory.
     """
     if state_partitions is None:
         return spark
     sibling = spark.newSession()
     sibling.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    sibling.conf.set("spark.sql.streaming.stateStore.providerClass",
+                     "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     return sibling
 
 

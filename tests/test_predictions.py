@@ -89,3 +89,10 @@ def test_churn_without_a_past_gives_everybody_the_same(spark):
     found = churn.predict_customer_churn(_lines(spark, [(1, "10001", 5), (2, "10001", 8)]), AT).collect()
     assert [r.churn_probability for r in found] == [0.5, 0.5]
     assert churn.predict_customer_churn(_lines(spark, []), AT).count() == 0
+
+
+def test_churn_probabilities_need_no_model_in_the_tasks(spark, capsys):
+    past = [(who, "10001", days) for who in range(1, 30) for days in range(who, 400, 11 * who)]
+    churn.predict_customer_churn(_lines(spark, past), AT).explain()
+    plan = capsys.readouterr().out
+    assert "EXP(" in plan.upper() and "UDF" not in plan

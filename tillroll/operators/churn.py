@@ -13,7 +13,6 @@ import datetime as dt
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,5 +67,6 @@ def predict_customer_churn(raw: DataFrame, at: dt.datetime, horizon: dt.timedelt
     vector = VectorAssembler(inputCols=FEATURES, outputCol="features")
     model = LogisticRegression(labelCol="label", regParam=0.001).fit(
         vector.transform(known.withColumn("label", F.col("churned").cast("double"))))
-    return model.transform(vector.transform(now)).select(
-        "customer_id", vector_to_array("probability")[1].alias("churn_probability"), "churned")
+    # The few weights are plain numbers in the plan, so tasks need no copy of the model and its training summary.
+    score = sum((F.col(c) * float(w) for c, w in zip(FEATURES, model.coefficients)), F.lit(float(model.intercept)))
+    return now.select("customer_id", (1 / (1 + F.exp(-score))).alias("churn_probability"), "churned")

@@ -91,6 +91,11 @@ def test_lookups_skip_most_files(spark, scratch_dir):
     assert layout.lookup(spark, path, "invoice_no", "no such invoice").count() == 0
 
 
+def test_places_for_lookups_convert_each_text_once(spark):
+    fact = jobs.fact_orders(spark, f"{data_dir()}/sf0.001")
+    assert plan_text(layout.with_z_value(fact, layout.LOOKUPS)).count("conv(") == 1
+
+
 REPORTS_OVER_LINES = ["kpi_summary", "sales_by_country", "monthly_sales", "monthly_sales_by_country",
                       "sales_by_weekday", "top_products", "customer_rfm", "dataset_overview",
                       "customer_cohorts", "sales_calendar"]

@@ -72,18 +72,22 @@ def _number(fact: DataFrame, column: str) -> Column:
     return F.conv(F.rpad(F.substring(F.hex(column), 1, 14), 14, "0"), 16, 10).cast("double")
 
 
-def z_value(fact: DataFrame, columns: list[str]) -> Column:
-    """The place of a row on a Z-curve through equally filled ranges of ``columns``."""
-    numbers = fact.select(*[_number(fact, c).alias(c) for c in columns])
+def with_z_value(fact: DataFrame, columns: list[str]) -> DataFrame:
+    """``fact`` with ``_z``, each row's place on a Z-curve through equally filled ranges of ``columns``."""
+    numbers = [f"_{c}" for c in columns]
+    # A step of its own, so that a number compared with many bounds is computed once.
+    numbered = fact.select("*", *[_number(fact, c).alias(n) for c, n in zip(columns, numbers)])
     shares = [i / 2 ** RANGE_BITS for i in range(1, 2 ** RANGE_BITS)]
-    bounds = numbers.approxQuantile(columns, shares, 1 / 2 ** (RANGE_BITS + 2))
+    bounds = numbered.approxQuantile(numbers, shares, 1 / 2 ** (RANGE_BITS + 2))
     z = F.lit(0)
-    for place, (column, starts) in enumerate(zip(columns, bounds)):
-        value = _number(fact, column)
-        number = F.size(F.filter(F.array(*map(F.lit, starts)).cast("array<double>"), lambda start: value >= start))
-        for bit in range(RANGE_BITS):
-            z += F.shiftright(number, bit).bitwiseAND(F.lit(1)) * 2 ** (bit * len(columns) + place)
-    return z
+    for place, (number, starts) in enumerate(zip(numbers, bounds)):
+        def spread(i: int) -> int:
+            return sum((i >> bit & 1) << (bit * len(columns) + place) for bit in range(RANGE_BITS))
+        part = F.when(F.col(number).isNull(), spread(0))
+        for i, start in enumerate(starts):
+            part = part.when(F.col(number) < start, spread(i))
+        z += part.otherwise(spread(len(starts)))
+    return numbered.withColumn("_z", z).drop(*numbers)
 
 
 def write_for_lookups(fact: DataFrame, path: str, files: int | None = None) -> DataFrame:
@@ -93,7 +97,7 @@ def write_for_lookups(fact: DataFrame, path: str, files: int | None = None) -> D
     """
     spark = fact.sparkSession
     files = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid = (fact.select(*FACT_ORDERS.names).withColumn("_z", z_value(fact, LOOKUPS))
+    laid = (with_z_value(fact.select(*FACT_ORDERS.names), LOOKUPS)
             .repartitionByRange(files, "_z", "order_line_id").sortWithinPartitions("_z").drop("_z"))
     writer = laid.write.mode("overwrite")
     for column in LOOKUPS:

@@ -26,6 +26,8 @@ RAW_COLUMNS = ["line_id", "invoice_no", "stock_code", "description", "quantity",
 WORKBOOK_COLUMNS = ["line_id", "invoice_no", "stock_code", "description", "quantity",
                     "invoice_datetime", "unit_price", "customer_id", "country"]
 CLEAN_COLUMNS = WORKBOOK_COLUMNS + ["total_amount"]
+# Ids of re-sent lines that may be sent to every executor, about 100 MB in all; with more, all lines are compared.
+MAX_BROADCAST = 4_000_000
 
 
 def distinct_lines(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -41,6 +43,24 @@ def distinct_lines(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
     return df.select(*cols).distinct()
 
 
+def without_copies(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """``distinct_lines`` for many columns over a large table: only re-sent lines are compared.
+
+    The ids that occur in several rows are found from ``line_id`` alone. If they are few, all other
+    rows stay where they are and need no memory.
+    """
+    cols = list(columns) if columns is not None else df.columns
+    if "line_id" not in cols:
+        cols = ["line_id"] + cols
+    resent = (df.where("line_id is not null").groupBy("line_id").count().where("count > 1")
+              .select("line_id", F.lit(True).alias("_resent")))
+    if resent.count() > MAX_BROADCAST:
+        return distinct_lines(df, cols)
+    marked = df.select(*cols).join(F.broadcast(resent), "line_id", "left").select(*cols, "_resent")
+    several = F.col("line_id").isNull() | F.col("_resent").isNotNull()
+    return marked.where(~several).drop("_resent").union(marked.where(several).drop("_resent").distinct())
+
+
 def known_customer(df: DataFrame) -> Column:
     return F.col("customer_id").isNotNull()
 
@@ -60,17 +80,17 @@ def is_clean(df: DataFrame) -> Column:
 
 def filter_known_customer(raw: DataFrame) -> DataFrame:
     """Lines that name a customer; guest lines are dropped."""
-    return distinct_lines(raw.where(known_customer(raw)))
+    return without_copies(raw.where(known_customer(raw)))
 
 
 def filter_positive_quantity(raw: DataFrame) -> DataFrame:
     """Lines with quantity > 0: returns, zeros and nulls are dropped."""
-    return distinct_lines(raw.where(positive_quantity(raw)))
+    return without_copies(raw.where(positive_quantity(raw)))
 
 
 def filter_positive_price(raw: DataFrame) -> DataFrame:
     """Lines with a positive price: zero, negative, null and NaN are dropped."""
-    return distinct_lines(raw.where(positive_price(raw)))
+    return without_copies(raw.where(positive_price(raw)))
 
 
 def derive_line_amount(raw: DataFrame) -> DataFrame:
@@ -86,15 +106,13 @@ def clean_transactions(raw: DataFrame, extra: Sequence[str] = (),
 
     Accepts raw lines or already cleaned lines (cleaning is idempotent).
     ``columns`` narrows the workbook columns kept (line_id, quantity and
-    unit_price always stay): a distinct cannot be pruned after the fact, so
-    narrowing here is what keeps the de-duplication shuffle small. ``extra``
-    keeps further raw columns, e.g. ``source_file``.
+    unit_price always stay). ``extra`` keeps further raw columns, e.g. ``source_file``.
     """
     kept = raw.where(is_clean(raw))
     wanted = WORKBOOK_COLUMNS if columns is None else [
         c for c in WORKBOOK_COLUMNS if c in set(columns) | {"line_id", "quantity", "unit_price"}]
     cols = list(wanted) + [c for c in extra if c not in wanted]
-    lines = distinct_lines(kept, cols)
+    lines = without_copies(kept, cols)
     price = price_decimal(lines).alias("unit_price")
     out = [price if c == "unit_price" else F.col(c) for c in cols]
     return lines.select(*out).withColumn(

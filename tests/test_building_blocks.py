@@ -7,9 +7,11 @@ import numpy as np
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tests.golden import golden_lines
 from tillroll.functions.ids import dense_ids
 from tillroll.functions.money import ratio_half_up
 from tillroll.functions.quantiles import exact_percentiles
+from tillroll.operators import cleaning, facts
 
 
 def test_dense_ids_match_a_global_row_number(spark):
@@ -85,3 +87,20 @@ def test_dense_ids_put_null_keys_first_like_spark_ordering(spark):
     got = dense_ids(df, ["k", "sub"], "id", buckets=5)
     want = df.withColumn("id", F.row_number().over(Window.orderBy("k", "sub")).cast("long"))
     assert sorted(got.collect(), key=repr) == sorted(want.select("k", "sub", "id").collect(), key=repr)
+
+
+def test_only_resent_lines_are_moved_to_drop_copies(spark):
+    rows = [(i, 1.0, i % 4) for i in range(40)] + [(7, 1.0, 3), (7, 1.0, 3), (None, 1.0, 0), (None, 1.0, 0), (50, 0.0, 1)]
+    lines = spark.createDataFrame(rows, "line_id long, unit_price double, place int").repartitionById(4, "place")
+    kept = cleaning.filter_positive_price(lines)
+    found = [tuple(r) for r in kept.collect()]
+    assert len(found) == 41 and set(found) == {r for r in rows if r[1] > 0}
+    once = kept.where("line_id <> 7").withColumn("now", F.spark_partition_id())
+    assert {r.place - r.now for r in once.collect()} == {0}
+
+
+def test_numbering_the_fact_saves_no_texts_that_it_does_not_hold(spark):
+    fact = facts.fact_orders(cleaning.clean_transactions(golden_lines(spark)))
+    saved = [spark.read.parquet(f).columns for f in fact.inputFiles()]
+    assert any("quantity" in columns for columns in saved)
+    assert not any("quantity" in columns and "description" in columns for columns in saved)

@@ -56,10 +56,17 @@ def shape_fact(lines: DataFrame, extra=()) -> DataFrame:
 
 def fact_orders(clean: DataFrame, countries: DataFrame | None = None,
                 key_map: DataFrame | None = None, start: int = 1, extra=()) -> DataFrame:
-    """One fact row per cleaned line with dimension keys, cent amounts and dense ids."""
+    """One fact row per cleaned line with dimension keys, cent amounts and dense ids.
+
+    Only what the fact needs is moved and saved to number the lines. Reading the result again costs
+    a scan of that table and lookups in the small key tables.
+    """
     if countries is None:
         countries = dim_country(clean)
     if key_map is None:
         key_map = product_key_map(dim_product(clean))
-    numbered = dense_ids(clean, ["line_id"], "order_line_id", start)
+    cents = [to_money(F.col(c)).alias(c) for c in ("unit_price", "total_amount")]
+    columns = dict.fromkeys(["line_id", *extra, "invoice_no", "stock_code", "country", "customer_id", "quantity",
+                             "invoice_datetime"])
+    numbered = dense_ids(clean.select(*columns, *cents), ["line_id"], "order_line_id", start)
     return shape_fact(lookup_country(lookup_product(numbered, key_map), countries), extra)

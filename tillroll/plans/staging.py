@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillroll.functions.ids import dense_ids
+from tillroll.functions.money import to_money
 from tillroll.session import read_if_there
 from tillroll.operators.facts import FACT_COLUMNS, shape_fact
 
@@ -48,10 +49,10 @@ def staged_fact_rows(staging: DataFrame, products: DataFrame, countries: DataFra
     ctry = countries.select(F.col("country_name").alias("Country"), "country_id")
     joined = staging.join(prod, "StockCode").join(ctry, "Country")
     lines = joined.select(
-        "line_id", F.col("Invoice").alias("invoice_no"), F.col("StockCode").alias("stock_code"),
+        "line_id", F.col("Invoice").alias("invoice_no"),
         F.col("Quantity").alias("quantity"), F.col("InvoiceDate").alias("invoice_datetime"),
-        F.col("Price").alias("unit_price"), F.col("CustomerID").alias("customer_id"),
-        F.col("TotalAmount").alias("total_amount"), "product_id", "country_id")
+        to_money(F.col("Price")).alias("unit_price"), F.col("CustomerID").alias("customer_id"),
+        to_money(F.col("TotalAmount")).alias("total_amount"), "product_id", "country_id")
     numbered = dense_ids(lines, ["line_id", "product_id"], "order_line_id", start,
                          sample_from=staging.select("line_id"))
     return shape_fact(numbered)

@@ -43,7 +43,7 @@ def _checked(text: Column, value: Column, name: str) -> Column:
 def _whole(text: Column, dtype: str) -> Column:
     t = F.trim(text)
     return F.when(t.rlike(r"^[+-]?[0-9]+(\.0*)?$"),
-                  F.regexp_extract(t, r"^([+-]?[0-9]+)", 1).try_cast(dtype))
+                  F.substring_index(t, ".", 1).try_cast(dtype))
 
 
 def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -66,4 +66,6 @@ def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
         "country": c("country"),
         "total_amount": F.trim(c("total_amount")).try_cast(AMOUNT),
     }
-    return raw.select(*[_checked(c(name), value, name).alias(name) for name, value in converted.items()])
+    # Converted in a step of its own, so that checking a value does not convert it again.
+    both = raw.select(*[F.struct(c(name).alias("text"), value.alias("value")).alias(name) for name, value in converted.items()])
+    return both.select(*[_checked(c(f"{name}.text"), c(f"{name}.value"), name).alias(name) for name in converted])

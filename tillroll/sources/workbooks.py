@@ -52,12 +52,7 @@ def text_datetime(text: Column) -> Column:
     """Trimmed ``YYYY-MM-DD HH:MM:SS`` naming a real time, as TIMESTAMP_NTZ; null otherwise
     (``2010-02-30 ...`` included)."""
     t = F.trim(text)
-
-    def part(i):
-        return F.regexp_extract(t, _DATETIME, i).try_cast("int")
-
-    return F.when(t.rlike(_DATETIME),
-                  F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6)))
+    return F.when(t.rlike(_DATETIME), t.try_cast("timestamp_ntz"))
 
 
 def workbook_datetime(text: Column) -> Column:

@@ -320,7 +320,7 @@ def monitor_file_loads(spark, folder):
 
 
 def loader_fanout_audit(spark, folder):
-    clean = _narrow(spark, folder, "stock_code", "description", "country")
+    clean = materialize(_narrow(spark, folder, "stock_code", "description", "country"))
     return staging.loader_fanout_audit(clean, dimensions.dim_product(clean), dimensions.dim_country(clean))
 
 

@@ -118,9 +118,8 @@ def join_product(spark, folder):
 
 
 def _warehouse(spark, folder) -> dict[str, DataFrame]:
-    """The five tables for the checks; the fact is saved, as these scan it several times."""
-    built = warehouse.build_warehouse(_bronze(spark, folder))
-    return {**built, "fact_orders": materialize(built["fact_orders"])}
+    """The five tables for the checks."""
+    return warehouse.build_warehouse(_bronze(spark, folder))
 
 
 def star_join(spark, folder):

@@ -122,7 +122,7 @@ def append_lines(load: Load, clean: DataFrame, extra: tuple[str, ...] = ()) -> D
     for name in ("dim_product", "dim_country", "dim_customer"):
         merge_dimension(load, name, clean, stamp)
     key_map = product_key_map(load.read("dim_product"))
-    fact = materialize(fact_orders(clean, load.read("dim_country"), key_map, load.last_id + 1, extra))
+    fact = fact_orders(clean, load.read("dim_country"), key_map, load.last_id + 1, extra)
     write_fact(load, fact.drop(*extra).withColumn("created_at", stamp))
     load.publish()
     return fact

@@ -60,7 +60,7 @@ def build_warehouse(clean: DataFrame, start: str = CALENDAR_START,
                     end: str = CALENDAR_END, extra=()) -> dict[str, DataFrame]:
     """The four dimensions and the fact from cleaned lines; ``extra`` names further fact columns.
 
-    The dimensions are saved here, once; the fact joins their keys to numbered, saved lines.
+    All are saved here, once; reading the fact only adds ids to its saved rows.
     """
     spark = clean.sparkSession
     countries = dim_country(clean, *EXACT["dim_country"].names)
@@ -109,11 +109,9 @@ def full_refresh(clean: DataFrame, root: str, load_ts: dt.datetime | None = None
     """Build the tables, run every check, and write only when the report is empty.
 
     Returns the check report and the written row counts (empty when nothing
-    was written). The fact is saved, so that its keys are looked up once
-    for all checks and the write.
+    was written).
     """
-    built = build_warehouse(clean, start, end)
-    tables = {**built, "fact_orders": materialize(built["fact_orders"])}
+    tables = build_warehouse(clean, start, end)
     report = materialize(data_quality_report(tables))
     if report.limit(1).count() > 0:
         log.warning("warehouse left unchanged: %d check violations", report.count())

@@ -75,3 +75,9 @@ def test_monthly_stream_sets_late_lines_aside(spark, scratch_dir):
 
 def test_state_of_a_sibling_session_lies_on_disk(spark):
     assert "RocksDB" in stream_session(spark, 2).conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
+def test_state_of_a_sibling_session_saves_changes_only(spark):
+    conf, rocksdb = stream_session(spark, 2).conf, "spark.sql.streaming.stateStore.rocksdb"
+    assert conf.get(f"{rocksdb}.changelogCheckpointing.enabled") == "true"
+    assert conf.get(f"{rocksdb}.trackTotalNumberOfRows") == "false"

@@ -17,7 +17,8 @@ def stream_session(spark: SparkSession, state_partitions: int | None = None) ->
     its checkpoint is first created and keeps that split for life; adaptive
     execution does not coalesce it. Given ``state_partitions``, the stream runs
     in a sibling session (same context, its own SQL settings) with that value.
-    That session keeps state on disk, as every line_id seen would fill the executors' memory.
+    That session keeps state on disk, as every line_id seen would fill the executors' memory. A batch
+    saves only its changes to it, and counts no rows, which would cost a second lookup for every key.
     """
     if state_partitions is None:
         return spark
@@ -25,6 +26,8 @@ def stream_session(spark: SparkSession, state_partitions: int | None = None) ->
     sibling.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
     sibling.conf.set("spark.sql.streaming.stateStore.providerClass",
                      "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    sibling.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+    sibling.conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "false")
     return sibling
 
 

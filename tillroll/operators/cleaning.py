@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.joins import materialize
 from tillroll.functions.money import line_amount, price_decimal, valid_positive
 from tillroll.schemas import CALENDAR_END, CALENDAR_START
 
@@ -52,8 +53,9 @@ def without_copies(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
     cols = list(columns) if columns is not None else df.columns
     if "line_id" not in cols:
         cols = ["line_id"] + cols
-    resent = (df.where("line_id is not null").groupBy("line_id").count().where("count > 1")
-              .select("line_id", F.lit(True).alias("_resent")))
+    # Saved, as they are counted first and then joined.
+    resent = materialize(df.where("line_id is not null").groupBy("line_id").count().where("count > 1")
+                         .select("line_id", F.lit(True).alias("_resent")))
     if resent.count() > MAX_BROADCAST:
         return distinct_lines(df, cols)
     marked = df.select(*cols).join(F.broadcast(resent), "line_id", "left").select(*cols, "_resent")

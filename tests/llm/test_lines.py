@@ -99,3 +99,24 @@ def test_rows_without_an_id_lose_nothing(spark):
     rows = [(None, "the same line in two rows"), (None, "the same line in two rows"), (1, "the same line in two rows")]
     kept = lines.drop_repeats(spark.createDataFrame(rows, "doc_id long, text string"))
     assert kept.collect() == rows[:2]
+
+
+def test_near_copies_are_not_all_compared(spark, monkeypatch):
+    rng, n, compared = random.Random(5), 300, []
+    base = [f"word{i}" for i in range(40)]
+    texts = [" ".join(base)]
+    for i in range(n):
+        words = list(base)
+        for j in rng.sample(range(40), rng.choice([3, 5])):
+            words[j] = f"new{i}x{j}"
+        texts.append(" ".join(words))
+
+    def counted(df, label, saved=lines.saved):
+        rows = saved(df, label)
+        compared.extend([rows.count()] if label == "lines-pairs" else [])
+        return rows
+
+    monkeypatch.setattr(lines, "saved", counted)
+    found = {r.doc for r in lines.later_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert found == {i for i, x in enumerate(texts) if any(similar(x, y) for y in texts[:i])}
+    assert sum(compared) < 10 * n

@@ -13,10 +13,12 @@ own parts of that size, for every length that a similar shorter line can have an
 to which the edits can move the segment. A banded, bit-parallel edit distance decides.
 
 Equal lines (compared by a 64-bit hash) count once, so a line that millions of documents share
-costs one comparison; words are compared by 32-bit hash. Lines that share a segment are first held
-against the earliest of them, beginning with the one that shares most with a line.
-What this leaves open is held against all earlier ones, unless more than ``MAX_SHARED`` share the
-segment: then the rest of each line is split again, as the edits must lie there.
+costs one comparison; words are compared by 32-bit hash. Lines that share a segment are not all held
+against each other, but against two of them: the earliest, which many repeat, and a central one, which
+shares most with the others. Two lines that both differ from the central one by more than a few edits
+can only be similar if they have a difference in common, as an edit changes at most ``GRAM`` runs of
+``GRAM`` units. So lines left open are held against earlier ones with a common difference. If these are
+more than ``MAX_SHARED``, they are first held against two of their own again.
 
 Documents that lose their last line with a word are dropped as copies. Null text stays null and
 blank lines stay; extra columns pass through unchanged. Rows that repeat a document id
@@ -36,9 +38,12 @@ UNITS_PER_EDIT = 10
 MAX_EDITS = 3
 # Characters of East Asian scripts, which write no spaces; each counts as a word.
 EAST_ASIAN = r"[\x{2E80}-\x{D7FF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}]"
-MAX_SHARED = 64
-# How often the rest of a line is split again.
-MAX_SPLITS = 3
+# Units in the runs by which lines are told apart.
+GRAM = 3
+# Lines with a common difference that are all held against each other.
+MAX_SHARED = 1000
+# How often larger groups are held against two of their lines only.
+MAX_ROUNDS = 3
 # Keys of 8 bytes each that may be sent to every executor, 32 MB in all; more are joined by a shuffle.
 MAX_BROADCAST = 4_000_000
 
@@ -125,7 +130,8 @@ def _roles(n: Column) -> Column:
 
 
 def _parts(lines: DataFrame) -> DataFrame:
-    """One row for each key of each line, with the units outside that part as ``rest``."""
+    """(h, first, own, key) for each part under which a line is indexed (``own``) or looks for others."""
+    lines = lines.select("h", "first", "units", F.explode(_roles(F.size("units"))).alias("role"))
     edits, longer, own = F.col("role.edits"), F.col("role.longer"), F.col("role.own")
     places = F.coalesce(*[F.when((edits == e) & (longer == d) & (own == o), _places(e, d, o))
                           for e in range(1, MAX_EDITS + 1) for d in range(e + 1) for o in (True, False) if d == 0 or not o])
@@ -134,9 +140,8 @@ def _parts(lines: DataFrame) -> DataFrame:
     length = F.floor(size * (F.col("p.i") + 1) / (edits + 1)).cast("int") - begin
     at = F.greatest(begin + F.col("p.shift"), F.lit(0))
     part = F.slice("units", at + 1, F.greatest(length, F.lit(0)))
-    rest = F.concat(F.slice("units", F.lit(1), at), F.slice("units", at + length + 1, F.size("units")))
-    return lines.select("h", "first", "key", "role", "units", F.explode(places).alias("p")).select(
-        "h", "first", "role", F.xxhash64("key", size, "p.i", part).alias("key"), rest.alias("rest"))
+    return lines.select("h", "first", "role", "units", F.explode(places).alias("p")).select(
+        "h", "first", "role.own", F.xxhash64(size, "p.i", part).alias("key"))
 
 
 def _where_key(rows: DataFrame, keys: DataFrame, key: str = "key") -> DataFrame:
@@ -144,49 +149,90 @@ def _where_key(rows: DataFrame, keys: DataFrame, key: str = "key") -> DataFrame:
     return rows.join(F.broadcast(keys) if keys.count() <= MAX_BROADCAST else keys, key)
 
 
-def _beaten(lines: DataFrame, pairs: DataFrame) -> DataFrame:
-    """(h) of every line ``a`` that is similar to the line ``b`` of one of its pairs, saved."""
-    pairs = saved(pairs.select("a", "b").distinct(), "lines-pairs")
+def _grams(units: Column) -> Column:
+    return F.transform(units, lambda u, i: F.hash(u, *[F.get(units, i + n) for n in range(1, GRAM)]))
+
+
+def _differences(line: Column, base: Column, base_id: Column) -> Column:
+    """Keys under which a line is ``held``, and by which its similar ones are ``sought``, among those that share a base.
+
+    Similar lines lack at most ``most`` of each other's differences from the base. So if one of them has
+    more, the least ``most + 1`` of both have one in common. Lines with few differences are also found by their number.
+    """
+    most = _allowed(F.size(line)) * GRAM
+
+    def keys(sign: int, found: Column) -> Column:
+        return F.transform(F.slice(F.sort_array(found), F.lit(1), most + 1), lambda g: F.xxhash64(base_id, F.lit(sign), g))
+
+    def both(grams: Column) -> Column:
+        more, less = F.array_except(grams["line"], grams["base"]), F.array_except(grams["base"], grams["line"])
+        return F.struct(keys(1, more).alias("more"), keys(-1, less).alias("less"), (F.size(more) + F.size(less)).alias("n"))
+
+    def ways(d: Column) -> Column:
+        more, less = d["more"], d["less"]
+        # Without a common difference, both lines together have at most 2 * most.
+        left = 2 * most - d["n"]
+        few = (F.size(more) <= most) & (F.size(less) <= most)
+        size_key = lambda n: F.xxhash64(base_id, n)
+        held = F.concat(more, less, F.when(few, F.array(size_key(d["n"]))).otherwise(F.array().cast("array<bigint>")))
+        every = F.concat(more, less, F.transform(F.sequence(F.lit(0), F.greatest(left, F.lit(0))), size_key))
+        return F.struct(held.alias("held"), F.when(F.size(more) > most, more).when(F.size(less) > most, less).otherwise(every).alias("sought"))
+
+    return let(F.struct(_grams(line).alias("line"), _grams(base).alias("base")), lambda grams: let(both(grams), ways))
+
+
+def _compared(lines: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Distinct ``pairs`` of lines (a, b) with both texts, and which of the two goes as ``later`` if they are similar."""
     ends = saved(pairs.select(F.explode(F.array("a", "b")).alias("h")).distinct(), "lines-ends")
-    texts = saved(_where_key(lines.select("h", "units"), ends, "h"), "lines-text")
-    both = (pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b"))
+    texts = saved(_where_key(lines.select("h", "first", "units"), ends, "h"), "lines-text")
+    both = pairs.join(texts.toDF("a", "first", "left"), "a").join(texts.toDF("b", "other", "right"), "b")
     left, right = F.col("left"), F.col("right")
     most = _allowed(F.least(F.size(left), F.size(right)))
     # Every edit changes one unit at most: a cheap test before the exact one.
-    close = (both.where(F.abs(F.size(left) - F.size(right)) <= most)
-             .where((F.size(F.array_except(left, right)) <= most) & (F.size(F.array_except(right, left)) <= most)))
+    close = ((F.abs(F.size(left) - F.size(right)) <= most)
+             & (F.size(F.array_except(left, right)) <= most) & (F.size(F.array_except(right, left)) <= most))
     near = F.coalesce(*[F.when(most == e, units_within_edits(left, right, e)) for e in range(1, MAX_EDITS + 1)])
-    return saved(close.where(near).select(F.col("a").alias("h")).distinct(), "lines-found")
+    return both.withColumn("later", F.when(close & near, F.when(F.col("other") < F.col("first"), F.col("a")).otherwise(F.col("b"))))
+
+
+def _against_two(members: DataFrame) -> DataFrame:
+    """Pairs of each line with the earliest of its group, and with the one that shares most (``central``)."""
+    sizes = members.groupBy("key").count()
+    shares = members.join(sizes, "key").groupBy("h").agg(F.sum("count").alias("shares"))
+    ends = members.join(shares, "h").groupBy("key").agg(
+        F.min_by("h", "first").alias("earliest"), F.max_by("h", F.struct("shares", "h")).alias("central"))
+    two = F.array(F.struct(F.col("earliest").alias("b"), F.lit(False).alias("central")),
+                  F.struct(F.col("central").alias("b"), F.lit(True).alias("central")))
+    return (members.join(ends, "key").select(F.col("h").alias("a"), F.inline(two)).where("a != b")
+            .groupBy("a", "b").agg(F.max("central").alias("central")))
 
 
 def _similar_to_earlier(lines: DataFrame, max_shared: int) -> DataFrame:
     """(h) of every line that is similar to an earlier one; ``lines`` has one row for each text."""
-    level = lines.select("h", "first", F.lit(0).cast("long").alias("key"), "units",
-                         F.explode(_roles(F.size("units"))).alias("role"))
+    parts = _parts(lines)
+    # One sum counts the rows of a key and, above bit 40, those that are indexed.
+    counted = parts.groupBy("key").agg(F.sum(F.when(F.col("own"), (1 << 40) + 1).otherwise(1)).alias("n"))
+    shared = saved(counted.where(F.col("n") > (1 << 40) + 1).select("key"), "lines-shared")
+    members = saved(_where_key(parts.select("key", "h", "first"), shared).distinct(), "lines-members")
     found = lines.select("h").limit(0)
-    for split in range(MAX_SPLITS + 1):
-        parts = _parts(level)
-        # One sum counts the rows of a key and, above bit 40, those that are indexed.
-        counted = parts.groupBy("key").agg(F.sum(F.when(F.col("role.own"), (1 << 40) + 1).otherwise(1)).alias("n"))
-        shared = saved(counted.where(F.col("n") > (1 << 40) + 1).select("key"), "lines-shared")
-        members = saved(_where_key(parts.select("key", "h", "first"), shared), "lines-members")
-        groups = members.groupBy("key").agg(F.min_by("h", "first").alias("b"), F.count("*").alias("n"))
-        members = saved(members.join(groups, "key").where("h != b"), "lines-members")
-        begun = members.groupBy(F.col("h").alias("a"), "b").count()
-        found = found.union(_beaten(lines, begun.groupBy("a").agg(F.max_by("b", "count").alias("b"))))
-        found = found.union(_beaten(lines, begun.join(found.toDF("a"), "a", "left_anti")))
-        open_ = saved(members.join(found, "h", "left_anti"), "lines-open")
-        few = F.col("n") <= max_shared if split < MAX_SPLITS else F.lit(True)
-        rivals = members.select("key", F.col("h").alias("b"), F.col("first").alias("rival"))
-        found = found.union(_beaten(lines, open_.where(few).select("key", F.col("h").alias("a"), "first")
-                                    .join(rivals, "key").where("rival < first")))
-        crowded = saved(open_.where(~few).select("key").distinct(), "lines-crowded")
+    for last in [False] * MAX_ROUNDS + [True]:
+        keys = F.when(F.col("central"), _differences(F.col("left"), F.col("right"), F.col("b")))
+        begun = saved(_compared(lines, saved(_against_two(members), "lines-pairs"))
+                      .select("a", "first", "later", keys.alias("keys")), "lines-begun")
+        found = saved(found.union(begun.where("later is not null").select("later")).distinct(), "lines-found")
+        sought = saved(begun.join(found.toDF("a"), "a", "left_anti").select(F.explode("keys.sought").alias("key"), "a", "first")
+                       .distinct(), "lines-sought")
+        held = begun.select(F.explode("keys.held").alias("key"), F.col("a").alias("h"), "first")
+        members = saved(_where_key(held, saved(sought.select("key").distinct(), "lines-keys")).distinct(), "lines-members")
+        sizes = members.groupBy("key").count().where("count > 1")
+        few = F.lit(True) if last else F.col("count") <= max_shared
+        rivals = members.join(sizes.where(few), "key").select("key", F.col("h").alias("b"), F.col("first").alias("rival"))
+        pairs = saved(sought.join(rivals, "key").where("rival < first").select("a", "b").distinct(), "lines-pairs")
+        found = found.union(saved(_compared(lines, pairs).where("later is not null").select("later").distinct(), "lines-found"))
+        crowded = saved(sizes.where(~few).select("key"), "lines-crowded")
         if crowded.isEmpty():
             break
-        again = saved(members.select("key", "h", "b").join(crowded, "key").select(F.explode(F.array("h", "b")).alias("h"))
-                      .distinct(), "lines-again")
-        level = saved(_where_key(_parts(_where_key(level, again, "h")), crowded)
-                      .select("h", "first", "key", "role", F.col("rest").alias("units")), "lines-rest")
+        members = saved(_where_key(members, crowded), "lines-members")
     return found.distinct()
 
 
